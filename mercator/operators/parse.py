@@ -71,7 +71,7 @@ def with_measures(fields: DataFrame) -> DataFrame:
     )
 
 
-def typed_trade_lines(lines: DataFrame) -> DataFrame:
+def typed_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed trade table: every line kept, measures typed and flagged.
 
     One row per input row (headers, blanks and repeats included). ``price``
@@ -80,7 +80,7 @@ def typed_trade_lines(lines: DataFrame) -> DataFrame:
     ``amount_invalid`` mark fields that are present but not numbers.
     """
     fields = compute_once(
-        split_lines(lines),
+        split_lines(lines, keep=keep),
         price=parse_number(F.col("trade_usd")),
         amount=parse_number(F.col("quantity")),
         price_is_number=is_number_text(F.col("trade_usd")),
@@ -88,6 +88,7 @@ def typed_trade_lines(lines: DataFrame) -> DataFrame:
     )
     return fields.select(
         "file_name",
+        *keep,
         *FIELD_NAMES,
         F.col("n_fields").cast("int").alias("n_fields"),
         "price",

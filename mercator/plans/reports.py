@@ -10,6 +10,7 @@ functions read the lines from a data folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,3 +270,86 @@ def run_price_extremes_report_text(
 
 def run_amount_extremes_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_extremes_report_text(read_trade_lines(spark, data_dir))
+
+
+# All eight reports in one run.
+
+REPORT_NAMES = (
+    "country_transaction_count",
+    "transactions_by_year",
+    "transactions_by_category",
+    "transactions_by_flow",
+    "mean_price_by_year",
+    "mean_export_price_by_year",
+    "price_extremes",
+    "amount_extremes_by_year_country",
+)
+
+
+def _report_texts(lines: DataFrame, country: str, flow: str, year: str) -> dict:
+    def country_text():
+        counts = country_transaction_count(lines, country)
+        return counts.select(
+            F.lit(1).cast("bigint").alias("line_no"),
+            F.concat("country_or_area", F.lit("\t"), F.col("transactions").cast("string")).alias("line"),
+        )
+
+    return {
+        "country_transaction_count": country_text,
+        "transactions_by_year": lambda: count_report_text(lines, "year"),
+        "transactions_by_category": lambda: count_report_text(lines, "category"),
+        "transactions_by_flow": lambda: count_report_text(lines, "flow"),
+        "mean_price_by_year": lambda: render_mean_report(mean_price_by_year(lines, country)),
+        "mean_export_price_by_year": lambda: render_mean_report(
+            mean_export_price_by_year(lines, country, flow)
+        ),
+        "price_extremes": lambda: render_price_extremes(price_extremes(lines, country, year), year),
+        "amount_extremes_by_year_country": lambda: amount_extremes_report_text(lines),
+    }
+
+
+def all_reports_run(
+    lines: DataFrame,
+    output_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    flow: str = DEFAULT_FLOW,
+    year: str = DEFAULT_YEAR,
+) -> DataFrame:
+    """Run the eight reports over one cached reading of the lines.
+
+    Each report is written as one text file to ``output_dir/<report>``,
+    replacing the previous folder. A mean report whose slice holds an
+    unparsable trade value fails alone; the others still run. The invalid
+    quantity count goes to ``output_dir/invalid_amount_count``. Returns
+    ``report``, ``status`` ('ok' or 'failed') and ``lines`` written.
+    """
+    from mercator.sinks.files import write_report
+
+    spark = lines.sparkSession
+    cached = lines.select("file_name", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
+    try:
+        for name, build in _report_texts(cached, country, flow, year).items():
+            path = f"{output_dir.rstrip('/')}/{name}"
+            try:
+                write_report(build(), path)
+            except Exception as error:
+                if "USER_RAISED_EXCEPTION" not in str(error) and INVALID_PRICE_MESSAGE not in str(error):
+                    raise
+                results.append((name, "failed", None))
+                continue
+            results.append((name, "ok", spark.read.text(path).count()))
+        invalid = invalid_amount_count(cached).select(
+            F.lit(1).cast("bigint").alias("line_no"), F.col("invalid_rows").cast("string").alias("line")
+        )
+        write_report(invalid, f"{output_dir.rstrip('/')}/invalid_amount_count")
+    finally:
+        cached.unpersist()
+    return spark.createDataFrame(results, "report string, status string, lines bigint")
+
+
+def run_all_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    from mercator.session import scratch_path
+
+    out = output_dir or scratch_path(spark, "reports")
+    return all_reports_run(read_trade_lines(spark, data_dir), out, country=REPORT_AREA)
