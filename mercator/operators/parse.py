@@ -146,3 +146,57 @@ def valid_trades(
         "weight_kg",
         "quantity",
     )
+
+
+# The same readings in DuckDB SQL, as common table expressions over a view
+# named ``trade_lines``; query modules build their reference SQL on them.
+
+NUMBER_SQL_PATTERN = r"^ *[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?) *$"
+
+
+def number_sql(field: str) -> str:
+    """SQL for a field's number, NULL when empty or not a number."""
+    return (
+        f"(CASE WHEN regexp_full_match({field}, '{NUMBER_SQL_PATTERN}') "
+        f"THEN TRY_CAST(regexp_replace(trim({field}), '[dDfF]$', '') AS DOUBLE) END)"
+    )
+
+
+def _fields_sql(name: str, source: str, text: str) -> str:
+    split = (
+        f"CASE WHEN rtrim({text}, ';') = '' AND {text} <> '' THEN []::VARCHAR[] "
+        f"ELSE string_split(rtrim({text}, ';'), ';') END"
+    )
+    columns = ", ".join(f"f[{i + 1}] AS f{i}" for i in range(10))
+    return (
+        f"{name} AS (SELECT file_name, value, {text} AS text, len(f) AS n, {columns} "
+        f"FROM (SELECT *, {split} AS f FROM {source}))"
+    )
+
+
+# Lines split as delivered: report_fields(file_name, value, text, n, f0..f9).
+REPORT_FIELDS_SQL = _fields_sql("report_fields", "trade_lines", "value")
+
+# Lines split after dropping a leading byte-order mark and a trailing
+# carriage return: clean_fields(file_name, value, text, n, f0..f9).
+CLEAN_FIELDS_SQL = (
+    "clean_text AS (SELECT file_name, value, CASE WHEN ends_with(t1, chr(13)) "
+    "THEN left(t1, length(t1) - 1) ELSE t1 END AS t FROM (SELECT file_name, value, "
+    "CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS t1 "
+    "FROM trade_lines)), " + _fields_sql("clean_fields", "clean_text", "t")
+)
+
+# Valid trade lines, totals included: valid_all(..., price, weight, quantity_value).
+VALID_LINES_SQL = (
+    CLEAN_FIELDS_SQL
+    + ", valid_all AS (SELECT file_name, value, f0 AS country_or_area, f1 AS year, "
+    "f2 AS comm_code, f4 AS flow, f7 AS quantity_name, f9 AS category, f6 AS weight_kg, "
+    f"{number_sql('f5')} AS price, "
+    f"CASE WHEN isfinite({number_sql('f6')}) THEN {number_sql('f6')} END AS weight, "
+    f"CASE WHEN isfinite({number_sql('f8')}) THEN {number_sql('f8')} END AS quantity_value "
+    "FROM clean_fields WHERE n >= 10 AND f0 <> 'country_or_area' "
+    "AND regexp_full_match(f1, '[0-9]{4}') "
+    "AND f4 IN ('Export', 'Import', 'Re-Export', 'Re-Import') "
+    f"AND isfinite({number_sql('f5')}) AND {number_sql('f5')} >= 0), "
+    "valid AS (SELECT * FROM valid_all WHERE category <> 'all_commodities')"
+)

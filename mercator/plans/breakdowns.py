@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from mercator.functions.lines import FLOWS, is_number_text, parse_number
 from mercator.operators.filters import drop_header_rows, drop_short_rows
 from mercator.operators.joins import broadcast_reference
-from mercator.operators.parse import HEADER_FIELD, compute_once, split_lines, valid_trades
+from mercator.operators.parse import (
+    HEADER_FIELD,
+    REPORT_FIELDS_SQL,
+    VALID_LINES_SQL,
+    compute_once,
+    number_sql,
+    split_lines,
+    valid_trades,
+)
 from mercator.sources.tables import load_table, read_trade_lines
 
 
@@ -289,3 +297,108 @@ def run_reporters_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_conflicting_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_duplicate_records(read_trade_lines(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB, over views named as the tables).
+
+TRANSACTIONS_BY_COUNTRY_YEAR_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT f0 AS country_or_area, f1 AS year, count(*) AS transactions "
+    "FROM report_fields WHERE n >= 10 AND f0 <> 'country_or_area' GROUP BY f0, f1"
+)
+
+TRANSACTIONS_GROUPING_SETS_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, c AS (SELECT * FROM report_fields WHERE n >= 10 AND f0 <> 'country_or_area') "
+    "SELECT 'year' AS dimension, f1 AS label, count(*) AS transactions FROM c GROUP BY f1 "
+    "UNION ALL SELECT 'category', f9, count(*) FROM c GROUP BY f9 "
+    "UNION ALL SELECT 'flow', f4, count(*) FROM c GROUP BY f4 "
+    "UNION ALL SELECT 'all', NULL, count(*) FROM c"
+)
+
+MEAN_PRICE_BY_COUNTRY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT country_or_area, year, avg(price) AS mean_price, "
+    "count(*) AS lines FROM valid GROUP BY country_or_area, year"
+)
+
+MEAN_PRICE_BY_COUNTRY_YEAR_FLOW_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT country_or_area, year, flow, avg(price) AS mean_price, "
+    "count(*) AS lines FROM valid GROUP BY country_or_area, year, flow"
+)
+
+PRICE_EXTREMES_BY_COUNTRY_YEAR_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, p AS (SELECT f0, f1, {number_sql('f5')} AS price FROM report_fields "
+    "WHERE n >= 10 AND f0 <> 'country_or_area' AND f1 <> 'year') "
+    "SELECT f0 AS country_or_area, f1 AS year, max(price) AS max_price, min(price) AS min_price "
+    "FROM p WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY f0, f1"
+)
+
+AMOUNT_EXTREMES_BY_YEAR_COUNTRY_FLOW_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, a AS (SELECT f1, f0, f4, {number_sql('f8')} AS amount "
+    "FROM report_fields WHERE n >= 9 AND f0 <> 'country_or_area') "
+    "SELECT f1 AS year, f0 AS country_or_area, f4 AS flow, max(amount) AS max_amount, "
+    "min(amount) AS min_amount FROM a WHERE amount > 0 AND NOT isnan(amount) GROUP BY f1, f0, f4"
+)
+
+COUNTRY_YEAR_SUMMARY_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT country_or_area, year, count(*) AS lines, "
+    "sum(price) AS total_value, avg(price) AS mean_value, max(price) AS max_value, "
+    "min(price) AS min_value, max(quantity_value) FILTER (WHERE quantity_value > 0) AS max_amount, "
+    "min(quantity_value) FILTER (WHERE quantity_value > 0) AS min_amount "
+    "FROM valid GROUP BY country_or_area, year"
+)
+
+TRADE_VALUE_BY_COUNTRY_YEAR_FLOW_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT country_or_area, year, flow, sum(price) AS total_value, "
+    "count(*) AS lines FROM valid GROUP BY country_or_area, year, flow"
+)
+
+TRADE_BALANCE_BY_COUNTRY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL}, s AS (SELECT country_or_area, year, "
+    "coalesce(sum(price) FILTER (WHERE flow = 'Export'), 0) AS exports, "
+    "coalesce(sum(price) FILTER (WHERE flow = 'Import'), 0) AS imports, "
+    "coalesce(sum(price) FILTER (WHERE flow = 'Re-Export'), 0) AS re_exports, "
+    "coalesce(sum(price) FILTER (WHERE flow = 'Re-Import'), 0) AS re_imports "
+    "FROM valid GROUP BY country_or_area, year) "
+    "SELECT *, exports + re_exports - imports - re_imports AS balance FROM s"
+)
+
+RE_EXPORT_SHARE_BY_COUNTRY_SQL = (
+    f"WITH {VALID_LINES_SQL}, s AS (SELECT country_or_area, "
+    "coalesce(sum(price) FILTER (WHERE flow = 'Export'), 0) AS export_value, "
+    "coalesce(sum(price) FILTER (WHERE flow = 'Re-Export'), 0) AS re_export_value "
+    "FROM valid GROUP BY country_or_area) "
+    "SELECT *, re_export_value / (export_value + re_export_value) AS re_export_share "
+    "FROM s WHERE export_value + re_export_value > 0"
+)
+
+DISTINCT_COMMODITIES_BY_COUNTRY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT country_or_area, year, flow, "
+    "count(DISTINCT comm_code) AS commodities FROM valid GROUP BY country_or_area, year, flow"
+)
+
+REGION_TRADE_BY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT coalesce(a.region, 'unmatched') AS region, v.year, v.flow, "
+    "sum(v.price) AS total_value, count(*) AS lines FROM valid v "
+    "LEFT JOIN areas a ON a.area_name = v.country_or_area "
+    "WHERE NOT coalesce(a.is_aggregate, false) GROUP BY 1, 2, 3"
+)
+
+FLOW_MIX_BY_COUNTRY_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT f0 AS country_or_area, "
+    "count(*) FILTER (WHERE f4 = 'Export') AS export, "
+    "count(*) FILTER (WHERE f4 = 'Import') AS import, "
+    "count(*) FILTER (WHERE f4 = 'Re-Export') AS re_export, "
+    "count(*) FILTER (WHERE f4 = 'Re-Import') AS re_import, "
+    "count(*) FILTER (WHERE f4 NOT IN ('Export', 'Import', 'Re-Export', 'Re-Import')) AS other "
+    "FROM report_fields WHERE n >= 10 AND f0 <> 'country_or_area' GROUP BY f0"
+)
+
+REPORTERS_BY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT year, flow, count(DISTINCT country_or_area) AS reporters "
+    "FROM valid_all GROUP BY year, flow"
+)
+
+CONFLICTING_DUPLICATE_RECORDS_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT file_name, country_or_area, year, comm_code, flow, "
+    "count(DISTINCT price) AS versions, count(*) AS lines FROM valid_all "
+    "GROUP BY file_name, country_or_area, year, comm_code, flow HAVING count(DISTINCT price) > 1"
+)

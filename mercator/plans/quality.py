@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from mercator.functions.lines import TOTALS_CATEGORY, is_flow, is_year
 from mercator.operators.joins import broadcast_reference
-from mercator.operators.parse import HEADER_FIELD, split_lines, valid_trades, with_measures
+from mercator.operators.parse import (
+    CLEAN_FIELDS_SQL,
+    HEADER_FIELD,
+    NUMBER_SQL_PATTERN,
+    REPORT_FIELDS_SQL,
+    VALID_LINES_SQL,
+    number_sql,
+    split_lines,
+    valid_trades,
+    with_measures,
+)
 from mercator.plans.breakdowns import counted_lines
 from mercator.sources.tables import load_table, read_trade_files, read_trade_lines
 
@@ -328,3 +338,82 @@ def run_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reporting_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_coverage_gaps(read_trade_lines(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB, over views named as the tables).
+
+LINE_FIELD_PROFILE_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT CAST(n AS INTEGER) AS n_fields, count(*) AS lines "
+    "FROM report_fields GROUP BY n"
+)
+
+_REASON_SQL = (
+    "CASE WHEN text = '' THEN 'blank' WHEN f0 = 'country_or_area' THEN 'header' "
+    "WHEN n < 10 THEN 'field_count' WHEN f0 = '' THEN 'country' "
+    "WHEN NOT regexp_full_match(f1, '[0-9]{4}') THEN 'year' "
+    "WHEN f4 NOT IN ('Export', 'Import', 'Re-Export', 'Re-Import') THEN 'flow' "
+    f"WHEN NOT coalesce(isfinite({number_sql('f5')}), false) THEN 'price' "
+    f"WHEN f8 <> '' AND NOT regexp_full_match(f8, '{NUMBER_SQL_PATTERN}') THEN 'amount' END"
+)
+
+QUARANTINE_BAD_LINES_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL}, r AS (SELECT file_name, value, {_REASON_SQL} AS reason "
+    "FROM clean_fields) SELECT * FROM r WHERE reason IS NOT NULL"
+)
+
+FILE_VALIDATION_SUMMARY_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL}, r AS (SELECT file_name, n, f0, {_REASON_SQL} AS reason "
+    "FROM clean_fields), d AS (SELECT file_name, max(declared_lines) AS declared_lines "
+    "FROM trade_files GROUP BY file_name) SELECT r.file_name, count(*) AS lines, "
+    "count(*) FILTER (WHERE f0 = 'country_or_area') AS header_lines, "
+    "count(*) FILTER (WHERE n < 10) AS short_lines, "
+    "count(*) FILTER (WHERE reason IS NULL) AS valid_lines, any_value(d.declared_lines) AS declared_lines "
+    "FROM r LEFT JOIN d USING (file_name) GROUP BY r.file_name"
+)
+
+MANIFEST_RECONCILIATION_SQL = (
+    "WITH received AS (SELECT file_name, count(*) AS received_lines FROM trade_lines GROUP BY file_name), "
+    "manifest AS (SELECT file_name, max(declared_lines) AS declared_lines FROM trade_files "
+    "GROUP BY file_name), b AS (SELECT coalesce(m.file_name, r.file_name) AS file_name, "
+    "m.file_name IS NOT NULL AS listed, m.declared_lines, r.received_lines FROM manifest m "
+    "FULL OUTER JOIN received r ON m.file_name = r.file_name), i AS (SELECT file_name, "
+    "CASE WHEN received_lines IS NULL THEN 'no_lines' WHEN NOT listed THEN 'not_in_manifest' "
+    "WHEN declared_lines IS NULL THEN 'count_missing' "
+    "WHEN declared_lines <> received_lines THEN 'count_mismatch' END AS issue, declared_lines, "
+    "CASE WHEN listed AND received_lines IS NULL THEN 0 ELSE received_lines END AS received_lines "
+    "FROM b) SELECT * FROM i WHERE issue IS NOT NULL"
+)
+
+DUPLICATE_LINES_REPORT_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL} SELECT file_name, value, count(*) AS copies FROM clean_fields "
+    "WHERE NOT starts_with(text, 'country_or_area;') GROUP BY file_name, value HAVING count(*) > 1"
+)
+
+UNKNOWN_COMMODITY_CODES_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL} SELECT f2 AS comm_code, count(*) AS lines, min(file_name) AS first_file "
+    "FROM clean_fields WHERE n >= 10 AND f0 <> 'country_or_area' AND f2 <> 'TOTAL' "
+    "AND f2 NOT IN (SELECT comm_code FROM commodities) GROUP BY f2"
+)
+
+CATEGORY_CODE_MISMATCH_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL} SELECT c.comm_code, f9 AS line_category, c.category AS listed_category, "
+    "count(*) AS lines FROM clean_fields l JOIN commodities c ON l.f2 = c.comm_code "
+    "WHERE n >= 10 AND f0 <> 'country_or_area' AND f9 <> c.category GROUP BY 1, 2, 3"
+)
+
+TOTALS_RECONCILIATION_SQL = (
+    f"WITH {VALID_LINES_SQL}, s AS (SELECT country_or_area, year, flow, "
+    "sum(price) FILTER (WHERE category = 'all_commodities') AS reported_total, "
+    "sum(price) FILTER (WHERE category <> 'all_commodities') AS detail_total "
+    "FROM valid_all GROUP BY 1, 2, 3) SELECT *, reported_total - detail_total AS difference FROM s"
+)
+
+REPORTING_COVERAGE_GAPS_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL}, y AS (SELECT DISTINCT f0 AS c, CAST(f1 AS INTEGER) AS y "
+    "FROM clean_fields WHERE n >= 10 AND f0 <> 'country_or_area' "
+    "AND regexp_full_match(f1, '[0-9]{4}')), s AS (SELECT c, min(y) AS lo, max(y) AS hi "
+    "FROM y GROUP BY c), g AS (SELECT c, lo, hi, unnest(range(lo + 1, hi)) AS y FROM s) "
+    "SELECT g.c AS country_or_area, lpad(CAST(g.y AS VARCHAR), 4, '0') AS missing_year, "
+    "lpad(CAST(lo AS VARCHAR), 4, '0') AS first_year, lpad(CAST(hi AS VARCHAR), 4, '0') AS last_year "
+    "FROM g ANTI JOIN y ON g.c = y.c AND g.y = y.y"
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercator.operators.parse import valid_trades
+from mercator.operators.parse import REPORT_FIELDS_SQL, VALID_LINES_SQL, valid_trades
 from mercator.plans.breakdowns import counted_lines
 from mercator.sources.tables import read_trade_lines
 
@@ -165,3 +165,55 @@ def run_export_concentration_index(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_category_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_rank_by_year(read_trade_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view ``trade_lines``).
+
+TOP_EXPORTERS_BY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL}, e AS (SELECT year, country_or_area, sum(price) AS export_value "
+    "FROM valid WHERE flow = 'Export' GROUP BY year, country_or_area), "
+    "r AS (SELECT year, CAST(rank() OVER (PARTITION BY year ORDER BY export_value DESC) AS INTEGER) "
+    "AS rank, country_or_area, export_value FROM e) SELECT * FROM r WHERE rank <= 10"
+)
+
+TOP_COMMODITIES_BY_COUNTRY_SQL = (
+    f"WITH {VALID_LINES_SQL}, t AS (SELECT country_or_area, comm_code, sum(price) AS total_value "
+    "FROM valid GROUP BY country_or_area, comm_code), r AS (SELECT country_or_area, "
+    "CAST(row_number() OVER (PARTITION BY country_or_area ORDER BY total_value DESC, comm_code) "
+    "AS INTEGER) AS rank, comm_code, total_value FROM t) SELECT * FROM r WHERE rank <= 5"
+)
+
+TRADE_VALUE_YOY_GROWTH_SQL = (
+    f"WITH {VALID_LINES_SQL}, t AS (SELECT country_or_area, year, sum(price) AS total_value "
+    "FROM valid GROUP BY country_or_area, year), p AS (SELECT *, "
+    "lag(year) OVER (PARTITION BY country_or_area ORDER BY CAST(year AS INTEGER)) AS prev_year, "
+    "lag(total_value) OVER (PARTITION BY country_or_area ORDER BY CAST(year AS INTEGER)) AS prev_value "
+    "FROM t) SELECT *, CASE WHEN prev_value <> 0 THEN total_value / prev_value - 1 END AS growth FROM p"
+)
+
+CUMULATIVE_TRADE_VALUE_BY_COUNTRY_SQL = (
+    f"WITH {VALID_LINES_SQL}, t AS (SELECT country_or_area, year, sum(price) AS year_value "
+    "FROM valid GROUP BY country_or_area, year) SELECT *, sum(year_value) OVER "
+    "(PARTITION BY country_or_area ORDER BY CAST(year AS INTEGER)) AS cumulative_value FROM t"
+)
+
+CATEGORY_SHARE_OF_EXPORTS_SQL = (
+    f"WITH {VALID_LINES_SQL}, t AS (SELECT country_or_area, year, category, sum(price) AS export_value "
+    "FROM valid WHERE flow = 'Export' GROUP BY 1, 2, 3) SELECT *, CASE WHEN sum(export_value) OVER w <> 0 "
+    "THEN export_value / sum(export_value) OVER w END AS share FROM t "
+    "WINDOW w AS (PARTITION BY country_or_area, year)"
+)
+
+EXPORT_CONCENTRATION_INDEX_SQL = (
+    f"WITH {VALID_LINES_SQL}, t AS (SELECT country_or_area, year, category, sum(price) AS v "
+    "FROM valid WHERE flow = 'Export' GROUP BY 1, 2, 3), s AS (SELECT *, sum(v) OVER "
+    "(PARTITION BY country_or_area, year) AS total FROM t) SELECT country_or_area, year, "
+    "count(*) FILTER (WHERE v > 0) AS categories, sum((v / total) * (v / total)) AS concentration "
+    "FROM s WHERE total > 0 GROUP BY country_or_area, year"
+)
+
+CATEGORY_RANK_BY_YEAR_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, c AS (SELECT f1 AS year, f9 AS category, count(*) AS lines "
+    "FROM report_fields WHERE n >= 10 AND f0 <> 'country_or_area' AND f9 <> '' GROUP BY f1, f9) "
+    "SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY lines DESC) AS INTEGER) AS rank FROM c"
+)

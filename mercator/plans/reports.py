@@ -27,7 +27,13 @@ from mercator.operators.filters import (
     slice_by,
 )
 from mercator.operators.ordering import number_rows
-from mercator.operators.parse import compute_once, split_lines
+from mercator.operators.parse import (
+    NUMBER_SQL_PATTERN,
+    REPORT_FIELDS_SQL,
+    compute_once,
+    number_sql,
+    split_lines,
+)
 from mercator.sources.tables import read_trade_lines
 
 # Parameters of the original reports.
@@ -353,3 +359,51 @@ def run_all_reports_run(spark: SparkSession, data_dir: str, output_dir: str | No
 
     out = output_dir or scratch_path(spark, "reports")
     return all_reports_run(read_trade_lines(spark, data_dir), out, country=REPORT_AREA)
+
+
+# Reference SQL (DuckDB, over a view ``trade_lines``) for the scheduled jobs.
+
+COUNTRY_TRANSACTION_COUNT_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT f0 AS country_or_area, count(*) AS transactions "
+    f"FROM report_fields WHERE n >= 10 AND f0 = '{REPORT_AREA}' GROUP BY f0"
+)
+
+
+def _label_count_sql(label: str, index: int) -> str:
+    return (
+        f"WITH {REPORT_FIELDS_SQL} SELECT f{index} AS {label}, count(*) AS transactions "
+        f"FROM report_fields WHERE n >= 10 AND f{index} <> '{label}' GROUP BY f{index}"
+    )
+
+
+TRANSACTIONS_BY_YEAR_SQL = _label_count_sql("year", 1)
+TRANSACTIONS_BY_CATEGORY_SQL = _label_count_sql("category", 9)
+TRANSACTIONS_BY_FLOW_SQL = _label_count_sql("flow", 4)
+
+MEAN_EXPORT_PRICE_BY_YEAR_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT f1 AS year, avg({number_sql('f5')}) AS mean_price "
+    f"FROM report_fields WHERE n >= 10 AND f0 = '{REPORT_AREA}' AND f4 = '{DEFAULT_FLOW}' "
+    "AND f1 <> '' AND f5 <> '' GROUP BY f1"
+)
+
+PRICE_EXTREMES_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, p AS (SELECT {number_sql('f5')} AS price FROM report_fields "
+    f"WHERE n >= 10 AND f0 = '{REPORT_AREA}' AND f1 = '{DEFAULT_YEAR}' AND f5 <> ''), "
+    "k AS (SELECT price FROM p WHERE price IS NOT NULL AND NOT isnan(price)) "
+    "SELECT 'max' AS extreme, max(price) AS price FROM k HAVING count(*) > 0 "
+    "UNION ALL SELECT 'min', min(price) FROM k HAVING count(*) > 0"
+)
+
+AMOUNT_EXTREMES_BY_YEAR_COUNTRY_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, a AS (SELECT f1 AS year, f0 AS country_or_area, "
+    f"{number_sql('f8')} AS amount FROM report_fields "
+    "WHERE n >= 9 AND f0 <> 'country_or_area' AND f8 <> '') "
+    "SELECT year, country_or_area, max(amount) AS max_amount, min(amount) AS min_amount "
+    "FROM a WHERE amount > 0 AND NOT isnan(amount) GROUP BY year, country_or_area"
+)
+
+INVALID_AMOUNT_COUNT_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT count(*) AS invalid_rows FROM report_fields "
+    "WHERE n >= 9 AND f0 <> 'country_or_area' AND f8 <> '' "
+    f"AND NOT regexp_full_match(f8, '{NUMBER_SQL_PATTERN}')"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercator.operators.parse import split_lines, valid_trades
+from mercator.operators.parse import VALID_LINES_SQL, split_lines, valid_trades
 from mercator.operators.quantiles import exact_median
 from mercator.sources.tables import read_trade_lines
 
@@ -165,3 +165,11 @@ def run_approx_price_quantiles_by_year(spark: SparkSession, data_dir: str) -> Da
 
 def run_approx_top_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_commodities(read_trade_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view ``trade_lines``).
+
+MEDIAN_PRICE_BY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT year, count(*) AS lines, "
+    "CAST(quantile_cont(price, 0.5) AS DOUBLE) AS median_price FROM valid GROUP BY year"
+)
