@@ -26,6 +26,9 @@ from mercator.session import checkpoint_root
 # Bit positions where the three histogram passes cut the 64-bit key.
 _PASS_SHIFTS = (44, 22, 0)
 _FLIP_LOW_BITS = 0x7FFFFFFFFFFFFFFF
+# When every chosen first-pass bucket holds at most this many rows, the
+# exact values inside it are ranked directly and the middle pass is skipped.
+_DIRECT_BUCKET_ROWS = 1 << 21
 
 
 def order_key(number: Column) -> Column:
@@ -89,7 +92,11 @@ def _select_ranks(keyed: DataFrame, group_cols: list[str], ranks: dict) -> DataF
 
     chosen = _choose(first.join(targets, group_cols), group_cols).checkpoint(eager=True)
     previous_shift = first_shift
-    for shift in _PASS_SHIFTS[1:]:
+    shifts = list(_PASS_SHIFTS[1:])
+    largest = chosen.agg(F.max("_c")).first()[0]
+    if largest is not None and largest <= _DIRECT_BUCKET_ROWS:
+        shifts = [0]
+    for shift in shifts:
         wanted = chosen.select(
             *[F.col(c).alias(f"_w{i}") for i, c in enumerate(group_cols)],
             "n", "_name", "_r", F.col("_b").alias("_prefix"),
@@ -122,7 +129,9 @@ def _choose(hist: DataFrame, group_cols: list[str]) -> DataFrame:
     running = hist.withColumn("_cum", F.sum("_c").over(order))
     before = F.col("_cum") - F.col("_c")
     picked = running.where((before < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-    return picked.select(*group_cols, "n", "_name", (F.col("_r") - before).alias("_r"), "_b", "_mv")
+    return picked.select(
+        *group_cols, "n", "_name", (F.col("_r") - before).alias("_r"), "_b", "_c", "_mv"
+    )
 
 
 def exact_median(values: DataFrame, group_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
