@@ -238,6 +238,40 @@ def conflicting_duplicate_records(lines: DataFrame) -> DataFrame:
     return grouped.where(F.col("versions") > 1)
 
 
+def price_extreme_lines(lines: DataFrame) -> DataFrame:
+    """The valid lines (totals included) holding each country-year's extremes.
+
+    Extremes are aggregated per (country, year) first; the lines are then
+    joined to that one-row-per-group table. Adaptive execution broadcasts
+    the small side or splits a skewed key, so a country holding a third of
+    all lines is not sent to one task. A line equal to both extremes gives
+    two rows; ties and repeats give every line.
+    """
+    valid = valid_trades(lines, include_totals=True).select(
+        "country_or_area", "year", "file_name", "value", "price"
+    )
+    extremes = valid.groupBy("country_or_area", "year").agg(
+        F.max("price").alias("_max"), F.min("price").alias("_min")
+    )
+    joined = valid.join(extremes, ["country_or_area", "year"]).where(
+        (F.col("price") == F.col("_max")) | (F.col("price") == F.col("_min"))
+    )
+    labels = F.filter(
+        F.array(
+            F.when(F.col("price") == F.col("_max"), F.lit("max")),
+            F.when(F.col("price") == F.col("_min"), F.lit("min")),
+        ),
+        lambda label: label.isNotNull(),
+    )
+    return joined.select(
+        "country_or_area",
+        "year",
+        F.explode(labels).alias("extreme"),
+        "file_name",
+        F.col("value").alias("value_text"),
+    )
+
+
 def run_transactions_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions_by_country_year(read_trade_lines(spark, data_dir))
 
@@ -294,6 +328,10 @@ def run_reporters_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporters_by_year(read_trade_lines(spark, data_dir))
 
 
+def run_price_extreme_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_extreme_lines(read_trade_lines(spark, data_dir))
+
+
 def run_conflicting_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_duplicate_records(read_trade_lines(spark, data_dir))
 
@@ -402,3 +440,11 @@ CONFLICTING_DUPLICATE_RECORDS_SQL = (
     "count(DISTINCT price) AS versions, count(*) AS lines FROM valid_all "
     "GROUP BY file_name, country_or_area, year, comm_code, flow HAVING count(DISTINCT price) > 1"
 )
+
+PRICE_EXTREME_LINES_SQL = (
+    f"WITH {VALID_LINES_SQL}, e AS (SELECT country_or_area, year, max(price) AS mx, min(price) AS mn "
+    "FROM valid_all GROUP BY 1, 2) SELECT v.country_or_area, v.year, 'max' AS extreme, v.file_name, "
+    "v.value AS value_text FROM valid_all v JOIN e USING (country_or_area, year) WHERE v.price = e.mx "
+    "UNION ALL SELECT v.country_or_area, v.year, 'min', v.file_name, v.value FROM valid_all v "
+    "JOIN e USING (country_or_area, year) WHERE v.price = e.mn"
+)
