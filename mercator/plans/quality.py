@@ -417,3 +417,24 @@ REPORTING_COVERAGE_GAPS_SQL = (
     "lpad(CAST(lo AS VARCHAR), 4, '0') AS first_year, lpad(CAST(hi AS VARCHAR), 4, '0') AS last_year "
     "FROM g ANTI JOIN y ON g.c = y.c AND g.y = y.y"
 )
+
+QUANTITY_UNIT_CONSISTENCY_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL}, k AS (SELECT f1, f6, f8, {number_sql('f6')} AS w, "
+    f"{number_sql('f8')} AS q FROM clean_fields WHERE n >= 10 AND f0 <> 'country_or_area' "
+    "AND f7 = 'Mass in kilograms') SELECT f1 AS year, "
+    "count(*) FILTER (WHERE isfinite(w) AND isfinite(q)) AS checked_lines, "
+    "count(*) FILTER (WHERE isfinite(w) AND isfinite(q) AND w <> q) AS mismatched_lines, "
+    "count(*) FILTER (WHERE f6 = '' OR f8 = '') AS missing_lines, "
+    "count(*) FILTER (WHERE (f6 <> '' AND NOT coalesce(isfinite(w), false)) "
+    "OR (f8 <> '' AND NOT coalesce(isfinite(q), false))) AS invalid_lines FROM k GROUP BY f1"
+)
+
+UNKNOWN_AREA_NAMES_SQL = (
+    f"WITH {CLEAN_FIELDS_SQL}, names AS (SELECT f0 AS country_or_area, count(*) AS lines "
+    "FROM clean_fields WHERE n >= 10 AND f0 <> 'country_or_area' GROUP BY f0), "
+    "keyed AS (SELECT lower(regexp_replace(area_name, '^\\s+|\\s+$', '', 'g')) AS k, "
+    "count(DISTINCT area_name) AS matches, min(area_name) AS name FROM areas GROUP BY 1) "
+    "SELECT country_or_area, lines, CASE WHEN matches = 1 THEN name END AS suggestion FROM names "
+    "LEFT JOIN keyed ON keyed.k = lower(regexp_replace(country_or_area, '^\\s+|\\s+$', '', 'g')) "
+    "WHERE country_or_area NOT IN (SELECT area_name FROM areas)"
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercator.operators.joins import broadcast_reference
-from mercator.operators.parse import valid_trades
+from mercator.operators.parse import VALID_LINES_SQL, valid_trades
 from mercator.operators.quantiles import exact_median
 from mercator.sinks.files import write_partitioned
 from mercator.sources.tables import load_table, read_trade_lines
@@ -152,3 +152,27 @@ def run_unit_value_index_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_value_outliers(read_trade_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named as the tables).
+
+ENRICHED_TRADES_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT v.file_name, v.country_or_area, a.area_code, a.region, v.year, "
+    "v.comm_code, c.commodity AS listed_commodity, c.category AS listed_category, v.flow, "
+    "v.price AS value, v.weight, v.quantity_value AS quantity FROM valid_all v "
+    "LEFT JOIN areas a ON a.area_name = v.country_or_area LEFT JOIN commodities c ON c.comm_code = v.comm_code"
+)
+
+UNIT_VALUE_BY_COMMODITY_YEAR_SQL = (
+    f"WITH {VALID_LINES_SQL} SELECT comm_code, year, count(*) AS lines, sum(price) AS total_value, "
+    "sum(weight) AS total_weight, sum(price) / sum(weight) AS unit_value FROM valid "
+    "WHERE weight > 0 GROUP BY comm_code, year"
+)
+
+UNIT_VALUE_OUTLIERS_SQL = (
+    f"WITH {VALID_LINES_SQL}, u AS (SELECT file_name, value, comm_code, year, price / weight AS unit_value "
+    "FROM valid WHERE weight > 0), m AS (SELECT comm_code, year, quantile_cont(unit_value, 0.5) AS med "
+    "FROM u GROUP BY 1, 2 HAVING count(*) >= 5) SELECT u.file_name, u.value, u.comm_code, u.year, "
+    "u.unit_value, m.med AS median_unit_value FROM u JOIN m USING (comm_code, year) "
+    "WHERE u.unit_value > m.med * 10 OR u.unit_value < m.med / 10"
+)
