@@ -33,7 +33,17 @@ def stratified_sample_by_country(
 
 # Weight imputation ---------------------------------------------------------
 
-_MEDIAN_ACCURACY = 10_000
+_MEDIAN_ACCURACY = 1_000
+_KILOGRAMS = "Mass in kilograms"
+# A group's median is used only when it rests on at least this many lines.
+_MIN_GROUP_LINES = 3
+# Fallback levels for the value-per-kilogram model, most specific first.
+_LEVELS = (
+    ("code_country", ("comm_code", "country_or_area")),
+    ("code_year", ("comm_code", "year")),
+    ("code", ("comm_code",)),
+    ("category", ("category",)),
+)
 
 
 def _median(column: str) -> Column:
@@ -41,43 +51,57 @@ def _median(column: str) -> Column:
 
 
 def fit_unit_values(training: DataFrame) -> dict[str, DataFrame]:
-    """Median value per kilogram and median weight per code, per category
-    and overall, from lines with a known positive weight."""
+    """Median value per kilogram and median weight at each fallback level.
+
+    Training lines have a known positive weight. Every level is one keyed
+    aggregate with a bounded quantile sketch per group.
+    """
     rated = training.withColumn("_unit", F.col("price") / F.col("weight"))
-    by_code = rated.groupBy("comm_code").agg(
-        _median("_unit").alias("code_unit"), _median("weight").alias("code_weight")
-    )
-    by_category = rated.groupBy("category").agg(
-        _median("_unit").alias("category_unit"), _median("weight").alias("category_weight")
+    model = {}
+    for name, keys in _LEVELS:
+        model[name] = rated.groupBy(*keys).agg(
+            _median("_unit").alias(f"{name}_unit"),
+            _median("weight").alias(f"{name}_weight"),
+            F.count(F.lit(1)).alias(f"{name}_lines"),
+        )
+    model["overall"] = rated.agg(
+        _median("_unit").alias("overall_unit"),
+        _median("weight").alias("overall_weight"),
+        F.count(F.lit(1)).alias("overall_lines"),
     )
-    overall = rated.agg(
-        _median("_unit").alias("all_unit"), _median("weight").alias("all_weight"), F.lit(1).alias("_one")
-    )
-    return {"code": by_code, "category": by_category, "overall": overall}
+    return model
+
+
+def _first_usable(kind: str) -> Column:
+    choices = [
+        F.when((F.col(f"{name}_lines") >= _MIN_GROUP_LINES) & (F.col(f"{name}_{kind}") > 0), F.col(f"{name}_{kind}"))
+        for name, _ in _LEVELS
+    ]
+    choices.append(F.when(F.col(f"overall_{kind}") > 0, F.col(f"overall_{kind}")))
+    return F.coalesce(*choices)
 
 
 def predict_weights(targets: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    """Predicted weight = value / unit value of the line's code, falling back
-    to its category and then to all lines; a zero value gets the median
-    weight instead. Predictions are always finite and positive."""
-    joined = (
-        targets.join(model["code"], "comm_code", "left")
-        .join(model["category"], "category", "left")
-        .join(F.broadcast(model["overall"]), F.lit(1) == F.col("_one"), "left")
-    )
-    unit = F.coalesce(
-        F.when(F.col("code_unit") > 0, F.col("code_unit")),
-        F.when(F.col("category_unit") > 0, F.col("category_unit")),
-        F.when(F.col("all_unit") > 0, F.col("all_unit")),
-    )
-    typical = F.coalesce(
-        F.when(F.col("code_weight") > 0, F.col("code_weight")),
-        F.when(F.col("category_weight") > 0, F.col("category_weight")),
-        F.when(F.col("all_weight") > 0, F.col("all_weight")),
-        F.lit(1.0),
+    """Predicted weight of each target line.
+
+    A quantity stated in kilograms is the weight. Otherwise the weight is
+    value / median value per kilogram of the most specific group with
+    enough lines: (code, country), (code, year), code, category, then all
+    lines; a zero value takes that group's median weight instead.
+    Predictions are always finite and positive.
+    """
+    joined = targets
+    for name, keys in _LEVELS:
+        joined = joined.join(model[name], list(keys), "left")
+    overall = F.broadcast(model["overall"].withColumn("_one", F.lit(1)))
+    joined = joined.withColumn("_one", F.lit(1)).join(overall, "_one", "left")
+    unit = _first_usable("unit")
+    typical = F.coalesce(_first_usable("weight"), F.lit(1.0))
+    by_quantity = F.when(
+        (F.col("quantity_name") == _KILOGRAMS) & (F.col("quantity_value") > 0), F.col("quantity_value")
     )
     by_value = F.when((F.col("price") > 0) & unit.isNotNull(), F.col("price") / unit)
-    predicted = F.when(by_value > 0, by_value).otherwise(typical)
+    predicted = F.coalesce(by_quantity, F.when(by_value > 0, by_value), typical)
     return joined.withColumn("predicted_weight", predicted)
 
 
@@ -93,7 +117,8 @@ def weight_imputation(lines: DataFrame) -> DataFrame:
 
 def imputation_holdout_error(lines: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, float]:
     """Median |ln(predicted / actual)| on a held-out tenth of the training
-    lines, for the model and for the category-median baseline."""
+    lines, for the model and for value over the category's median unit
+    value."""
     training = valid_trades(lines).where(F.col("weight") > 0).withColumn(
         "_fold", F.rand(seed) < 0.1
     ).cache()
@@ -102,8 +127,8 @@ def imputation_holdout_error(lines: DataFrame, seed: int = DEFAULT_SEED) -> dict
         held = predict_weights(training.where(F.col("_fold")), model)
         baseline = F.col("price") / F.col("category_unit")
         errors = held.agg(
-            F.percentile_approx(F.abs(F.log(F.col("predicted_weight") / F.col("weight"))), 0.5, _MEDIAN_ACCURACY).alias("model"),
-            F.percentile_approx(F.abs(F.log(baseline / F.col("weight"))), 0.5, _MEDIAN_ACCURACY).alias("baseline"),
+            F.percentile_approx(F.abs(F.log(F.col("predicted_weight") / F.col("weight"))), 0.5, 10_000).alias("model"),
+            F.percentile_approx(F.abs(F.log(baseline / F.col("weight"))), 0.5, 10_000).alias("baseline"),
         ).first()
         return {"model": errors["model"], "baseline": errors["baseline"]}
     finally:
@@ -219,7 +244,8 @@ def trade_value_forecast(lines: DataFrame) -> DataFrame:
     target = F.col("last_data_year") + 1
     line = intercept + F.coalesce(slope, F.lit(0.0)) * target
     forecast = F.when(slope.isNull(), F.col("last_value")).otherwise(F.greatest(line, F.lit(0.0)))
-    return fits.join(F.broadcast(last_year), how="inner", on=F.lit(True)).select(
+    with_key = fits.withColumn("_one", F.lit(1))
+    return with_key.join(F.broadcast(last_year.withColumn("_one", F.lit(1))), "_one").select(
         "country_or_area",
         F.lpad(target.cast("string"), 4, "0").alias("forecast_year"),
         forecast.alias("forecast_value"),

@@ -139,9 +139,10 @@ def approx_top_commodities(lines: DataFrame, min_share: float = 0.01) -> DataFra
         (F.col("n_fields") >= 10) & (F.col("country_or_area") != "country_or_area")
     )
     per_code = counted.groupBy("comm_code").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = per_code.agg(F.sum("lines_estimate").alias("_total"))
+    total = per_code.agg(F.sum("lines_estimate").alias("_total"), F.lit(1).alias("_one"))
     return (
-        per_code.join(F.broadcast(total), how="inner", on=F.lit(True))
+        per_code.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
         .where(F.col("lines_estimate") >= F.col("_total") * F.lit(min_share))
         .select("comm_code", "lines_estimate")
     )
