@@ -6,6 +6,8 @@ whole-stage codegen on the executors and never calls into Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,16 +55,16 @@ def strip_line_marks(value: Column) -> Column:
     return F.regexp_replace(no_bom, r"\r\z", "")
 
 
-def split_fields(text: Column) -> Column:
-    """Split at every ';' with no quoting, dropping trailing empty fields.
+def split_fields(text: Column, sep: str = ";") -> Column:
+    """Split at every ``sep`` with no quoting, dropping trailing empty fields.
 
     This matches Java's ``String.split(";")``: an empty line is one empty
     field, and a line made only of separators has no fields at all.
     """
-    trimmed = F.rtrim(text, F.lit(";"))
+    trimmed = F.rtrim(text, F.lit(sep))
     return F.when(
         (trimmed == "") & (text != ""), F.array().cast("array<string>")
-    ).otherwise(F.split(trimmed, ";", -1))
+    ).otherwise(F.split(trimmed, re.escape(sep), -1))
 
 
 def is_number_text(field: Column) -> Column:

@@ -98,6 +98,14 @@ def typed_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def project_fields(lines: DataFrame) -> DataFrame:
+    """Pick the fields by position and type the measures: the trade table.
+
+    The same as :func:`typed_trade_lines`; named for the step it performs.
+    """
+    return typed_trade_lines(lines)
+
+
 def _invalid(field: Column, is_number: Column) -> Column:
     return F.coalesce((field != "") & ~is_number, F.lit(False))
 

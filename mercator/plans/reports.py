@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercator.functions.formats import PLAIN_10, PLAIN_20, java_double_text, plain_decimal
+from mercator.functions.formats import PLAIN_10, plain_decimal, render_report
 from mercator.functions.lines import is_number_text, parse_number
 from mercator.operators.aggregates import count_by, count_invalid, extremes_by, mean_by
 from mercator.operators.filters import (
@@ -196,18 +196,8 @@ def price_extremes_report_text(
 
 
 def render_amount_extremes(extremes: DataFrame) -> DataFrame:
-    rendered = extremes.select(
-        "year",
-        "country_or_area",
-        F.concat(
-            F.col("year"),
-            F.lit("|"),
-            F.col("country_or_area"),
-            F.lit("\t"),
-            plain_decimal(F.col("max_amount")),
-            F.lit("\t"),
-            java_double_text(F.col("min_amount")),
-        ).alias("line"),
+    rendered = render_report(
+        extremes, ["year", "country_or_area"], [("max_amount", "plain"), ("min_amount", "java")]
     )
     return number_rows(rendered, "year", "country_or_area").select("line_no", "line")
 

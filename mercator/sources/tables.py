@@ -33,20 +33,30 @@ def read_delivered_text(spark: SparkSession, paths, base_path: str | None = None
     attaches no meaning to quotes, so a quoted ';' stays a separator. When
     ``base_path`` is given, ``file_name`` is the path relative to it.
     """
-    reader = spark.read.format("text")
     if isinstance(paths, str):
         paths = [paths]
-    lines = reader.load(list(paths)).select(
+    lines = spark.read.format("text").load(list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"), "value"
     )
     if base_path:
-        prefix = base_path.rstrip("/") + "/"
+        marker = "/" + base_path.strip("/") + "/"
         lines = lines.withColumn(
             "file_name",
-            F.regexp_replace("file_name", r"\A(file:)?/*" + _escape(prefix.lstrip("/")), ""),
+            F.when(
+                F.instr("file_name", marker) > 0,
+                F.substring_index("file_name", marker, -1),
+            ).otherwise(F.col("file_name")),
         )
     return lines
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() else c for c in text)
+def scan_delimited(spark: SparkSession, paths, sep: str = ";", base_path: str | None = None) -> DataFrame:
+    """Delivered text files as field arrays: ``file_name``, ``value``,
+    ``fields`` (split at every ``sep``, trailing empty fields dropped) and
+    ``n_fields``."""
+    from mercator.functions.lines import split_fields
+
+    lines = read_delivered_text(spark, paths, base_path)
+    return lines.select(
+        "file_name", "value", split_fields(F.col("value"), sep).alias("fields")
+    ).withColumn("n_fields", F.size("fields"))
