@@ -8,13 +8,12 @@ summary), which aggregate partially in every task with bounded memory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercator.operators.parse import VALID_LINES_SQL, split_lines, valid_trades
 from mercator.operators.quantiles import exact_median
+from mercator.operators.trimming import trimmed_means
 from mercator.sources.tables import read_trade_lines
 
 # A value is trimmed when it lies more than this many population standard
@@ -28,85 +27,17 @@ def median_price_by_year(lines: DataFrame) -> DataFrame:
     return medians.select("year", F.col("n").alias("lines"), "median_price")
 
 
-def trimmed_mean_price_by_year(lines: DataFrame, sigmas: float = TRIM_SIGMAS, max_rounds: int = 1000) -> DataFrame:
+def trimmed_mean_price_by_year(lines: DataFrame, sigmas: float = TRIM_SIGMAS) -> DataFrame:
     """Mean value per year after repeatedly trimming values beyond ``sigmas``.
 
     Each round computes the mean and population standard deviation of the
     values kept and drops values further than ``sigmas`` deviations; a
-    year stops when a round drops nothing. The kept values always form a
-    contiguous range of the sorted values, so a year's state is its range
-    [low, high] plus the last mean and deviation: each round is one
-    aggregate over the values joined with a per-year state table whose
-    size is bounded by the four-digit year labels. Rounds loop on the
-    driver over that small table only.
+    year stops when a round drops nothing. ``rounds`` counts the rounds
+    that dropped something. Runs as histogram passes plus driver-side
+    rounds; see :mod:`mercator.operators.trimming`.
     """
-    spark = lines.sparkSession
-    values = valid_trades(lines).select("year", F.col("price").alias("v")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    schema = T.StructType(
-        [
-            T.StructField("year", T.StringType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
-            T.StructField("m", T.DoubleType()),
-            T.StructField("s", T.DoubleType()),
-        ]
-    )
-    state: dict[str, dict] = {}
-    try:
-        first = values.groupBy("year").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("v").alias("m"),
-            F.stddev_pop("v").alias("s"),
-            F.min("v").alias("lo"),
-            F.max("v").alias("hi"),
-        )
-        for row in first.collect():
-            state[row["year"]] = {
-                "start": row["n"], "n": row["n"], "m": row["m"], "s": row["s"],
-                "lo": row["lo"], "hi": row["hi"], "rounds": 0, "done": False,
-            }
-        for _ in range(max_rounds):
-            active = [y for y, st in state.items() if not st["done"]]
-            if not active:
-                break
-            table = spark.createDataFrame(
-                [(y, state[y]["lo"], state[y]["hi"], state[y]["m"], state[y]["s"]) for y in active],
-                schema,
-            )
-            kept = values.join(F.broadcast(table), "year").where(
-                (F.col("v") >= F.col("lo"))
-                & (F.col("v") <= F.col("hi"))
-                & (F.abs(F.col("v") - F.col("m")) <= F.lit(sigmas) * F.col("s"))
-            )
-            stats = kept.groupBy("year").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.avg("v").alias("m"),
-                F.stddev_pop("v").alias("s"),
-                F.min("v").alias("lo"),
-                F.max("v").alias("hi"),
-            )
-            for row in stats.collect():
-                st = state[row["year"]]
-                if row["n"] == st["n"]:
-                    st["done"] = True
-                else:
-                    st.update(n=row["n"], m=row["m"], s=row["s"], lo=row["lo"], hi=row["hi"])
-                    st["rounds"] += 1
-    finally:
-        values.unpersist()
-    result = [(y, st["start"], st["n"], st["rounds"], st["m"]) for y, st in state.items()]
-    out_schema = T.StructType(
-        [
-            T.StructField("year", T.StringType()),
-            T.StructField("start_lines", T.LongType()),
-            T.StructField("kept_lines", T.LongType()),
-            T.StructField("rounds", T.IntegerType()),
-            T.StructField("trimmed_mean", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame(result, out_schema)
+    values = valid_trades(lines).select("year", "price")
+    return trimmed_means(values, "year", "price", sigmas)
 
 
 def approx_distinct_commodities_by_country(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
