@@ -2,8 +2,8 @@
 
 Each report reads the raw delivered lines in the report reading (no
 byte-order mark or carriage-return removal) and applies its own rules for
-short, header and non-numeric lines, so the reports agree with the text
-files the original batch jobs produced. Functions take a DataFrame of
+short, header and non-numeric lines; the rules differ per report and are
+part of what each report means. Functions take a DataFrame of
 lines (``file_name``, ``value``) and return a DataFrame; ``run_*``
 functions read the lines from a data folder.
 """
@@ -36,13 +36,13 @@ from mercator.operators.parse import (
 )
 from mercator.sources.tables import read_trade_lines
 
-# Parameters of the original reports.
+# Default parameters of the standard reports.
 DEFAULT_COUNTRY = "Brazil"
 DEFAULT_FLOW = "Export"
 DEFAULT_YEAR = "2016"
 
 # The area the scheduled jobs report on: the largest reporter of the
-# delivered data, which holds no lines for the original reports' country.
+# delivered data, which holds no lines for the default country.
 REPORT_AREA = "Arvandia"
 
 INVALID_PRICE_MESSAGE = "trade value is not a number: "
