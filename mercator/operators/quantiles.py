@@ -47,31 +47,70 @@ def order_key(number: Column) -> Column:
     return F.when(bits >= 0, bits).otherwise(bits.bitwiseXOR(F.lit(_FLIP_LOW_BITS)))
 
 
+# Groups with at most this many rows are ranked from their sorted values
+# in one aggregate; larger groups go through the radix passes. A larger
+# group holds more rows than this, so at most (all rows / this) of them
+# exist.
+SMALL_GROUP_ROWS = 1 << 17
+
+
 def exact_ranks(
     values: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     ranks: dict[str, Callable[[Column], Column]],
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Values at given 1-based ranks of each group's ascending order.
 
     ``ranks`` maps an output column name to a function of the group's row
     count giving the rank wanted (repeats count). Values must be finite.
     Returns the group columns, ``n`` (row count) and one column per rank.
+    Groups of at most ``small_group_rows`` rows are ranked from their
+    sorted values; the others by radix select.
     """
     group_cols = list(group_cols)
     checkpoint_root(values.sparkSession)
-    keyed = values.select(
-        *group_cols, F.col(value_col).alias("_v"), order_key(F.col(value_col)).alias("_k")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    source = values.select(*group_cols, F.col(value_col).alias("_v")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
-        return _select_ranks(keyed, group_cols, ranks)
+        sizes = source.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+        large = _stable(sizes.where(F.col("n") > small_group_rows).select(*group_cols))
+        small = _stable(_sorted_ranks(_match(source, large, group_cols, "left_anti"), group_cols, ranks))
+        if large.limit(1).count() == 0:
+            return small
+        keyed = _match(source, large, group_cols, "left_semi").withColumn(
+            "_k", order_key(F.col("_v"))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return small.unionByName(_select_ranks(keyed, group_cols, ranks))
+        finally:
+            keyed.unpersist()
     finally:
-        keyed.unpersist()
+        source.unpersist()
 
 
-def _select_ranks(keyed: DataFrame, group_cols: list[str], ranks: dict) -> DataFrame:
+def _match(rows: DataFrame, groups: DataFrame, group_cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join on the group columns, NULL keys matching NULL."""
+    left, right = rows.alias("_l"), groups.alias("_r")
+    condition = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in group_cols]
+    return left.join(right, condition, how)
+
+
+def _sorted_ranks(rows: DataFrame, group_cols: list[str], ranks: dict) -> DataFrame:
+    """Ranks of small groups, read from each group's sorted values."""
+    gathered = rows.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("_v")).alias("_sorted")
+    )
+    return gathered.select(
+        *group_cols,
+        "n",
+        *[F.element_at("_sorted", fn(F.col("n")).cast("int")).alias(name) for name, fn in ranks.items()],
+    )
 
+
+def _select_ranks(keyed: DataFrame, group_cols: list[str], ranks: dict) -> DataFrame:
     first_shift = _PASS_SHIFTS[0]
     first = keyed.groupBy(*group_cols, F.shiftright("_k", first_shift).alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_mv")
@@ -90,7 +129,7 @@ def _select_ranks(keyed: DataFrame, group_cols: list[str], ranks: dict) -> DataF
         ).alias("_t"),
     ).select(*group_cols, "n", "_t._name", "_t._r")
 
-    chosen = _choose(first.join(targets, group_cols), group_cols).checkpoint(eager=True)
+    chosen = _stable(_choose(first.join(targets, group_cols), group_cols))
     previous_shift = first_shift
     shifts = list(_PASS_SHIFTS[1:])
     largest = chosen.agg(F.max("_c")).first()[0]
@@ -110,12 +149,22 @@ def _select_ranks(keyed: DataFrame, group_cols: list[str], ranks: dict) -> DataF
         hist = inside.groupBy(
             *group_cols, "n", "_name", "_r", F.shiftright("_k", shift).alias("_b")
         ).agg(F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_mv"))
-        chosen = _choose(hist, group_cols).checkpoint(eager=True)
+        chosen = _stable(_choose(hist, group_cols))
         previous_shift = shift
 
     return chosen.groupBy(*group_cols, "n").pivot("_name", list(ranks)).agg(F.first("_mv"))
 
 
+def _stable(df: DataFrame) -> DataFrame:
+    """Checkpoint a small table, computing it once: cached while the
+    checkpoint is written, then read back from the checkpoint folder."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def _choose(hist: DataFrame, group_cols: list[str]) -> DataFrame:
     """Pick, per group and rank, the bucket holding the rank.
 
@@ -134,17 +183,25 @@ def _choose(hist: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
-def exact_median(values: DataFrame, group_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
+def exact_median(
+    values: DataFrame, group_cols: Sequence[str], value_col: str, name: str,
+    small_group_rows: int = SMALL_GROUP_ROWS,
+) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle ones."""
     ranks = {
         "_lo": lambda n: F.floor((n + 1) / 2),
         "_hi": lambda n: F.floor(n / 2) + 1,
     }
-    found = exact_ranks(values, group_cols, value_col, ranks)
+    found = exact_ranks(values, group_cols, value_col, ranks, small_group_rows)
     return found.select(*group_cols, "n", ((F.col("_lo") + F.col("_hi")) / 2).alias(name))
 
 
-def exact_lower_median(values: DataFrame, group_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
+def exact_lower_median(
+    values: DataFrame, group_cols: Sequence[str], value_col: str, name: str,
+    small_group_rows: int = SMALL_GROUP_ROWS,
+) -> DataFrame:
     """Exact lower median per group: of two middle values, the smaller."""
-    found = exact_ranks(values, group_cols, value_col, {"_lo": lambda n: F.floor((n + 1) / 2)})
+    found = exact_ranks(
+        values, group_cols, value_col, {"_lo": lambda n: F.floor((n + 1) / 2)}, small_group_rows
+    )
     return found.select(*group_cols, "n", F.col("_lo").alias(name))

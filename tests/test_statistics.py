@@ -15,7 +15,8 @@ from sql_compare import duckdb_rows
 from mercator.operators.parse import VALID_LINES_SQL
 
 
-def test_exact_median_against_brute_force(spark):
+@pytest.mark.parametrize("small_group_rows", [0, 100, 1 << 17])
+def test_exact_median_against_brute_force(spark, small_group_rows):
     rng = random.Random(7)
     rows = []
     for g in range(6):
@@ -30,8 +31,8 @@ def test_exact_median_against_brute_force(spark):
                 v = rng.lognormvariate(10, 4) * rng.choice([1, -1])
             rows.append((f"g{g}", v))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.m) for r in exact_median(df, ["g"], "v", "m").collect()}
-    low = {r.g: r.m for r in exact_lower_median(df, ["g"], "v", "m").collect()}
+    got = {r.g: (r.n, r.m) for r in exact_median(df, ["g"], "v", "m", small_group_rows).collect()}
+    low = {r.g: r.m for r in exact_lower_median(df, ["g"], "v", "m", small_group_rows).collect()}
     for g in {r[0] for r in rows}:
         values = sorted(v for k, v in rows if k == g)
         n = len(values)
@@ -40,11 +41,12 @@ def test_exact_median_against_brute_force(spark):
         assert low[g] == values[(n - 1) // 2]
 
 
-def test_exact_ranks_many_groups(spark):
+@pytest.mark.parametrize("small_group_rows", [0, 1 << 17])
+def test_exact_ranks_many_groups(spark, small_group_rows):
     rows = [(i % 37, float((i * 7919) % 1000)) for i in range(20000)]
     df = spark.createDataFrame(rows, "g int, v double")
     ranks = {"first": lambda n: F.lit(1), "last": lambda n: n, "q": lambda n: F.ceil(n * 0.9)}
-    got = {r.g: r for r in exact_ranks(df, ["g"], "v", ranks).collect()}
+    got = {r.g: r for r in exact_ranks(df, ["g"], "v", ranks, small_group_rows).collect()}
     for g in range(37):
         values = sorted(v for k, v in rows if k == g)
         n = len(values)
