@@ -49,14 +49,41 @@ def _cell_stats(keyed: DataFrame, group_key, shift: int) -> DataFrame:
     ).withColumn("shift", F.lit(shift))
 
 
+def _collect_cells(df: DataFrame) -> dict:
+    """Cell rows grouped by group key, as numpy arrays (fetched via Arrow)."""
+    table = df.select("_g", *_CELL_FIELDS).toArrow()
+    if table.num_rows == 0:
+        return {}
+    keys = table.column("_g").to_pylist()
+    columns = {f: table.column(f).to_numpy(zero_copy_only=False) for f in _CELL_FIELDS}
+    order = sorted(range(len(keys)), key=lambda i: (str(keys[i]), keys[i] is None))
+    out: dict = {}
+    start = 0
+    ordered_keys = [keys[i] for i in order]
+    index = np.array(order, dtype=np.int64)
+    for i in range(1, len(order) + 1):
+        if i == len(order) or ordered_keys[i] != ordered_keys[start]:
+            take = index[start:i]
+            out[ordered_keys[start]] = {f: columns[f][take] for f in _CELL_FIELDS}
+            start = i
+    return out
+
+
+def _sorted_cells(cells: dict) -> dict:
+    order = np.argsort(cells["mn"], kind="stable")
+    out = {f: np.asarray(a)[order] for f, a in cells.items()}
+    for f in ("shift", "prefix"):
+        out[f] = out[f].astype(np.int64)
+    for f in ("c", "s1", "m2", "mn", "mx"):
+        out[f] = out[f].astype(np.float64)
+    return out
+
+
 class _Group:
     """Kept cells of one group, sorted by value, as parallel numpy arrays."""
 
-    def __init__(self, rows):
-        rows = sorted(rows, key=lambda r: r[5])
-        self.cells = {f: np.array([r[i] for r in rows]) for i, f in enumerate(_CELL_FIELDS)}
-        for f in ("shift", "prefix"):
-            self.cells[f] = self.cells[f].astype(np.int64)
+    def __init__(self, cells: dict):
+        self.cells = _sorted_cells(cells)
         self.start = int(self.cells["c"].sum())
         self.rounds = 0
         self.done = False
@@ -106,14 +133,13 @@ class _Group:
                 used += rows
         return chosen
 
-    def replace(self, index: list[int], rows):
+    def replace(self, index: list[int], new_cells: dict | None):
         keep = np.ones(len(self.cells["c"]), dtype=bool)
         keep[index] = False
-        current = [tuple(self.cells[f][i] for f in _CELL_FIELDS) for i in np.nonzero(keep)[0]]
-        merged = sorted(current + [tuple(r) for r in rows], key=lambda r: r[5])
-        self.cells = {f: np.array([r[i] for r in merged]) for i, f in enumerate(_CELL_FIELDS)}
-        for f in ("shift", "prefix"):
-            self.cells[f] = self.cells[f].astype(np.int64)
+        merged = {f: a[keep] for f, a in self.cells.items()}
+        if new_cells:
+            merged = {f: np.concatenate([merged[f], np.asarray(new_cells[f])]) for f in _CELL_FIELDS}
+        self.cells = _sorted_cells(merged)
 
 
 def trimmed_means(values: DataFrame, group_col: str, value_col: str, sigmas: float = 3.0) -> DataFrame:
@@ -124,10 +150,10 @@ def trimmed_means(values: DataFrame, group_col: str, value_col: str, sigmas: flo
         F.col(group_col).alias("_g"), F.col(value_col).alias("_v"), order_key(F.col(value_col)).alias("_k")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        groups: dict = {}
-        for row in _cell_stats(keyed, ["_g"], _FIRST_SHIFT).collect():
-            groups.setdefault(row["_g"], []).append(tuple(row[f] for f in _CELL_FIELDS))
-        groups = {g: _Group(rows) for g, rows in groups.items()}
+        groups = {
+            g: _Group(cells)
+            for g, cells in _collect_cells(_cell_stats(keyed, ["_g"], _FIRST_SHIFT)).items()
+        }
         while True:
             waiting = {}
             for g, group in groups.items():
@@ -165,7 +191,7 @@ def _refine(spark, keyed: DataFrame, groups: dict, waiting: dict) -> None:
             rows = group.cells["c"][i]
             target = 0 if rows <= budget else max(shift - _REFINE_BITS, 0)
             requests.setdefault((shift, target), []).append((g, int(group.cells["prefix"][i]), i))
-    found = {}
+    found: dict = {}
     for (shift, target), cells in requests.items():
         wanted = spark.createDataFrame(
             [(g, prefix) for g, prefix, _ in cells], T.StructType(
@@ -173,8 +199,11 @@ def _refine(spark, keyed: DataFrame, groups: dict, waiting: dict) -> None:
             )
         )
         inside = keyed.withColumn("_p", F.shiftright("_k", shift)).join(F.broadcast(wanted), ["_g", "_p"])
-        for row in _cell_stats(inside, ["_g"], target).collect():
-            found.setdefault(row["_g"], []).append(tuple(row[f] for f in _CELL_FIELDS))
-    for g, unsure in waiting.items():
+        for g, new_cells in _collect_cells(_cell_stats(inside, ["_g"], target)).items():
+            if g in found:
+                found[g] = {f: np.concatenate([found[g][f], new_cells[f]]) for f in _CELL_FIELDS}
+            else:
+                found[g] = new_cells
+    for g in waiting:
         index = [i for cells in requests.values() for gg, _, i in cells if gg == g]
-        groups[g].replace(index, found.get(g, []))
+        groups[g].replace(index, found.get(g))
