@@ -315,7 +315,8 @@ def all_reports_run(
 
     Each report is written as one text file to ``output_dir/<report>``,
     replacing the previous folder. A mean report whose slice holds an
-    unparsable trade value fails alone; the others still run. The invalid
+    unparsable trade value fails alone, its folder replaced by one with no
+    lines; the others still run. The invalid
     quantity count goes to ``output_dir/invalid_amount_count``. Returns
     ``report``, ``status`` ('ok' or 'failed') and ``lines`` written.
     """
@@ -332,6 +333,9 @@ def all_reports_run(
             except Exception as error:
                 if "USER_RAISED_EXCEPTION" not in str(error) and INVALID_PRICE_MESSAGE not in str(error):
                     raise
+                # Replace the previous output by an empty report, so no
+                # stale or half-written lines remain for a failed report.
+                spark.createDataFrame([], "line string").coalesce(1).write.mode("overwrite").text(path)
                 results.append((name, "failed", None))
                 continue
             results.append((name, "ok", spark.read.text(path).count()))

@@ -119,12 +119,15 @@ def test_negative_prices_give_true_extremes(spark):
 
 
 def test_all_reports_run_writes_each_report(spark, workdir):
+    reports.all_reports_run(lines_frame(spark, EDGE_LINES), workdir).collect()
+    assert spark.read.text(f"{workdir}/mean_price_by_year").count() == 2
     rows = EDGE_LINES + ["Brazil;2016;x;x;Import;oops;x;x;1;50_silk"]
     status = {
         r.report: (r.status, r.lines)
         for r in reports.all_reports_run(lines_frame(spark, rows), workdir).collect()
     }
     assert status["mean_price_by_year"] == ("failed", None)
+    assert spark.read.text(f"{workdir}/mean_price_by_year").count() == 0
     assert status["mean_export_price_by_year"] == ("ok", 2)
     assert status["amount_extremes_by_year_country"] == ("ok", 5)
     text = [r.value for r in spark.read.text(f"{workdir}/transactions_by_year").collect()]
