@@ -45,9 +45,13 @@ def split_lines(lines: DataFrame, *, clean: bool = False, keep: tuple[str, ...]
     ``text`` is the line that was split: the raw value, or with ``clean``
     the value without a leading byte-order mark and a trailing carriage
     return. A field past the end of the line is NULL; an empty field is ''.
-    ``keep`` names extra input columns to carry along.
+    ``keep`` names extra input columns to carry along. Lines that were
+    already split this way, for example read back from a stored split, are
+    passed through for the report reading.
     """
     carried = ["file_name", "value", *keep]
+    if not clean and _is_split(lines):
+        return lines.select(*carried, "text", "n_fields", *FIELD_NAMES)
     staged = lines.select(*carried)
     if clean:
         staged = compute_once(staged, text=strip_line_marks(F.col("value")))
@@ -59,6 +63,12 @@ def split_lines(lines: DataFrame, *, clean: bool = False, keep: tuple[str, ...]
     return compute_once(staged, **fields).drop("_fields")
 
 
+def _is_split(lines: DataFrame) -> bool:
+    """True for lines already split in the report reading (a stored
+    :func:`split_lines` result), which are passed through unchanged."""
+    return {"text", "n_fields", *FIELD_NAMES} <= set(lines.columns)
+
+
 def with_measures(fields: DataFrame) -> DataFrame:
     """Parse trade value, weight and quantity once: ``price_number``,
     ``weight_number``, ``quantity_number`` (NULL when empty or not a number)

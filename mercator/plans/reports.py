@@ -10,7 +10,6 @@ functions read the lines from a data folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -311,40 +310,42 @@ def all_reports_run(
     flow: str = DEFAULT_FLOW,
     year: str = DEFAULT_YEAR,
 ) -> DataFrame:
-    """Run the eight reports over one cached reading of the lines.
-
-    Each report is written as one text file to ``output_dir/<report>``,
-    replacing the previous folder. A mean report whose slice holds an
-    unparsable trade value fails alone, its folder replaced by one with no
-    lines; the others still run. The invalid
+    """Run the eight reports over one reading of the lines.
+
+    The lines are split once and stored as Parquet below the shared
+    checkpoint folder; every report then reads only the field columns it
+    needs from that table. Each report is written as one text file to
+    ``output_dir/<report>``, replacing the previous folder. A mean report
+    whose slice holds an unparsable trade value fails alone, its folder
+    replaced by one with no lines; the others still run. The invalid
     quantity count goes to ``output_dir/invalid_amount_count``. Returns
     ``report``, ``status`` ('ok' or 'failed') and ``lines`` written.
     """
+    from mercator.session import scratch_path
     from mercator.sinks.files import write_report
 
     spark = lines.sparkSession
-    cached = lines.select("file_name", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    split_path = scratch_path(spark, "report-fields")
+    split_lines(lines.select("file_name", "value")).write.parquet(split_path)
+    cached = spark.read.parquet(split_path)
     results = []
-    try:
-        for name, build in _report_texts(cached, country, flow, year).items():
-            path = f"{output_dir.rstrip('/')}/{name}"
-            try:
-                write_report(build(), path)
-            except Exception as error:
-                if "USER_RAISED_EXCEPTION" not in str(error) and INVALID_PRICE_MESSAGE not in str(error):
-                    raise
-                # Replace the previous output by an empty report, so no
-                # stale or half-written lines remain for a failed report.
-                spark.createDataFrame([], "line string").coalesce(1).write.mode("overwrite").text(path)
-                results.append((name, "failed", None))
-                continue
-            results.append((name, "ok", spark.read.text(path).count()))
-        invalid = invalid_amount_count(cached).select(
-            F.lit(1).cast("bigint").alias("line_no"), F.col("invalid_rows").cast("string").alias("line")
-        )
-        write_report(invalid, f"{output_dir.rstrip('/')}/invalid_amount_count")
-    finally:
-        cached.unpersist()
+    for name, build in _report_texts(cached, country, flow, year).items():
+        path = f"{output_dir.rstrip('/')}/{name}"
+        try:
+            write_report(build(), path)
+        except Exception as error:
+            if "USER_RAISED_EXCEPTION" not in str(error) and INVALID_PRICE_MESSAGE not in str(error):
+                raise
+            # Replace the previous output by an empty report, so no
+            # stale or half-written lines remain for a failed report.
+            spark.createDataFrame([], "line string").coalesce(1).write.mode("overwrite").text(path)
+            results.append((name, "failed", None))
+            continue
+        results.append((name, "ok", spark.read.text(path).count()))
+    invalid = invalid_amount_count(cached).select(
+        F.lit(1).cast("bigint").alias("line_no"), F.col("invalid_rows").cast("string").alias("line")
+    )
+    write_report(invalid, f"{output_dir.rstrip('/')}/invalid_amount_count")
     return spark.createDataFrame(results, "report string, status string, lines bigint")
 
 
