@@ -3,7 +3,6 @@
 import os
 import random
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
