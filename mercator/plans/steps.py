@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from mercator.functions.lines import FIELD_NAMES, is_number_text, parse_number
 from mercator.operators import aggregates, filters
-from mercator.operators.parse import compute_once, project_fields, split_lines
+from mercator.operators.parse import REPORT_FIELDS_SQL, compute_once, number_sql, project_fields, split_lines
+from mercator.plans.deliveries import INGEST_TRADE_LINES_SQL
 from mercator.plans.reports import DEFAULT_FLOW, INVALID_PRICE_MESSAGE, REPORT_AREA, count_report_text
 from mercator.session import scratch_path
 from mercator.sinks.files import write_report
@@ -135,3 +136,55 @@ def run_write_report(spark: SparkSession, data_dir: str, path: str | None = None
     out = path or scratch_path(spark, "report")
     write_report(count_report_text(read_trade_lines(spark, data_dir), "year"), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+# Reference SQL (DuckDB, over a view ``trade_lines``).
+
+_FIELDS = "file_name, CAST(n AS INTEGER) AS n_fields, " + ", ".join(
+    f"f{i} AS {name}" for i, name in enumerate(FIELD_NAMES)
+)
+
+PROJECT_FIELDS_SQL = INGEST_TRADE_LINES_SQL
+DROP_SHORT_ROWS_SQL = f"WITH {REPORT_FIELDS_SQL} SELECT {_FIELDS} FROM report_fields WHERE n >= 10"
+DROP_HEADER_ROWS_SQL = f"{DROP_SHORT_ROWS_SQL} AND f1 <> 'year'"
+SLICE_BY_SQL = f"{DROP_SHORT_ROWS_SQL} AND f0 = '{REPORT_AREA}' AND f4 = '{DEFAULT_FLOW}'"
+REQUIRE_FIELDS_SQL = f"{DROP_SHORT_ROWS_SQL} AND f1 <> '' AND f5 <> ''"
+FAIL_ON_INVALID_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT file_name, f1 AS year, f5 AS trade_usd, {number_sql('f5')} AS price "
+    f"FROM report_fields WHERE n >= 10 AND f0 = '{REPORT_AREA}' AND f4 = '{DEFAULT_FLOW}' "
+    "AND f1 <> '' AND f5 <> ''"
+)
+_AMOUNTS_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, a AS (SELECT file_name, f1 AS year, f0 AS country_or_area, f8 AS quantity, "
+    f"{number_sql('f8')} AS amount FROM report_fields WHERE n >= 9 AND f0 <> 'country_or_area' AND f8 <> '')"
+)
+DROP_INVALID_SQL = f"{_AMOUNTS_SQL} SELECT * FROM a WHERE amount IS NOT NULL"
+KEEP_POSITIVE_SQL = f"{_AMOUNTS_SQL} SELECT * FROM a WHERE amount > 0 AND NOT isnan(amount)"
+COUNT_BY_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT f0 AS country_or_area, f4 AS flow, count(*) AS transactions "
+    "FROM report_fields WHERE n >= 10 GROUP BY f0, f4"
+)
+MEAN_BY_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, p AS (SELECT f1, f4, {number_sql('f5')} AS price FROM report_fields "
+    "WHERE n >= 10 AND f5 <> '') SELECT f1 AS year, f4 AS flow, avg(price) AS mean_price FROM p "
+    "WHERE price IS NOT NULL GROUP BY f1, f4"
+)
+EXTREMES_BY_SQL = (
+    f"{_AMOUNTS_SQL}, k AS (SELECT year, amount FROM a WHERE amount > 0 AND NOT isnan(amount)) "
+    "SELECT year, 'max' AS extreme, max(amount) AS amount FROM k GROUP BY year "
+    "UNION ALL SELECT year, 'min', min(amount) FROM k GROUP BY year"
+)
+COUNT_INVALID_SQL = f"{_AMOUNTS_SQL} SELECT count(*) FILTER (WHERE amount IS NULL) AS invalid_rows FROM a"
+ORDER_BY_KEYS_SQL = (
+    f"WITH {REPORT_FIELDS_SQL} SELECT f1 AS year, f0 AS country_or_area, count(*) AS transactions "
+    "FROM report_fields WHERE n >= 10 GROUP BY f1, f0"
+)
+RENDER_REPORT_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, c AS (SELECT f4, count(*) AS k FROM report_fields WHERE n >= 10 "
+    "AND f4 <> 'flow' GROUP BY f4) SELECT row_number() OVER (ORDER BY f4) AS line_no, "
+    "f4 || chr(9) || CAST(k AS VARCHAR) AS line FROM c"
+)
+WRITE_REPORT_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, c AS (SELECT f1, count(*) AS k FROM report_fields WHERE n >= 10 "
+    "AND f1 <> 'year' GROUP BY f1) SELECT f1 || chr(9) || CAST(k AS VARCHAR) AS line FROM c"
+)
