@@ -402,3 +402,9 @@ INVALID_AMOUNT_COUNT_SQL = (
     "WHERE n >= 9 AND f0 <> 'country_or_area' AND f8 <> '' "
     f"AND NOT regexp_full_match(f8, '{NUMBER_SQL_PATTERN}')"
 )
+
+COUNT_REPORT_TEXT_SQL = (
+    f"WITH {REPORT_FIELDS_SQL}, c AS (SELECT f1, count(*) AS k FROM report_fields WHERE n >= 10 "
+    "AND f1 <> 'year' GROUP BY f1) SELECT row_number() OVER (ORDER BY f1) AS line_no, "
+    "f1 || chr(9) || CAST(k AS VARCHAR) AS line FROM c"
+)
