@@ -40,3 +40,14 @@ def test_row_order_and_partitioning_do_not_change_results(spark, data_root):
         breakdowns.price_extreme_lines,
     ):
         assert canonical(job(lines).collect()) == canonical(job(shuffled).collect())
+
+
+def test_line_numbers_follow_the_order_across_partitions(spark):
+    from mercator.operators.ordering import number_rows
+
+    df = spark.range(0, 50000, numPartitions=13).select(
+        ((F.col("id") * 7919) % 50000).alias("k"), F.col("id").cast("string").alias("label")
+    )
+    numbered = number_rows(df.repartition(11), "k").collect()
+    assert sorted(r.line_no for r in numbered) == list(range(1, 50001))
+    assert all(r.line_no == r.k + 1 for r in numbered)
