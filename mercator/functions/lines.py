@@ -52,7 +52,7 @@ def strip_line_marks(value: Column) -> Column:
     no_bom = F.when(
         value.startswith(_BYTE_ORDER_MARK), F.substring(value, 2, 1 << 30)
     ).otherwise(value)
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def split_fields(text: Column, sep: str = ";") -> Column:

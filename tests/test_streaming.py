@@ -71,3 +71,22 @@ def test_quarantine_stream_writes_each_line_once(spark, workdir):
     lines = _all_lines(spark)
     assert canonical(bad.collect()) == canonical(quality.quarantine_bad_lines(lines).collect())
     assert bad.count() + good.count() == lines.count()
+
+
+def test_stream_from_delivered_text_files(spark, workdir):
+    source = f"{workdir}/landing"
+    import os
+
+    for number, (name, values) in enumerate(WAVES):
+        folder = f"{source}/{number:04d}"
+        os.makedirs(folder)
+        with open(f"{folder}/{name.replace('/', '_')}", "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(v.replace("\r", "") for v in values) + "\n")
+    stream = streams.read_line_stream(spark, f"{source}/*", fmt="text")
+    query = streams.start_transactions_by_year(stream, f"{workdir}/table", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    streamed = streams.read_current(spark, f"{workdir}/table", ["year"])
+    batch = reports.transactions_by_year(
+        lines_frame(spark, [v.replace("\r", "") for _, values in WAVES for v in values])
+    )
+    assert canonical(streamed.collect()) == canonical(batch.collect())
