@@ -190,9 +190,7 @@ def region_trade_by_year(lines: DataFrame, areas: DataFrame) -> DataFrame:
     aggregate areas (groupings such as former unions) are left out.
     """
     area_list = broadcast_reference(
-        areas.select(
-            F.col("area_name").alias("country_or_area"), "region", "is_aggregate"
-        ).dropDuplicates(["country_or_area"])
+        areas.select(F.col("area_name").alias("country_or_area"), "region", "is_aggregate")
     )
     joined = valid_trades(lines).join(area_list, "country_or_area", "left")
     kept = joined.where(~F.coalesce(F.col("is_aggregate"), F.lit(False)))

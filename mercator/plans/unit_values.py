@@ -21,20 +21,19 @@ OUTLIER_MIN_GROUP = 5
 def enriched_trades(lines: DataFrame, areas: DataFrame, commodities: DataFrame) -> DataFrame:
     """Valid lines (totals included) with area and commodity reference data.
 
-    Both lists are small, fixed reference tables and are broadcast after a
-    size check; names and codes must match exactly, else the added columns
-    are NULL.
+    Both lists are small, fixed reference tables with unique names and
+    codes, broadcast after a size check; names and codes must match
+    exactly, else the added columns are NULL.
     """
     area_list = broadcast_reference(
         areas.select(F.col("area_name").alias("country_or_area"), "area_code", "region")
-        .dropDuplicates(["country_or_area"])
     )
     commodity_list = broadcast_reference(
         commodities.select(
             "comm_code",
             F.col("commodity").alias("listed_commodity"),
             F.col("category").alias("listed_category"),
-        ).dropDuplicates(["comm_code"])
+        )
     )
     valid = valid_trades(lines, include_totals=True)
     joined = valid.join(area_list, "country_or_area", "left").join(commodity_list, "comm_code", "left")
