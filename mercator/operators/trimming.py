@@ -35,6 +35,11 @@ _FIRST_SHIFT = 48
 _REFINE_BITS = 16
 # Rows fetched to the driver by one refinement job, over all groups.
 _FETCH_ROWS = 1 << 21
+# A group holding more cells than this folds refined cells away from its
+# two ends back into their first-level cells.
+_MAX_CELLS = 1 << 21
+# Cells at each end of a group that are never folded back.
+_KEEP_ENDS = 1 << 12
 
 _CELL_FIELDS = ("shift", "prefix", "c", "s1", "m2", "mn", "mx")
 
@@ -116,32 +121,99 @@ class _Group:
         return None
 
     def ends(self, wanted: np.ndarray, budget: float):
-        """Cells to refine: those wanted, then cells inward from both ends."""
+        """Cells to refine: those wanted, then their neighbours outward
+        from each, where the next boundaries are likely to fall."""
         count = len(self.cells["c"])
         chosen = [int(i) for i in wanted]
         taken = set(chosen)
         used = float(self.cells["c"][chosen].sum())
-        for pair in zip(range(count), range(count - 1, -1, -1)):
-            for i in pair:
-                if i in taken or self.cells["shift"][i] == 0:
-                    continue
-                rows = self.cells["c"][i]
-                if used + rows > budget:
-                    return chosen
-                chosen.append(i)
-                taken.add(i)
-                used += rows
+        for step in range(1, count):
+            grew = False
+            for centre in wanted:
+                for i in (int(centre) + step, int(centre) - step):
+                    if not 0 <= i < count or i in taken or self.cells["shift"][i] == 0:
+                        continue
+                    rows = self.cells["c"][i]
+                    if used + rows > budget:
+                        return chosen
+                    chosen.append(i)
+                    taken.add(i)
+                    used += rows
+                    grew = True
+            if not grew and all(
+                int(centre) + step >= count and int(centre) - step < 0 for centre in wanted
+            ):
+                break
         return chosen
 
     def replace(self, index: list[int], new_cells: dict | None):
+        """Swap the refined cells at ``index`` for the cells they split into.
+
+        When the group holds too many cells, the cells already present are
+        folded first; the new cells, and any prefix they or the removed
+        cells share, are never folded, so each refinement resolves the
+        cells it was fetched for.
+        """
         keep = np.ones(len(self.cells["c"]), dtype=bool)
         keep[index] = False
-        merged = {f: a[keep] for f, a in self.cells.items()}
-        if new_cells:
-            merged = {f: np.concatenate([merged[f], np.asarray(new_cells[f])]) for f in _CELL_FIELDS}
+        old = {f: a[keep] for f, a in self.cells.items()}
+        new = {f: np.asarray(new_cells[f]) for f in _CELL_FIELDS} if new_cells else None
+        if len(old["c"]) + (len(new["c"]) if new else 0) > _MAX_CELLS:
+            protected = [_top_prefix(self.cells)[~keep]]
+            if new:
+                protected.append(_top_prefix(new))
+            old = _fold(_sorted_cells(old), np.unique(np.concatenate(protected)))
+        merged = old if not new else {f: np.concatenate([old[f], new[f]]) for f in _CELL_FIELDS}
         self.cells = _sorted_cells(merged)
 
 
+def _top_prefix(cells: dict) -> np.ndarray:
+    """Each cell's first-level prefix (its top 16 key bits)."""
+    return np.asarray(cells["prefix"], dtype=np.int64) >> (_FIRST_SHIFT - np.asarray(cells["shift"], dtype=np.int64))
+
+
+def _fold(cells: dict, protected: np.ndarray, keep_ends: int | None = None) -> dict:
+    """Fold refined cells away from both ends back into first-level cells.
+
+    Cells sharing a first-level prefix are contiguous in value order. A run
+    is folded only when it lies more than ``keep_ends`` cells from either
+    end and its prefix is not ``protected``, so a folded cell holds every
+    value of its prefix and can be refined again later. Counts, sums,
+    squared deviations and extremes combine exactly.
+    """
+    keep_ends = _KEEP_ENDS if keep_ends is None else keep_ends
+    count = len(cells["c"])
+    if count == 0:
+        return cells
+    top = _top_prefix(cells)
+    starts = np.flatnonzero(np.r_[True, top[1:] != top[:-1]])
+    ends = np.r_[starts[1:], count]
+    interior = (
+        (starts >= keep_ends)
+        & (ends <= count - keep_ends)
+        & (ends - starts > 1)
+        & ~np.isin(top[starts], protected)
+    )
+    if not interior.any():
+        return cells
+    c = np.add.reduceat(cells["c"], starts)
+    s1 = np.add.reduceat(cells["s1"], starts)
+    run = np.repeat(np.arange(len(starts)), ends - starts)
+    own = cells["s1"] / cells["c"]
+    m2 = np.add.reduceat(cells["m2"] + cells["c"] * (own - (s1 / c)[run]) ** 2, starts)
+    folded = {
+        "shift": np.full(len(starts), _FIRST_SHIFT, dtype=np.int64),
+        "prefix": top[starts],
+        "c": c,
+        "s1": s1,
+        "m2": m2,
+        "mn": np.minimum.reduceat(cells["mn"], starts),
+        "mx": np.maximum.reduceat(cells["mx"], starts),
+    }
+    kept = ~interior[run]
+    return {f: np.concatenate([cells[f][kept], folded[f][interior]]) for f in _CELL_FIELDS}
+
+
 def trimmed_means(values: DataFrame, group_col: str, value_col: str, sigmas: float = 3.0) -> DataFrame:
     """Per group: start_lines, kept_lines, rounds (that dropped values) and
     trimmed_mean. Values must be finite."""

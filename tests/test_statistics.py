@@ -137,3 +137,55 @@ def test_approx_top_commodities_rules(spark, data_root):
     for code, est in got.items():
         assert true[code] >= 0.005 * total
         assert abs(est - true[code]) <= 0.001 * total
+
+
+def test_trimming_with_folding_matches_brute_force(spark, monkeypatch):
+    from mercator.operators import trimming
+
+    monkeypatch.setattr(trimming, "_MAX_CELLS", 8)
+    monkeypatch.setattr(trimming, "_KEEP_ENDS", 2)
+    monkeypatch.setattr(trimming, "_FETCH_ROWS", 64)
+    rng = random.Random(5)
+    # Made-up values: heavy-tailed, with repeats, in three groups.
+    rows = [(f"g{g}", float(int(rng.paretovariate(1.1) * 50))) for g in range(3) for _ in range(700)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in trimming.trimmed_means(df, "g", "v").collect()}
+    for g in {r[0] for r in rows}:
+        start, kept, rounds, mean = _brute_trim([v for k, v in rows if k == g])
+        row = got[g]
+        assert (row.start_lines, row.kept_lines, row.rounds) == (start, kept, rounds)
+        assert row.trimmed_mean == pytest.approx(mean, rel=1e-9)
+
+
+def test_fold_combines_cells_exactly():
+    import struct
+
+    from mercator.operators import trimming
+
+    def key(v):
+        bits = struct.unpack(">q", struct.pack(">d", v + 0.0))[0]
+        return bits if bits >= 0 else bits ^ 0x7FFFFFFFFFFFFFFF
+
+    rng = random.Random(9)
+    # Made-up values spread over a few binades, with repeats.
+    values = sorted(float(rng.choice([1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233]) * rng.random() + 1)
+                    for _ in range(400))
+    exact = {}
+    for v in values:
+        exact.setdefault(v, []).append(v)
+    cells = {f: [] for f in trimming._CELL_FIELDS}
+    for v, group in exact.items():
+        for f, x in zip(trimming._CELL_FIELDS, (0, key(v), len(group), v * len(group), 0.0, v, v)):
+            cells[f].append(x)
+    cells = trimming._sorted_cells({f: np.array(a) for f, a in cells.items()})
+    folded = trimming._fold(cells, np.array([], dtype=np.int64), keep_ends=0)
+    assert len(folded["c"]) < len(cells["c"])
+    folded = trimming._sorted_cells(folded)
+    for i in range(len(folded["c"])):
+        prefix = folded["prefix"][i]
+        members = [v for v in values if key(v) >> 48 == prefix]
+        if folded["shift"][i] == 48:
+            assert folded["c"][i] == len(members)
+            assert folded["s1"][i] == pytest.approx(sum(members))
+            assert folded["m2"][i] == pytest.approx(float(np.var(members) * len(members)), rel=1e-9, abs=1e-9)
+            assert (folded["mn"][i], folded["mx"][i]) == (min(members), max(members))
