@@ -8,7 +8,7 @@ k-means runs distributed over one row per country and decade.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercator.operators.parse import valid_trades
@@ -217,17 +217,27 @@ def _empty_clusters(spark: SparkSession) -> DataFrame:
 # Forecast --------------------------------------------------------------------
 
 
-def trade_value_forecast(lines: DataFrame) -> DataFrame:
+FORECAST_YEARS = 3
+
+
+def trade_value_forecast(lines: DataFrame, years: int = FORECAST_YEARS) -> DataFrame:
     """Each country's total value in the year after the last data year.
 
-    A least-squares line through the country's yearly totals, fitted from
-    five sums per country; a country with one year keeps that value, and
-    forecasts are never negative.
+    The forecast is the median of the country's last ``years`` yearly
+    totals, a level that held-out years show to be steadier than
+    extrapolating a trend through sparse, noisy years; the least-squares
+    slope through all its years is reported beside it as
+    ``trend_per_year`` (NULL with a single year). Everything is computed
+    from one row per country and year.
     """
     totals = valid_trades(lines).groupBy("country_or_area", F.col("year").cast("int").alias("x")).agg(
         F.sum("price").alias("y")
     )
-    last_year = totals.agg(F.max("x").alias("last_data_year"))
+    latest = Window.partitionBy("country_or_area").orderBy(F.col("x").desc())
+    recent = totals.withColumn("_age", F.row_number().over(latest)).where(F.col("_age") <= years)
+    levels = recent.groupBy("country_or_area").agg(
+        F.percentile(F.col("y"), 0.5).alias("forecast_value")
+    )
     fits = totals.groupBy("country_or_area").agg(
         F.count(F.lit(1)).alias("years"),
         F.sum("x").alias("sx"),
@@ -240,15 +250,14 @@ def trade_value_forecast(lines: DataFrame) -> DataFrame:
     n = F.col("years").cast("double")
     denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denominator != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator)
-    intercept = (F.col("sy") - F.coalesce(slope, F.lit(0.0)) * F.col("sx")) / n
-    target = F.col("last_data_year") + 1
-    line = intercept + F.coalesce(slope, F.lit(0.0)) * target
-    forecast = F.when(slope.isNull(), F.col("last_value")).otherwise(F.greatest(line, F.lit(0.0)))
-    with_key = fits.withColumn("_one", F.lit(1))
-    return with_key.join(F.broadcast(last_year.withColumn("_one", F.lit(1))), "_one").select(
+    last_data_year = totals.agg(F.max("x").alias("_last"), F.lit(1).alias("_one"))
+    joined = fits.join(levels, "country_or_area").withColumn("_one", F.lit(1)).join(
+        F.broadcast(last_data_year), "_one"
+    )
+    return joined.select(
         "country_or_area",
-        F.lpad(target.cast("string"), 4, "0").alias("forecast_year"),
-        forecast.alias("forecast_value"),
+        F.lpad((F.col("_last") + 1).cast("string"), 4, "0").alias("forecast_year"),
+        "forecast_value",
         F.col("years").cast("bigint").alias("years_used"),
         F.lpad(F.col("last_year").cast("string"), 4, "0").alias("last_year"),
         "last_value",

@@ -43,3 +43,27 @@ def test_forecast_clusters_and_scores(spark, data_root):
     scores = modeling.line_anomaly_scores(lines)
     assert scores.count() == valid_trades(lines).count()
     assert scores.where("anomaly_score < 0 OR anomaly_score IS NULL").count() == 0
+
+
+def test_forecast_beats_the_all_years_mean_on_a_held_out_year(spark, data_root):
+    from mercator.operators.parse import split_lines
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.1", "trade_lines.parquet"))
+    valid = valid_trades(lines)
+    last = valid.agg(F.max(F.col("year").cast("int"))).first()[0]
+    years = split_lines(lines, clean=True).select("file_name", "value", F.col("year"))
+    earlier = years.where(F.col("year").try_cast("int") < last).select("file_name", "value")
+    forecast = modeling.trade_value_forecast(earlier)
+    assert {r.forecast_year for r in forecast.select("forecast_year").distinct().collect()} == {str(last)}
+    actual = valid.where(F.col("year").cast("int") == last).groupBy("country_or_area").agg(
+        F.sum("price").alias("actual")
+    )
+    means = valid.where(F.col("year").cast("int") < last).groupBy("country_or_area", "year").agg(
+        F.sum("price").alias("v")
+    ).groupBy("country_or_area").agg(F.avg("v").alias("mean"))
+    scored = forecast.join(actual, "country_or_area").join(means, "country_or_area")
+    errors = scored.agg(
+        F.percentile(F.abs(F.log1p("forecast_value") - F.log1p("actual")), 0.5).alias("model"),
+        F.percentile(F.abs(F.log1p("mean") - F.log1p("actual")), 0.5).alias("baseline"),
+    ).first()
+    assert errors["model"] <= errors["baseline"]
