@@ -268,46 +268,72 @@ def trade_value_forecast(lines: DataFrame, years: int = FORECAST_YEARS) -> DataF
 # Anomaly scores --------------------------------------------------------------
 
 ANOMALY_MIN_GROUP = 5
-_MEASURES = {"price": "value", "weight": "weight", "quantity_value": "quantity"}
+# Measures scored, by the column holding their log.
+_MEASURES = {"price": "value", "weight": "weight", "quantity_value": "quantity", "unit": "unit"}
+# The smallest spread (in log units) a group is taken to have, so groups
+# of near-identical lines do not turn tiny differences into huge scores.
+_MIN_SPREAD = 0.1
+
+
+_MAD_SCALE = 1.4826
+
+
+def _robust_stats(frame: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Per group and measure: lines, median and scaled median absolute
+    deviation of the log measures, from quantile sketches."""
+    medians = frame.groupBy(*keys).agg(
+        *[F.count(f"_l_{m}").alias(f"{prefix}n_{m}") for m in _MEASURES.values()],
+        *[F.percentile_approx(f"_l_{m}", 0.5, _MEDIAN_ACCURACY).alias(f"{prefix}med_{m}") for m in _MEASURES.values()],
+    )
+    spread = frame.join(medians, keys).groupBy(*keys).agg(
+        *[
+            (F.percentile_approx(F.abs(F.col(f"_l_{m}") - F.col(f"{prefix}med_{m}")), 0.5, _MEDIAN_ACCURACY) * _MAD_SCALE)
+            .alias(f"{prefix}mad_{m}")
+            for m in _MEASURES.values()
+        ]
+    )
+    return medians.join(spread, keys)
 
 
 def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     """Score each valid line by how unusual its value, weight and quantity
     are for its commodity and country.
 
-    For each measure present, z is the distance of log(1 + measure) from
-    the mean of its (code, country) group in standard deviations; groups
-    with fewer than five values use the code's statistics over all
-    countries. The score is the root mean square of the available z.
+    Measures are log(1 + value), log(1 + weight), log(1 + quantity) and
+    log(value per kilogram). For each measure present, z is the distance
+    from the median of its (code, country) group in scaled median absolute
+    deviations (at least 0.1), statistics that one extreme line cannot
+    mask; groups with fewer than five values, or no spread, use the code's
+    statistics over all countries. The score is the root mean square of
+    the available z.
     """
     valid = valid_trades(lines).select(
         "file_name", "value", "country_or_area", "comm_code", "year",
-        *[F.log1p(F.col(c)).alias(f"_l_{name}") for c, name in _MEASURES.items()],
+        F.log1p("price").alias("_l_value"),
+        F.log1p("weight").alias("_l_weight"),
+        F.log1p("quantity_value").alias("_l_quantity"),
+        F.when((F.col("price") > 0) & (F.col("weight") > 0), F.log(F.col("price") / F.col("weight"))).alias(
+            "_l_unit"
+        ),
     )
-    stats = []
-    for name in _MEASURES.values():
-        column = F.col(f"_l_{name}")
-        stats += [
-            F.count(column).alias(f"n_{name}"),
-            F.avg(column).alias(f"m_{name}"),
-            F.stddev_pop(column).alias(f"s_{name}"),
-        ]
-    local = valid.groupBy("comm_code", "country_or_area").agg(*stats)
-    wide = valid.groupBy("comm_code").agg(*stats)
-    wide = wide.select("comm_code", *[F.col(c).alias(f"w{c}") for c in wide.columns if c != "comm_code"])
+    local = _robust_stats(valid, ["comm_code", "country_or_area"], "")
+    wide = _robust_stats(valid, ["comm_code"], "w")
     joined = valid.join(local, ["comm_code", "country_or_area"]).join(wide, "comm_code")
     squares, counts = [], []
     for name in _MEASURES.values():
-        use_local = F.col(f"n_{name}") >= ANOMALY_MIN_GROUP
-        mean = F.when(use_local, F.col(f"m_{name}")).otherwise(F.col(f"wm_{name}"))
-        std = F.when(use_local, F.col(f"s_{name}")).otherwise(F.col(f"ws_{name}"))
-        z = F.when(
-            F.col(f"_l_{name}").isNotNull() & (std > 0), (F.col(f"_l_{name}") - mean) / std
-        ).when(F.col(f"_l_{name}").isNotNull(), F.lit(0.0))
+        use_local = (F.col(f"n_{name}") >= ANOMALY_MIN_GROUP) & (F.col(f"mad_{name}") > 0)
+        centre = F.when(use_local, F.col(f"med_{name}")).otherwise(F.col(f"wmed_{name}"))
+        spread = F.greatest(
+            F.when(use_local, F.col(f"mad_{name}")).otherwise(F.col(f"wmad_{name}")), F.lit(_MIN_SPREAD)
+        )
+        measure = F.col(f"_l_{name}")
+        z = F.when(measure.isNotNull() & (spread > 0), (measure - centre) / spread).when(
+            measure.isNotNull(), F.lit(0.0)
+        )
         squares.append(F.coalesce(z * z, F.lit(0.0)))
         counts.append(F.when(z.isNotNull(), 1).otherwise(0))
-    total = squares[0] + squares[1] + squares[2]
-    present = counts[0] + counts[1] + counts[2]
+    total = squares[0] + squares[1] + squares[2] + squares[3]
+    present = counts[0] + counts[1] + counts[2] + counts[3]
     return joined.select(
         "file_name",
         "value",

@@ -67,3 +67,34 @@ def test_forecast_beats_the_all_years_mean_on_a_held_out_year(spark, data_root):
         F.percentile(F.abs(F.log1p("mean") - F.log1p("actual")), 0.5).alias("baseline"),
     ).first()
     assert errors["model"] <= errors["baseline"]
+
+
+def test_anomaly_scores_rank_injected_outliers_high(spark, data_root):
+    from conftest import lines_frame
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "trade_lines.parquet"))
+    valid = valid_trades(lines).where(F.col("weight") > 0)
+    common = (
+        valid.groupBy("comm_code", "country_or_area").count().where("count >= 20").orderBy("comm_code").limit(5)
+    )
+    base = modeling.line_anomaly_scores(lines).join(
+        common.select("comm_code", "country_or_area"), ["comm_code", "country_or_area"]
+    )
+    weighed = valid.select("value", "price", "weight").dropDuplicates(["value"])
+    picked = {}
+    for row in base.join(weighed, "value").orderBy("anomaly_score").collect():
+        picked.setdefault((row.comm_code, row.country_or_area), row)
+    # Made-up mispriced lines: real lines whose trade value is a thousand
+    # times higher for the same weight.
+    injected = []
+    for row in picked.values():
+        fields = row.value.rstrip("\r").split(";")
+        fields[5] = str(int(row.price * 1000))
+        injected.append(";".join(fields))
+    extra = lines_frame(spark, injected, "landing/2099-01-01/injected.csv")
+    scores = modeling.line_anomaly_scores(lines.unionByName(extra))
+    median = scores.agg(F.percentile("anomaly_score", 0.5)).first()[0]
+    by_line = {r.value: r.anomaly_score for r in scores.collect()}
+    for row, text in zip(picked.values(), injected):
+        assert by_line[text] > median
+        assert by_line[text] > by_line[row.value]
