@@ -408,3 +408,32 @@ COUNT_REPORT_TEXT_SQL = (
     "AND f1 <> 'year' GROUP BY f1) SELECT row_number() OVER (ORDER BY f1) AS line_no, "
     "f1 || chr(9) || CAST(k AS VARCHAR) AS line FROM c"
 )
+
+
+def _mean_status_sql(flow_filter: str) -> str:
+    kept = (
+        f"WITH {REPORT_FIELDS_SQL} SELECT f1, f5 FROM report_fields WHERE n >= 10 AND f0 = '{REPORT_AREA}' "
+        f"{flow_filter} AND f1 <> '' AND f5 <> ''"
+    )
+    bad = f"(SELECT count(*) FROM ({kept}) k WHERE NOT regexp_full_match(f5, '{NUMBER_SQL_PATTERN}'))"
+    groups = f"(SELECT count(DISTINCT f1) FROM ({kept}) k)"
+    return (
+        f"CASE WHEN {bad} > 0 THEN 'failed' ELSE 'ok' END, "
+        f"CASE WHEN {bad} > 0 THEN NULL ELSE {groups} END"
+    )
+
+
+ALL_REPORTS_RUN_SQL = " UNION ALL ".join(
+    [
+        f"SELECT 'country_transaction_count' AS report, 'ok' AS status, "
+        f"(SELECT count(*) FROM ({COUNTRY_TRANSACTION_COUNT_SQL}) q) AS lines",
+        f"SELECT 'transactions_by_year', 'ok', (SELECT count(*) FROM ({TRANSACTIONS_BY_YEAR_SQL}) q)",
+        f"SELECT 'transactions_by_category', 'ok', (SELECT count(*) FROM ({TRANSACTIONS_BY_CATEGORY_SQL}) q)",
+        f"SELECT 'transactions_by_flow', 'ok', (SELECT count(*) FROM ({TRANSACTIONS_BY_FLOW_SQL}) q)",
+        f"SELECT 'mean_price_by_year', {_mean_status_sql('')}",
+        f"SELECT 'mean_export_price_by_year', {_mean_status_sql(f'AND f4 = {chr(39)}{DEFAULT_FLOW}{chr(39)}')}",
+        f"SELECT 'price_extremes', 'ok', (SELECT count(*) FROM ({PRICE_EXTREMES_SQL}) q)",
+        f"SELECT 'amount_extremes_by_year_country', 'ok', "
+        f"(SELECT count(*) FROM ({AMOUNT_EXTREMES_BY_YEAR_COUNTRY_SQL}) q)",
+    ]
+)
