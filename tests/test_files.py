@@ -42,3 +42,19 @@ def test_write_report_replaces_previous_output(spark, workdir):
     assert len(parts) == 1
     with open(os.path.join(out, parts[0]), encoding="utf-8") as handle:
         assert handle.read() == "2001\t1\n"
+
+
+def test_ingest_delivered_files_stores_every_line(spark, workdir):
+    from mercator.plans.deliveries import ingest_delivered_files
+
+    base = f"{workdir}/landing"
+    # Made-up delivered files.
+    _write(f"{base}/2001-01-01/tx_1.csv", HEADER + "\nA;2000;1;c;Export;5;;kg;1;cat\nA;2001;1;c;Export;n/a;;kg;1;cat\n")
+    _write(f"{base}/2001-02-01/tx_2.csv", HEADER + "\nshort;line\n")
+    stored = ingest_delivered_files(spark, f"{base}/*/*.csv", f"{workdir}/typed", base_path="landing")
+    assert stored.count() == 5
+    assert sorted(r.year for r in stored.select("year").distinct().collect()) == ["2000", "2001", "line", "year"]
+    assert stored.where("price_invalid").count() == 3
+    assert {r.file_name for r in stored.select("file_name").distinct().collect()} == {
+        "2001-01-01/tx_1.csv", "2001-02-01/tx_2.csv"
+    }
