@@ -13,10 +13,11 @@ with numpy: a cell whose minimum and maximum are both kept, or both
 dropped on the same side, is decided whole. Only a cell that a boundary
 cuts through needs a closer look; it is refined into its exact values, or
 into finer cells when it holds too many rows, by a Spark job that fetches
-the cells at the ends of every waiting group at once. A round therefore
-costs no pass over the data unless a boundary lands in an unrefined cell,
-and the driver holds at most one histogram plus a bounded number of
-refined rows per job.
+those cells and their neighbours for every waiting group at once. A round
+therefore costs no pass over the data unless a boundary lands in an
+unrefined cell. The driver holds one histogram plus the refined cells,
+at most a fixed number of rows per job, and folds refined cells far from
+both ends back into their first-level cells when a group grows large.
 """
 
 from __future__ import annotations
