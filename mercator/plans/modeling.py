@@ -276,6 +276,9 @@ _MIN_SPREAD = 0.1
 
 
 _MAD_SCALE = 1.4826
+# Rank accuracy of the group medians behind the scores: about 1% of a
+# group's rows, plenty for a robust centre and spread, with small sketches.
+_SCORE_ACCURACY = 100
 
 
 def _robust_stats(frame: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -283,11 +286,11 @@ def _robust_stats(frame: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     deviation of the log measures, from quantile sketches."""
     medians = frame.groupBy(*keys).agg(
         *[F.count(f"_l_{m}").alias(f"{prefix}n_{m}") for m in _MEASURES.values()],
-        *[F.percentile_approx(f"_l_{m}", 0.5, _MEDIAN_ACCURACY).alias(f"{prefix}med_{m}") for m in _MEASURES.values()],
+        *[F.percentile_approx(f"_l_{m}", 0.5, _SCORE_ACCURACY).alias(f"{prefix}med_{m}") for m in _MEASURES.values()],
     )
     spread = frame.join(medians, keys).groupBy(*keys).agg(
         *[
-            (F.percentile_approx(F.abs(F.col(f"_l_{m}") - F.col(f"{prefix}med_{m}")), 0.5, _MEDIAN_ACCURACY) * _MAD_SCALE)
+            (F.percentile_approx(F.abs(F.col(f"_l_{m}") - F.col(f"{prefix}med_{m}")), 0.5, _SCORE_ACCURACY) * _MAD_SCALE)
             .alias(f"{prefix}mad_{m}")
             for m in _MEASURES.values()
         ]
