@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. transactions_by_year")
     parser.add_argument("--data", help="folder holding trade_lines.parquet and the other tables")
     parser.add_argument("--out", help="output folder; the result replaces what is there")
-    parser.add_argument("--master", default="local[*]", help="Spark master (default local[*])")
+    parser.add_argument("--master", help="Spark master; by default the one spark-submit gives")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     available = jobs()

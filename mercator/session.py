@@ -18,9 +18,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "mercator", **conf) -> SparkSession:
-    """A session with the recommended settings plus ``conf`` overrides."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "mercator", **conf) -> SparkSession:
+    """A session with the recommended settings plus ``conf`` overrides.
+
+    Without ``master`` the one given by ``spark-submit`` (or PySpark's
+    local default) is used.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
