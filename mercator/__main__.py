@@ -5,7 +5,8 @@
 
 ``--data`` names the folder holding the line, manifest, area and
 commodity tables. Without ``--out`` the first rows are shown; with it the
-result is written as Parquet (or as text for report-text jobs).
+result is written as Parquet (or as text for report-text jobs);
+``all_reports_run`` writes its report folders below ``--out``.
 """
 
 from __future__ import annotations
@@ -54,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data:
         parser.error(f"unknown job {args.job!r} or missing --data")
     spark = build_session(args.master)
+    if args.job == "all_reports_run":
+        available[args.job](spark, args.data, output_dir=args.out).show(truncate=False)
+        return 0
     result = available[args.job](spark, args.data)
     if not args.out:
         result.show(20, truncate=False)
