@@ -4,12 +4,15 @@ A text compresses best next to text of its own language. Each language gets
 a raw-content dictionary of sample text; a document is compressed with every
 one, and the smallest result names the language. Long texts are compressed
 in blocks, since in one piece a long text would soon serve as its own
-dictionary and blur the difference.
+dictionary and blur the difference. Only lower-case letters and the gaps
+between words are compared, so shouting, numbers and stray symbols carry no
+weight.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,7 +29,13 @@ MIN_MARGIN = 0.01
 #: Bytes of difference that make a language e times less likely, for the score.
 _BYTES_PER_E = 4.0
 UNKNOWN = "und"
-_LEVEL = 3
+#: Compression levels of long and of short texts, which need a closer search for matches.
+_LEVEL, _SHORT_LEVEL, _SHORT_BYTES = 3, 12, 1024
+_NO_LETTERS = re.compile(r"[\W\d_]+")
+
+
+def _letters(text: str) -> bytes:
+    return _NO_LETTERS.sub(" ", text.lower()).encode()
 
 
 def _hold_out(doc_id: Column) -> Column:
@@ -38,7 +47,7 @@ def fit_dictionaries(documents: DataFrame) -> dict[str, bytes]:
 
     The sample is bounded by ``SAMPLE_DOCUMENTS`` and ``SAMPLE_CHARS`` and
     holds the documents whose ids have the smallest hashes. Rows without text
-    or language take no part.
+    or language take no part. The most frequent language comes first.
     """
     rows = documents.where("text is not null and lang is not null and trim(text) != ''")
     order = Window.partitionBy("lang").orderBy("place", "sample")
@@ -48,34 +57,39 @@ def fit_dictionaries(documents: DataFrame) -> dict[str, bytes]:
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
         .collect()
     )
-    texts: dict[str, list[str]] = {}
+    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    texts: dict[str, list[str]] = {row["lang"]: [] for row in frequent}
     for row in sorted(sampled, key=lambda row: (row["lang"], row["rank"])):
-        texts.setdefault(row["lang"], []).append(row["sample"])
-    return {lang: "\n".join(parts).encode() for lang, parts in texts.items()}
+        texts[row["lang"]].append(row["sample"])
+    return {lang: _letters(" ".join(parts)) for lang, parts in texts.items()}
 
 
 class Identifier:
     """Compares compressed sizes under each language's dictionary."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self._compressors = {}
-        for lang, content in sorted(dictionaries.items()):
-            data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=_LEVEL)
-            self._compressors[lang] = zstandard.ZstdCompressor(dict_data=data, write_content_size=False)
+        self._long = {lang: self._compressor(content, _LEVEL) for lang, content in dictionaries.items()}
+        self._short = {lang: self._compressor(content, _SHORT_LEVEL) for lang, content in dictionaries.items()}
+
+    @staticmethod
+    def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+        data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        data.precompute_compress(level=level)
+        return zstandard.ZstdCompressor(dict_data=data, write_content_size=False)
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the margin is wide enough to rely on.
 
         A null text or one without a letter is ``und`` with score 0. Equal
-        sizes go to the first language by name.
+        sizes go to the language with more documents.
         """
-        if not text or not self._compressors or not any(map(str.isalpha, text)):
+        if not text or not self._long or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
-        data = text.encode()
+        data = _letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in self._compressors.items()}
-        best, *others = sorted(sizes, key=lambda lang: (sizes[lang], lang))
+        compressors = self._short if len(data) < _SHORT_BYTES else self._long
+        sizes = {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in compressors.items()}
+        best, *others = sorted(sizes, key=sizes.__getitem__)
         score = 1 / sum(math.exp((sizes[best] - size) / _BYTES_PER_E) for size in sizes.values())
         return best, score, not others or sizes[others[0]] >= sizes[best] * (1 + MIN_MARGIN)
 
