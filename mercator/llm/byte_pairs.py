@@ -24,6 +24,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from mercator.llm.remembered import MAX_REMEMBERED, Remembered
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: How byte-level vocabularies of this family cut a text into words.
@@ -32,36 +34,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: A space beside other white space; without any, a text may be cut at each space.
 TANGLED = regex.compile(r" \s|[^\S ] ")
 
-#: Pieces whose ids each Python worker remembers before it sets them aside.
-MAX_REMEMBERED = 1 << 18
-_LONGEST_REMEMBERED = 64
-
-
-class _Remembered(dict):
-    """Ids by piece of text, made when a piece is first asked for.
-
-    A full memory is set aside and started anew; pieces still in use come
-    back from the one set aside.
-    """
-
-    def __init__(self, make):
-        super().__init__()
-        self._make = make
-        self._aside: dict = {}
-
-    def __missing__(self, piece):
-        found = self._aside.get(piece)
-        if found is None:
-            found = self._make(piece)
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= MAX_REMEMBERED:
-                self._aside = dict(self)
-                self.clear()
-            self[piece] = found
-        return found
-
-
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that vocabulary files write for each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [byte for byte in range(256) if byte not in plain]
@@ -74,7 +47,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         ids = content["model"]["vocab"]
         self._bytes = {number: bytes(letters[c] for c in token) for token, number in ids.items() if set(token) <= letters.keys()}
         self._merge_rank: dict[tuple[int, int], int] = {}
@@ -96,8 +69,8 @@ class BytePairCodec:
         self._added_pattern = regex.compile("(" + "|".join(map(regex.escape, by_length)) + ")") if by_length else None
         self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self._compatible: dict[tuple[int, int], bool] = {}
-        self._words = _Remembered(self._encode_word)
-        self._after_space = _Remembered(lambda piece: self._encode_words(" " + piece))
+        self._words = Remembered(self._encode_word)
+        self._after_space = Remembered(lambda piece: self._encode_words(" " + piece))
         self._names = list(map(str, range(max(self._bytes) + 1)))
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
