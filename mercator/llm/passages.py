@@ -23,11 +23,11 @@ from mercator.llm.text_arrays import TextRows, find_words, hash_ranges, text_row
 from mercator.session import scratch_path
 
 #: A word starts a chunk with a chance of one in this many (a power of two).
-WORDS_PER_CUT = 8
+WORDS_PER_CUT = 4
 #: Chunks with fewer words say too little to be compared; they go with the chunks around them.
 MIN_CHUNK_WORDS = 4
 #: Shortest run of repeated chunks that is removed.
-MIN_WORDS = 25
+MIN_WORDS = 16
 
 _WINDOW = 32
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
