@@ -6,10 +6,11 @@ common among the first few, so only these prefixes are joined. Length,
 position and a bound on the overlap of the rest sort out most pairs that
 meet there, and what remains is verified on the full sets.
 
-Documents with equal sets are joined as one. A pair is compared where it
-first meets, and within a comparison two documents that are connected already
-are not compared again, so a large group of near copies costs little more
-than its size. Large groups are compared in blocks by many tasks.
+Documents with equal sets are joined as one. Documents that share an n-gram
+form a group; a group that lies within that of an earlier n-gram is left to
+it. Within a comparison, documents that are connected already are not
+compared again, so a large group of near copies costs little more than its
+size. Large groups are compared in blocks by many tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ COUNT_BUCKETS = 1 << 18
 _COUNT_SHIFT = np.uint64(46)
 #: Documents and n-grams that one side of a comparison holds, about.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 512, 1 << 20
+#: A group whose documents all share one of so many earlier n-grams is compared there.
+EARLIER_GRAMS = 8
 _PARTS = 64
 
 
@@ -97,13 +100,12 @@ def _histograms(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.bincount((grams >> shift).astype(np.int64), minlength=_PARTS) for grams in sets])
 
 
-def link_block(side: np.ndarray, before: np.ndarray, place: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def link_block(side: np.ndarray, place: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all linked documents of a block, as pairs of indexes.
 
     ``side`` is 0 or 1; in a block of two sides only pairs across them are
-    compared. ``before`` is the shared n-gram that precedes this one in a
-    document's prefix, 0 for none: documents that agree on it have met there.
-    ``place`` is the position of this n-gram in the sorted set.
+    compared. ``place`` is the position of the n-gram they share in each
+    sorted set. Documents that links connect already are not compared again.
     """
     sizes, parts = np.array([len(grams) for grams in sets]), _histograms(sets)
     group, links = np.arange(len(sets)), []
@@ -113,7 +115,7 @@ def link_block(side: np.ndarray, before: np.ndarray, place: np.ndarray, sets: li
         needed = -(-percent * (sizes[i] + sizes[rest]) // (100 + percent))
         after = np.minimum(sizes[i] - place[i], sizes[rest] - place[rest])
         possible = np.minimum(np.minimum(sizes[i], sizes[rest]), after + np.minimum(place[i], place[rest])) >= needed
-        possible &= ((before[rest] != before[i]) | (before[i] == 0)) & (group[rest] != group[i])
+        possible &= group[rest] != group[i]
         if two_sides:
             possible &= side[rest] != side[i]
         others = np.flatnonzero(possible)
@@ -134,17 +136,16 @@ def _links(documents: DataFrame, keepers: DataFrame, width: int, percent: int) -
     grams = keepers.select("doc_id", F.posexplode("prefix").alias("place", "gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
     path = scratch_path(spark, "shared-grams")
-    in_order = Window.partitionBy("doc_id").orderBy("place")
-    met = grams.join(shared, "gram").withColumn("before", F.coalesce(F.lag("gram").over(in_order), F.lit(0)))
-    met.select("doc_id", "gram", "place", "before").write.parquet(path)
-    met = spark.read.schema(f"doc_id {id_type}, gram long, place int, before long").parquet(path)
+    earlier = Window.partitionBy("doc_id").orderBy("place").rowsBetween(-EARLIER_GRAMS, -1)
+    met = grams.join(shared, "gram").withColumn("earlier", F.collect_list("gram").over(earlier))
+    met.write.parquet(path)
+    met = spark.read.schema(f"gram long, doc_id {id_type}, place int, holders long, earlier array<long>").parquet(path)
 
     path = scratch_path(spark, "compared-documents")
-    groups = met.groupBy("gram").agg(F.count("*").alias("holders"), F.min("before").alias("low"), F.max("before").alias("high"))
-    groups = groups.where("low != high or low = 0").select("gram", "holders")
-    compared = met.join(groups, "gram")
-    compared.write.parquet(path)
-    compared = spark.read.schema(f"gram long, doc_id {id_type}, place int, before long, holders long").parquet(path)
+    together = met.select("gram", "holders", F.explode("earlier").alias("before")).groupBy("gram", "holders", "before").count()
+    covered = together.where(F.col("count") == F.col("holders")).select("gram").distinct()
+    met.join(covered, "gram", "left_anti").drop("earlier").write.parquet(path)
+    compared = spark.read.schema(f"gram long, doc_id {id_type}, place int, holders long").parquet(path)
 
     def collect_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +155,7 @@ def _links(documents: DataFrame, keepers: DataFrame, width: int, percent: int) -
     needed = compared.select("doc_id").distinct()
     texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi")
     path = scratch_path(spark, "compared-sets")
-    texts.mapInArrow(collect_sets, f"doc_id {id_type}, grams binary").dropDuplicates(["doc_id"]).write.parquet(path)
+    texts.mapInArrow(collect_sets, f"doc_id {id_type}, grams binary").write.parquet(path)
     sets = spark.read.schema(f"doc_id {id_type}, grams binary").parquet(path).withColumn("size", F.length("grams") / 8)
 
     weights = compared.join(sets.select("doc_id", "size"), "doc_id").groupBy("gram").agg(F.sum("size").alias("weight"))
@@ -164,14 +165,14 @@ def _links(documents: DataFrame, keepers: DataFrame, width: int, percent: int) -
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
     blocks = placed.select(
         "gram", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "place", "before",
+        (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "place",
     )
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        side, before, place = (block[name].to_numpy() for name in ("side", "before", "place"))
+        side, place = block["side"].to_numpy(), block["place"].to_numpy()
         grams = [np.frombuffer(value.as_py(), dtype=np.uint64) for value in block["grams"]]
-        found = np.array(link_block(side, before, place, grams, percent), dtype=np.int64).reshape(-1, 2)
+        found = np.array(link_block(side, place, grams, percent), dtype=np.int64).reshape(-1, 2)
         ids = block["doc_id"]
         return pa.table({"a": ids.take(pa.array(found[:, 0])), "b": ids.take(pa.array(found[:, 1]))})
 
