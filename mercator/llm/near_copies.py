@@ -2,26 +2,26 @@
 
 Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold. Sorted from rare to frequent, two such sets must have an n-gram in
-common among the first few, so only these prefixes are joined. Length,
-position and a bound on the overlap of the rest sort out most pairs that
-meet there, and what remains is verified on the full sets.
-
-Documents with equal sets are joined as one. Documents that share an n-gram
-form a group; a group that lies within that of an earlier n-gram is left to
-it. Within a comparison, documents that are connected already are not
-compared again, so a large group of near copies costs little more than its
-size. Large groups are compared in blocks by many tasks.
+common among the first few, so only these prefixes are joined. Of documents
+that meet there, most are told apart by their sizes, by the position of the
+common n-gram, and by a sketch that bounds how much the rest can overlap.
+What remains falls into small candidate groups, in which each pair is
+verified once on the full sets.
+
+Documents with equal sets are joined as one, and documents that links
+connect already are not compared again, so a large group of near copies
+costs little more than its size. Large groups are compared in blocks by many
+tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.llm.components import connect
@@ -33,9 +33,9 @@ COUNT_BUCKETS = 1 << 18
 _COUNT_SHIFT = np.uint64(46)
 #: Documents and n-grams that one side of a comparison holds, about.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 512, 1 << 20
-#: A group whose documents all share one of so many earlier n-grams is compared there.
-EARLIER_GRAMS = 8
+#: Parts of the hash range whose counts, modulo 256, make up a set's sketch.
 _PARTS = 64
+_PART_SHIFT = np.uint64(58)
 
 
 def _row_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -71,113 +71,196 @@ def count_grams(documents: DataFrame, width: int) -> np.ndarray:
     return np.minimum(counts, 2**31 - 1).astype(np.int32)
 
 
+def _count_parts(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set fall in each part of the hash range."""
+    return np.bincount((grams >> _PART_SHIFT).astype(np.int64), minlength=_PARTS)
+
+
 def gram_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: the size of its n-gram set, a digest of the set, and its rarest n-grams that any partner must share."""
+    """Per document: size, digest and sketch of its n-gram set, and its rarest n-grams, of which any partner has one."""
     counts = count_grams(documents, width)
     columns = documents.select("doc_id", "text").where("doc_id is not null")
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, sketches = [], [], [], []
             for _, grams in _row_sets(batch, width):
                 keep = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 order = np.lexsort((grams, counts[(grams >> _COUNT_SHIFT).astype(np.int64)]))[:keep]
                 sizes.append(len(grams))
                 digests.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
                 prefixes.append(grams[order].view(np.int64))
+                sketches.append(_count_parts(grams).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "prefix"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "prefix", "sketch"],
             )
 
     id_type = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, prefix array<long>")
+    return columns.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, prefix array<long>, sketch binary")
+
+
+def _needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Overlap that sets of these sizes need to link."""
+    return -(-percent * (a + b) // (100 + percent))
+
+
+class _Groups:
+    """Joins indexes into groups; the label of an index is the smallest of its group once settled."""
+
+    def __init__(self, count: int):
+        self.label = np.arange(count)
 
+    def find(self, i: int) -> int:
+        while self.label[i] != i:
+            i = int(self.label[i])
+        return i
 
-def _histograms(sets: list[np.ndarray]) -> np.ndarray:
-    """How many n-grams of each set fall in each part of the hash range."""
-    shift = np.uint64(64 - int(math.log2(_PARTS)))
-    return np.stack([np.bincount((grams >> shift).astype(np.int64), minlength=_PARTS) for grams in sets])
+    def join(self, i: int, j: int) -> bool:
+        low, high = sorted((self.find(i), self.find(j)))
+        self.label[high] = low
+        return low != high
 
+    def settle(self) -> None:
+        while (self.label[self.label] != self.label).any():
+            self.label = self.label[self.label]
 
-def link_block(side: np.ndarray, place: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all linked documents of a block, as pairs of indexes.
 
-    ``side`` is 0 or 1; in a block of two sides only pairs across them are
-    compared. ``place`` is the position of the n-gram they share in each
-    sorted set. Documents that links connect already are not compared again.
+def candidate_links(
+    group: np.ndarray, side: np.ndarray, place: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Pairs of rows that connect all rows of a group whose sets may be similar enough.
+
+    Rows of a group stand together and share an n-gram, at ``place`` in their
+    sorted sets. Where a group has two sides, only pairs across them count.
+    All groups are worked on at once: first each row with the next, then with
+    the one after it, and so on.
     """
-    sizes, parts = np.array([len(grams) for grams in sets]), _histograms(sets)
-    group, links = np.arange(len(sets)), []
-    two_sides = side.min() != side.max()
+    joined, links, step = _Groups(len(group)), [], 1
+    sides = np.maximum.reduceat(side, starts := np.flatnonzero(np.diff(group, prepend=group[0] - 1))) if len(group) else side
+    two_sided = np.repeat(sides, np.diff(np.append(starts, len(group)))) > 0 if len(group) else side > 0
+    first = np.arange(len(group) - 1)
+    while len(first := first[(first + step < len(group))]):
+        first = first[group[first] == group[first + step]]
+        i, j = first, first + step
+        chosen = (joined.label[i] != joined.label[j]) & (~two_sided[i] | (side[i] != side[j]))
+        i, j = i[chosen], j[chosen]
+        needed = _needed(size[i], size[j], percent)
+        most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
+        chosen = np.minimum(most, np.minimum(size[i], size[j])) >= needed
+        i, j, needed = i[chosen], j[chosen], needed[chosen]
+        apart = sketch[i] - sketch[j]
+        apart = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
+        for a, b in np.stack((i, j), axis=1)[(size[i] + size[j] - apart) // 2 >= needed].tolist():
+            if joined.join(a, b):
+                links.append((a, b))
+        joined.settle()
+        step += 1
+    return links
+
+
+def verified_links(side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of linked sets that connect all linked ones; with two sides, pairs across them."""
+    size, parts = np.array(list(map(len, sets))), np.stack(list(map(_count_parts, sets)))
+    joined, links, two_sided = _Groups(len(sets)), [], side.min() != side.max()
     for i in range(len(sets) - 1):
-        rest = slice(i + 1, None)
-        needed = -(-percent * (sizes[i] + sizes[rest]) // (100 + percent))
-        after = np.minimum(sizes[i] - place[i], sizes[rest] - place[rest])
-        possible = np.minimum(np.minimum(sizes[i], sizes[rest]), after + np.minimum(place[i], place[rest])) >= needed
-        possible &= group[rest] != group[i]
-        if two_sides:
-            possible &= side[rest] != side[i]
+        joined.settle()
+        needed = _needed(size[i], size[i + 1 :], percent)
+        possible = (joined.label[i + 1 :] != joined.label[i]) & (np.minimum(size[i], size[i + 1 :]) >= needed)
+        if two_sided:
+            possible &= side[i + 1 :] != side[i]
         others = np.flatnonzero(possible)
-        others = others[np.minimum(parts[i], parts[rest][others]).sum(axis=1) >= needed[others]] + i + 1
+        others = others[np.minimum(parts[i], parts[i + 1 + others]).sum(axis=1) >= needed[others]] + i + 1
         for j in others.tolist():
-            if group[i] == group[j]:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                links.append((i, j))
-                group[group == group[j]] = group[i]
+            if joined.find(i) != joined.find(j):
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (size[i] + size[j] - common):
+                    joined.join(i, j)
+                    links.append((i, j))
     return links
 
 
-def _links(documents: DataFrame, keepers: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between ``keepers`` (``doc_id``, ``prefix``), enough to connect all that are linked."""
-    spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
+def _in_blocks(rows: DataFrame, parts: Column) -> DataFrame:
+    """Copy rows so that each pair of a group meets in a block ``first``, ``second`` of bounded size.
+
+    The documents of a group are dealt out to ``parts``; a block holds one part,
+    or two as its ``side`` 0 and 1.
+    """
+    placed = rows.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    ordered = placed.withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
+    return ordered.withColumn("side", (F.col("own") > F.col("other")).cast("int")).drop("parts", "own", "other")
+
+
+def _candidates(keepers: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that may be similar enough, and connect all that are."""
+    spark, id_type = keepers.sparkSession, keepers.schema["doc_id"].dataType.simpleString()
     grams = keepers.select("doc_id", F.posexplode("prefix").alias("place", "gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
+    holders = grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
     path = scratch_path(spark, "shared-grams")
-    earlier = Window.partitionBy("doc_id").orderBy("place").rowsBetween(-EARLIER_GRAMS, -1)
-    met = grams.join(shared, "gram").withColumn("earlier", F.collect_list("gram").over(earlier))
-    met.write.parquet(path)
-    met = spark.read.schema(f"gram long, doc_id {id_type}, place int, holders long, earlier array<long>").parquet(path)
+    grams.join(holders, "gram").write.parquet(path)
+    shared = spark.read.schema(f"gram long, doc_id {id_type}, place int, holders long").parquet(path)
+    described = shared.join(keepers.select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "doc_id")
+    blocks = _in_blocks(described, F.ceil(F.col("holders") / BLOCK_DOCUMENTS).cast("int"))
+    keys = ["gram", "first", "second"]
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        change = np.zeros(len(rows), dtype=np.int64)
+        for key in keys:
+            change[1:] |= np.diff(rows[key].to_numpy()) != 0
+        side, place, size = (rows[name].to_numpy() for name in ("side", "place", "size"))
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, _PARTS)
+        links = np.array(candidate_links(np.cumsum(change), side, place, size, sketch, percent), dtype=np.int64).reshape(-1, 2)
+        ids = rows["doc_id"].combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(links[:, 0])), ids.take(pa.array(links[:, 1]))], ["a", "b"])
+
+    def compare_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Works on all groups that have ended; the last one may go on in the next batch."""
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]).combine_chunks() if rest is not None else rows
+            if len(rows):
+                last = np.logical_or.reduce([rows[key].to_numpy() != rows[key][-1].as_py() for key in keys])
+                ended = int(np.flatnonzero(last)[-1]) + 1 if last.any() else 0
+                rest = rows.slice(ended)
+                if ended:
+                    yield compare(rows.slice(0, ended))
+        if rest is not None and len(rest):
+            yield compare(rest)
+
+    in_order = blocks.repartition(*keys).sortWithinPartitions(*keys)
+    return in_order.mapInArrow(compare_groups, f"a {id_type}, b {id_type}").distinct()
 
-    path = scratch_path(spark, "compared-documents")
-    together = met.select("gram", "holders", F.explode("earlier").alias("before")).groupBy("gram", "holders", "before").count()
-    covered = together.where(F.col("count") == F.col("holders")).select("gram").distinct()
-    met.join(covered, "gram", "left_anti").drop("earlier").write.parquet(path)
-    compared = spark.read.schema(f"gram long, doc_id {id_type}, place int, holders long").parquet(path)
+
+def _links(documents: DataFrame, keepers: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between ``keepers`` (from :func:`gram_sets`), enough to connect all that are linked."""
+    spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
+    groups = connect(_candidates(keepers, percent)).withColumnRenamed("node", "doc_id")
 
     def collect_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [grams.tobytes() for _, grams in _row_sets(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "grams"])
-
-    needed = compared.select("doc_id").distinct()
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    path = scratch_path(spark, "compared-sets")
-    texts.mapInArrow(collect_sets, f"doc_id {id_type}, grams binary").write.parquet(path)
-    sets = spark.read.schema(f"doc_id {id_type}, grams binary").parquet(path).withColumn("size", F.length("grams") / 8)
-
-    weights = compared.join(sets.select("doc_id", "size"), "doc_id").groupBy("gram").agg(F.sum("size").alias("weight"))
-    sides = F.ceil(F.greatest(F.col("holders") / BLOCK_DOCUMENTS, F.col("weight") / BLOCK_GRAMS)).cast("int")
-    placed = compared.join(weights, "gram").withColumn("sides", sides)
-    placed = placed.withColumn("own", F.pmod(F.xxhash64("doc_id"), "sides").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-    blocks = placed.select(
-        "gram", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "place",
-    )
-
-    def compare(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        side, place = block["side"].to_numpy(), block["place"].to_numpy()
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["component"], pa.array(sets, pa.binary())], names)
+
+    names = ["doc_id", "component", "grams"]
+    path = scratch_path(spark, "candidate-sets")
+    schema = f"doc_id {id_type}, component {id_type}, grams binary"
+    documents.select("doc_id", "text").join(groups, "doc_id").mapInArrow(collect_sets, schema).write.parquet(path)
+    sets = spark.read.schema(schema).parquet(path)
+
+    weights = sets.groupBy("component").agg(F.count("*").alias("holders"), F.sum(F.length("grams") / 8).alias("weight"))
+    parts = F.ceil(F.greatest(F.col("holders") / BLOCK_DOCUMENTS, F.col("weight") / BLOCK_GRAMS)).cast("int")
+    blocks = _in_blocks(sets.join(weights, "component"), F.greatest(parts, F.lit(1)))
+
+    def verify(block: pa.Table) -> pa.Table:
         grams = [np.frombuffer(value.as_py(), dtype=np.uint64) for value in block["grams"]]
-        found = np.array(link_block(side, place, grams, percent), dtype=np.int64).reshape(-1, 2)
-        ids = block["doc_id"]
-        return pa.table({"a": ids.take(pa.array(found[:, 0])), "b": ids.take(pa.array(found[:, 1]))})
+        links = np.array(verified_links(block["side"].to_numpy(), grams, percent), dtype=np.int64).reshape(-1, 2)
+        ids = block["doc_id"].combine_chunks()
+        return pa.table({"a": ids.take(pa.array(links[:, 0])), "b": ids.take(pa.array(links[:, 1]))})
 
-    joined = blocks.join(sets.select("doc_id", "grams"), "doc_id")
-    return joined.groupBy("gram", "first", "second").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return blocks.groupBy("component", "first", "second").applyInArrow(verify, f"a {id_type}, b {id_type}")
 
 
 def find_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -197,7 +280,7 @@ def find_components(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     keepers = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("keeper"))
     by_keeper = sets.join(keepers, "digest", "left")
-    components = connect(_links(documents, by_keeper.where("doc_id = keeper").select("doc_id", "prefix"), width, percent))
+    components = connect(_links(documents, by_keeper.where("doc_id = keeper"), width, percent))
     placed = by_keeper.select("doc_id", "n_shingles", F.coalesce("keeper", "doc_id").alias("keeper"))
     placed = placed.join(components, placed["keeper"] == components["node"], "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component", "keeper").alias("component_id"))
