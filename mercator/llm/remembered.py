@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 #: Entries that a memory takes before it is set aside.
-MAX_REMEMBERED = 1 << 18
+MAX_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
 
 
