@@ -24,11 +24,15 @@ def stratified_sample_by_country(
 ) -> DataFrame:
     """Keep every valid line independently with probability ``fraction``.
 
-    Bernoulli sampling gives every country the same expected fraction;
-    the same seed over the same input files gives the same sample.
+    Every country has the same expected fraction. A line is drawn by a hash
+    of its file, its text, its number among equal lines and ``seed``, so the
+    sample does not depend on how the input is partitioned.
     """
-    valid = valid_trades(lines).select("file_name", "value", "country_or_area")
-    return valid.sample(withReplacement=False, fraction=fraction, seed=seed)
+    keys = ["file_name", "value", "country_or_area"]
+    copies = valid_trades(lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    draw = F.pmod(F.xxhash64("file_name", "value", "_copy", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return numbered.where(draw < fraction).select(*keys)
 
 
 # Weight imputation ---------------------------------------------------------
@@ -298,12 +302,17 @@ def _robust_stats(frame: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return medians.join(spread, keys)
 
 
+def _signed_log(column: str) -> Column:
+    """log(1 + x), mirrored for negative x."""
+    return F.signum(column) * F.log1p(F.abs(column))
+
+
 def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     """Score each valid line by how unusual its value, weight and quantity
     are for its commodity and country.
 
-    Measures are log(1 + value), log(1 + weight), log(1 + quantity) and
-    log(value per kilogram). For each measure present, z is the distance
+    Measures are log(1 + value), log(1 + weight), log(1 + quantity), with
+    negative numbers mirrored, and log(value per kilogram). For each measure present, z is the distance
     from the median of its (code, country) group in scaled median absolute
     deviations (at least 0.1), statistics that one extreme line cannot
     mask; groups with fewer than five values, or no spread, use the code's
@@ -312,9 +321,9 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     """
     valid = valid_trades(lines).select(
         "file_name", "value", "country_or_area", "comm_code", "year",
-        F.log1p("price").alias("_l_value"),
-        F.log1p("weight").alias("_l_weight"),
-        F.log1p("quantity_value").alias("_l_quantity"),
+        _signed_log("price").alias("_l_value"),
+        _signed_log("weight").alias("_l_weight"),
+        _signed_log("quantity_value").alias("_l_quantity"),
         F.when((F.col("price") > 0) & (F.col("weight") > 0), F.log(F.col("price") / F.col("weight"))).alias(
             "_l_unit"
         ),

@@ -88,6 +88,7 @@ def unit_value_index_by_year(lines: DataFrame) -> DataFrame:
     before = units.select("comm_code", (F.col("y") + 1).alias("y"), F.col("u").alias("u_prev"))
     links = (
         units.join(before, ["comm_code", "y"])
+        .where("u > 0 and u_prev > 0")
         .groupBy("y")
         .agg(
             F.count(F.lit(1)).alias("codes"),

@@ -30,12 +30,14 @@ def read_delivered_text(spark: SparkSession, paths, base_path: str | None = None
     """Read delivered text files as lines, keeping each line's source file.
 
     ``paths`` may be a directory, a glob or a list of them. The text reader
-    attaches no meaning to quotes, so a quoted ';' stays a separator. When
+    attaches no meaning to quotes, so a quoted ';' stays a separator. Lines
+    end at a line feed only; a carriage return before it stays, while a
+    byte-order mark at the start of a file is always removed. When
     ``base_path`` is given, ``file_name`` is the path relative to it.
     """
     if isinstance(paths, str):
         paths = [paths]
-    lines = spark.read.format("text").load(list(paths)).select(
+    lines = spark.read.format("text").option("lineSep", "\n").load(list(paths)).select(
         F.col("_metadata.file_path").alias("file_name"), "value"
     )
     if base_path:

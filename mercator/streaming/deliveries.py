@@ -47,7 +47,7 @@ def read_line_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
-        return reader.format("text").load(source).select(
+        return reader.format("text").option("lineSep", "\n").load(source).select(
             F.col("_metadata.file_path").alias("file_name"), "value"
         )
     return reader.schema(LINE_SCHEMA).format(fmt).load(source)

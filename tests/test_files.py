@@ -29,7 +29,7 @@ def test_scan_delimited_reads_every_file(spark, workdir):
     assert {r[0] for r in rows} == {"2001-01-01/tx_1.csv", "2001-02-01/tx_2.csv"}
     assert ("2001-02-01/tx_2.csv", 2, "short;line;;") in rows
     assert ("2001-02-01/tx_2.csv", 11, 'B;2000;1;"x;y";Import;7;;kg;1;cat') in rows
-    assert all(not r[2].endswith("\r") for r in rows)
+    assert ("2001-01-01/tx_1.csv", 10, "A;2000;1;c;Export;5;;kg;1;cat\r") in rows
 
 
 def test_write_report_replaces_previous_output(spark, workdir):
@@ -58,3 +58,23 @@ def test_ingest_delivered_files_stores_every_line(spark, workdir):
     assert {r.file_name for r in stored.select("file_name").distinct().collect()} == {
         "2001-01-01/tx_1.csv", "2001-02-01/tx_2.csv"
     }
+
+
+def test_deliveries_that_share_a_year_are_both_kept(spark, workdir):
+    from mercator.plans.deliveries import ingest_delivered_files
+
+    base, table = f"{workdir}/landing", f"{workdir}/typed"
+    # Made-up delivered files; one line has an empty year.
+    _write(f"{base}/2001-01-01/tx_1.csv", "A;2000;1;c;Export;5;;kg;1;cat\nA;;1;c;Export;6;;kg;1;cat\n")
+    _write(f"{base}/2001-02-01/tx_2.csv", "B;2000;1;c;Export;7;;kg;1;cat\n")
+    for name in ("2001-01-01", "2001-02-01", "2001-01-01"):
+        stored = ingest_delivered_files(spark, f"{base}/{name}/*.csv", table, base_path="landing")
+    assert sorted((r.country_or_area, r.year) for r in stored.collect()) == [("A", ""), ("A", "2000"), ("B", "2000")]
+
+
+def test_files_follow_partitions_not_tasks(spark, workdir):
+    from mercator.sinks.files import write_partitioned
+
+    write_partitioned(spark.range(0, 4000, 1, 16).selectExpr("id", "id % 3 as part"), f"{workdir}/parts", ("part",))
+    files = [name for _, _, names in os.walk(f"{workdir}/parts") for name in names if name.startswith("part-")]
+    assert len(files) == 3

@@ -98,3 +98,12 @@ def test_anomaly_scores_rank_injected_outliers_high(spark, data_root):
     for row, text in zip(picked.values(), injected):
         assert by_line[text] > median
         assert by_line[text] > by_line[row.value]
+
+
+def test_sample_does_not_depend_on_partitions(spark, data_root):
+    from mercator.plans.modeling import stratified_sample_by_country
+    from mercator.sources.tables import read_trade_lines
+
+    lines = read_trade_lines(spark, f"{data_root}/sf0.001")
+    samples = [sorted(map(tuple, stratified_sample_by_country(lines.repartition(n)).collect())) for n in (3, 17)]
+    assert samples[0] and samples[0] == samples[1]
