@@ -35,6 +35,8 @@ BUCKETS = 1 << 16
 MAX_TRUSTED = 20_000
 #: Mean log ratio per n-gram, in nats, below which a document is rejected.
 MIN_SCORE = -0.25
+#: Added to the seen and the expected count of each bucket, so rare n-grams weigh little.
+PRIOR_COUNT = 5
 MIN_WORDS = 50
 #: Largest share of words, in percent, that may lie in repeated three-word windows.
 MAX_REPEAT_PERCENT = 50
@@ -96,13 +98,11 @@ def fit_ratio(documents: DataFrame, trusted: np.ndarray) -> np.ndarray:
 
     counted = documents.select("doc_id", "text").mapInArrow(count, "bucket long, corpus long, target long")
     totals = counted.groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect()
-    corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for bucket, in_corpus, in_target in totals:
-        corpus[bucket] += in_corpus
-        target[bucket] += in_target
-    if target.sum() == BUCKETS:
-        return np.zeros(BUCKETS, dtype=np.float32)
-    return (np.log(target / target.sum()) - np.log(corpus / corpus.sum())).astype(np.float32)
+        corpus[bucket], target[bucket] = in_corpus, in_target
+    expected = corpus * target.sum() / max(corpus.sum(), 1)
+    return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)).astype(np.float32)
 
 
 def _measure(rows: TextRows, ratio: np.ndarray) -> list[np.ndarray]:
