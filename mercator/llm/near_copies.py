@@ -33,7 +33,9 @@ COUNT_BUCKETS = 1 << 18
 _COUNT_SHIFT = np.uint64(46)
 #: Documents and n-grams that one side of a comparison holds, about.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 512, 1 << 20
-#: Parts of the hash range whose counts, modulo 256, make up a set's sketch.
+#: N-grams that a piece of a set holds at most, about.
+PIECE_GRAMS = 512
+#: Parts of the hash range whose counts, modulo 256, make up a sketch.
 _PARTS = 64
 _PART_SHIFT = np.uint64(58)
 
@@ -71,34 +73,111 @@ def count_grams(documents: DataFrame, width: int) -> np.ndarray:
     return np.minimum(counts, 2**31 - 1).astype(np.int32)
 
 
+def _digest(grams: np.ndarray) -> bytes | None:
+    """Equal for equal sets; None for an empty one."""
+    return xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
+
+
 def _count_parts(grams: np.ndarray) -> np.ndarray:
     """How many n-grams of a set fall in each part of the hash range."""
     return np.bincount((grams >> _PART_SHIFT).astype(np.int64), minlength=_PARTS)
 
 
+def _pieces(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Level, number and n-grams of the pieces into which a set is cut by hash.
+
+    Two sets that are ``percent`` alike are as alike in one piece at least,
+    and pieces are small enough for a sketch to tell others apart. The level
+    says how finely a set of this size is cut; sets whose partners may be cut
+    more finely are cut both ways.
+    """
+
+    def level(size: int) -> int:
+        bits = ((size - 1) // PIECE_GRAMS).bit_length()
+        return bits + bits % 2
+
+    if not len(grams):
+        return
+    for bits in range(level(len(grams)), level(100 * len(grams) // percent) + 1, 2):
+        piece = (grams & np.uint64((1 << bits) - 1)).astype(np.int64)
+        order = np.argsort(piece, kind="stable")
+        ends = np.cumsum(np.bincount(piece, minlength=1 << bits))
+        for number, part in enumerate(np.split(grams[order], ends[:-1])):
+            if len(part):
+                yield bits, (1 << bits) + number, part
+
+
 def gram_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size, digest and sketch of its n-gram set, and its rarest n-grams, of which any partner has one."""
-    counts = count_grams(documents, width)
+    """Per document: size and digest of its n-gram set, and size and sketch of the set's pieces."""
     columns = documents.select("doc_id", "text").where("doc_id is not null")
+    piece_type = pa.list_(pa.struct([("piece", pa.int32()), ("size", pa.int64()), ("sketch", pa.binary())]))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes, sketches = [], [], [], []
+            sizes, digests, pieces = [], [], []
             for _, grams in _row_sets(batch, width):
-                keep = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-                order = np.lexsort((grams, counts[(grams >> _COUNT_SHIFT).astype(np.int64)]))[:keep]
                 sizes.append(len(grams))
-                digests.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-                prefixes.append(grams[order].view(np.int64))
-                sketches.append(_count_parts(grams).astype(np.uint8).tobytes())
+                digests.append(_digest(grams))
+                pieces.append([
+                    {"piece": number, "size": len(part), "sketch": _count_parts(part).astype(np.uint8).tobytes()}
+                    for _, number, part in _pieces(grams, percent)
+                ])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "prefix", "sketch"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(pieces, piece_type)],
+                ["doc_id", "n_shingles", "digest", "pieces"],
             )
 
     id_type = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, prefix array<long>, sketch binary")
+    piece_sql = "array<struct<piece:int,size:bigint,sketch:binary>>"
+    return columns.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, pieces {piece_sql}")
+
+
+def rare_grams(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per piece of a document's n-gram set: digest of the set, and the piece's rarest n-grams, of which any partner has one."""
+    counts = count_grams(documents, width)
+    columns = documents.select("doc_id", "text").where("doc_id is not null")
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, digests, numbers, prefixes = [], [], [], []
+            for row, grams in _row_sets(batch, width):
+                digest = _digest(grams)
+                for level, number, part in _pieces(grams, percent):
+                    keep = len(part) - -(-percent * len(part) // 100) + 1
+                    order = np.lexsort((part, counts[(part >> _COUNT_SHIFT).astype(np.int64)]))[:keep]
+                    owners.append(row)
+                    digests.append(digest)
+                    numbers.append(number)
+                    prefixes.append((part[order] ^ np.uint64(level)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(owners, pa.int64())), pa.array(digests, pa.binary()),
+                 pa.array(numbers, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "piece", "prefix"],
+            )
+
+    id_type = columns.schema["doc_id"].dataType.simpleString()
+    return columns.mapInArrow(choose, f"doc_id {id_type}, digest binary, piece int, prefix array<long>")
+
+
+def _held_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``gram``, those whose n-gram the row before or after has too.
+
+    The last row of a batch waits for the next one, so a long run of equal
+    n-grams passes through in bounded memory.
+    """
+    waiting, repeats = None, False
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([waiting, rows]) if waiting is not None else rows
+        grams = rows["gram"].to_numpy()
+        same = grams[1:] == grams[:-1]
+        kept = np.append(same, False) | np.insert(same, 0, repeats)
+        yield from rows.slice(0, len(rows) - 1).filter(pa.array(kept[:-1])).to_batches()
+        waiting, repeats = rows.slice(len(rows) - 1), bool(kept[-1]) if len(rows) > 1 else repeats
+    if repeats:
+        yield from waiting.to_batches()
 
 
 def _needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -193,15 +272,21 @@ def _in_blocks(rows: DataFrame, parts: Column) -> DataFrame:
     return ordered.withColumn("side", (F.col("own") > F.col("other")).cast("int")).drop("parts", "own", "other")
 
 
-def _candidates(keepers: DataFrame, percent: int) -> DataFrame:
+def _candidates(documents: DataFrame, by_keeper: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents that may be similar enough, and connect all that are."""
-    spark, id_type = keepers.sparkSession, keepers.schema["doc_id"].dataType.simpleString()
-    grams = keepers.select("doc_id", F.posexplode("prefix").alias("place", "gram"))
-    holders = grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
-    path = scratch_path(spark, "shared-grams")
-    grams.join(holders, "gram").write.parquet(path)
-    shared = spark.read.schema(f"gram long, doc_id {id_type}, place int, holders long").parquet(path)
-    described = shared.join(keepers.select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "doc_id")
+    spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
+    path = scratch_path(spark, "equal-sets")
+    by_keeper.where("doc_id != keeper").select("doc_id", "digest").distinct().write.parquet(path)
+    equal = spark.read.schema(f"doc_id {id_type}, digest binary").parquet(path)
+    grams = rare_grams(documents, width, percent).join(equal, ["doc_id", "digest"], "left_anti")
+    grams = grams.select("doc_id", "piece", F.posexplode("prefix").alias("place", "gram"))
+
+    path, schema = scratch_path(spark, "shared-grams"), f"doc_id {id_type}, piece int, place int, gram long"
+    grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_held_twice, schema).write.parquet(path)
+    shared = spark.read.schema(schema).parquet(path)
+    shared = shared.join(shared.groupBy("gram").agg(F.count("*").alias("holders")), "gram")
+    keepers = by_keeper.where("doc_id = keeper")
+    described = shared.join(keepers.select("doc_id", F.inline("pieces")), ["doc_id", "piece"])
     blocks = _in_blocks(described, F.ceil(F.col("holders") / BLOCK_DOCUMENTS).cast("int"))
     keys = ["gram", "first", "second"]
 
@@ -234,25 +319,26 @@ def _candidates(keepers: DataFrame, percent: int) -> DataFrame:
     return in_order.mapInArrow(compare_groups, f"a {id_type}, b {id_type}").distinct()
 
 
-def _links(documents: DataFrame, keepers: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between ``keepers`` (from :func:`gram_sets`), enough to connect all that are linked."""
+def _links(documents: DataFrame, by_keeper: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents with different sets, enough to connect all that are linked."""
     spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
-    groups = connect(_candidates(keepers, percent)).withColumnRenamed("node", "doc_id")
+    groups = connect(_candidates(documents, by_keeper, width, percent)).withColumnRenamed("node", "doc_id")
+    sizes = groups.join(by_keeper.where("doc_id = keeper").select("doc_id", "n_shingles"), "doc_id").groupBy("component")
+    sizes = sizes.agg(F.count("*").alias("holders"), F.sum("n_shingles").alias("weight"))
+    parts = F.ceil(F.greatest(F.col("holders") / BLOCK_DOCUMENTS, F.col("weight") / BLOCK_GRAMS, F.lit(1))).cast("int")
+    path = scratch_path(spark, "candidate-groups")
+    groups.join(sizes, "component").select("doc_id", "component", parts.alias("parts")).write.parquet(path)
+    groups = spark.read.schema(f"doc_id {id_type}, component {id_type}, parts int").parquet(path)
 
     def collect_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [grams.tobytes() for _, grams in _row_sets(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["component"], pa.array(sets, pa.binary())], names)
-
-    names = ["doc_id", "component", "grams"]
-    path = scratch_path(spark, "candidate-sets")
-    schema = f"doc_id {id_type}, component {id_type}, grams binary"
-    documents.select("doc_id", "text").join(groups, "doc_id").mapInArrow(collect_sets, schema).write.parquet(path)
-    sets = spark.read.schema(schema).parquet(path)
+            sets = pa.array([grams.tobytes() for _, grams in _row_sets(batch, width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["component"], batch["parts"], sets], names)
 
-    weights = sets.groupBy("component").agg(F.count("*").alias("holders"), F.sum(F.length("grams") / 8).alias("weight"))
-    parts = F.ceil(F.greatest(F.col("holders") / BLOCK_DOCUMENTS, F.col("weight") / BLOCK_GRAMS)).cast("int")
-    blocks = _in_blocks(sets.join(weights, "component"), F.greatest(parts, F.lit(1)))
+    names = ["doc_id", "component", "parts", "grams"]
+    schema = f"doc_id {id_type}, component {id_type}, parts int, grams binary"
+    sets = documents.select("doc_id", "text").join(groups, "doc_id").mapInArrow(collect_sets, schema)
+    blocks = _in_blocks(sets, F.col("parts"))
 
     def verify(block: pa.Table) -> pa.Table:
         grams = [np.frombuffer(value.as_py(), dtype=np.uint64) for value in block["grams"]]
@@ -280,7 +366,7 @@ def find_components(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     keepers = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("keeper"))
     by_keeper = sets.join(keepers, "digest", "left")
-    components = connect(_links(documents, by_keeper.where("doc_id = keeper"), width, percent))
+    components = connect(_links(documents, by_keeper, width, percent))
     placed = by_keeper.select("doc_id", "n_shingles", F.coalesce("keeper", "doc_id").alias("keeper"))
     placed = placed.join(components, placed["keeper"] == components["node"], "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component", "keeper").alias("component_id"))

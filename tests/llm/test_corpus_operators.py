@@ -184,6 +184,29 @@ def test_near_copies(documents, rows, empty):
     assert documents.count() - near_copies.keep_one_of_each(documents).count() == 3
 
 
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_near_copies_of_long_texts(spark, width, percent):
+    """Sets just above and below the threshold, at sizes on both sides of where they are cut more finely."""
+    rng = random.Random(11)
+    passage, texts = _prose(rng, 300), []
+    for size in (450, 500, 530, 2000, 2100, 5000):
+        words = _prose(rng, size).split()
+        texts += [" ".join(words), " ".join(words + _prose(rng, size // 12).split()), " ".join(words[: size * percent // 100 + 1])]
+        changed = [word if i % 60 else word + "x" for i, word in enumerate(words)]
+        texts += [" ".join(changed), f"{passage} {_prose(rng, size)}", " ".join(words[size // 3 :])]
+    sets = [{tuple(w[i : i + width]) for i in range(len(w) - width + 1)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= percent * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copies.find_components(documents, width, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+    assert 6 < len(set(component)) < len(texts)
+
+
 def test_personal_data_and_the_name_beside_it(spark):
     rng = random.Random(6)
     # Made-up addresses and numbers; one name stands beside one address in different texts.
