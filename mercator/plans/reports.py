@@ -281,7 +281,10 @@ REPORT_NAMES = (
 )
 
 
-def _report_texts(lines: DataFrame, country: str, flow: str, year: str) -> dict:
+def report_texts(
+    lines: DataFrame, country: str = DEFAULT_COUNTRY, flow: str = DEFAULT_FLOW, year: str = DEFAULT_YEAR
+) -> dict:
+    """For each standard report, a function that returns its text lines in order."""
     def country_text():
         counts = country_transaction_count(lines, country)
         return counts.select(
@@ -329,7 +332,7 @@ def all_reports_run(
     split_lines(lines.select("file_name", "value")).write.parquet(split_path)
     cached = spark.read.parquet(split_path)
     results = []
-    for name, build in _report_texts(cached, country, flow, year).items():
+    for name, build in report_texts(cached, country, flow, year).items():
         path = f"{output_dir.rstrip('/')}/{name}"
         try:
             write_report(build(), path)
@@ -349,11 +352,18 @@ def all_reports_run(
     return spark.createDataFrame(results, "report string, status string, lines bigint")
 
 
-def run_all_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_all_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    country: str = REPORT_AREA,
+    flow: str = DEFAULT_FLOW,
+    year: str = DEFAULT_YEAR,
+) -> DataFrame:
     from mercator.session import scratch_path
 
     out = output_dir or scratch_path(spark, "reports")
-    return all_reports_run(read_trade_lines(spark, data_dir), out, country=REPORT_AREA)
+    return all_reports_run(read_trade_lines(spark, data_dir), out, country, flow, year)
 
 
 # Reference SQL (DuckDB, over a view ``trade_lines``) for the scheduled jobs.
