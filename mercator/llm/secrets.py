@@ -26,8 +26,16 @@ MIN_ASSIGNED_CHARS = 6
 #: Runs of key characters that hold both a letter and a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
 WINDOW = 20
-#: Bits per character that a window must reach: hexadecimal strings, and all others.
-MIN_BITS = {"hex": 3.3, "mixed": 3.9}
+#: Character classes, the first that fits counts, and the bits per character that a window must reach.
+#: Of random strings of a class, 99% reach them in a single window. Words of one letter case joined by
+#: signs, as in addresses of web pages, come close to random strings and need more.
+CLASSES = (
+    ("^([0-9a-f]+|[0-9A-F]+)$", 2.9),
+    ("^([a-z2-7]+|[A-Z2-7]+)$", 3.34),
+    ("^([a-z0-9]+|[A-Z0-9]+)$", 3.4),
+    ("[a-z].*[A-Z]|[A-Z].*[a-z]", 3.64),
+    ("", 3.9),
+)
 #: Candidates that are no secrets: sample values, counted-up alphabets, unique ids and paths.
 ALLOWED = (
     r"(?i)example|sample|placeholder|changeme|dummy|x{6}",
@@ -112,7 +120,7 @@ def window_bits(candidate: Column) -> Column:
 
 def _is_random(candidate: Column) -> Column:
     """Whether a candidate is random enough for its character class and not on the allow-list."""
-    least = F.when(candidate.rlike("^([0-9a-f]+|[0-9A-F]+)$"), MIN_BITS["hex"]).otherwise(MIN_BITS["mixed"])
+    least = F.coalesce(*[F.when(candidate.rlike(pattern), bits) for pattern, bits in CLASSES])
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | candidate.rlike(pattern)

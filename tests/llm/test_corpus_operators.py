@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,21 @@ def test_secrets_and_random_strings(spark):
     assert spans == {0: [("assign", 0, 18)], 1: [], 2: [("access", 0, 20)], 3: [("hex", 0, 24)], 4: [], 5: [("random", 2, 26)], 6: []}
 
 
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits]
+)
+def test_random_strings_of_every_character_class(spark, alphabet):
+    # Made-up keys; those without a letter or a digit are no candidates.
+    rng = random.Random(8)
+    keys = ["".join(rng.choices(alphabet, k=20)) for _ in range(600)]
+    keys = [key for key in keys if re.search("[0-9]", key) and re.search("[A-Za-z]", key)]
+    texts = [f"use {key} here" for key in keys] + ["see top-10-reasons-to-see-the-sea and internationalisation2"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found}
+    assert sum(spans[i] == [(4, 24)] for i in range(len(keys))) >= 0.97 * len(keys)
+    assert spans[len(keys)] == []
+
+
 def test_near_copies(documents, rows, empty):
     def grams(text):
         words = WORD.findall((text or "").lower())
