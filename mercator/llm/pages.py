@@ -2,18 +2,17 @@
 
 Pages of one host come from one template. A few of them are compared: their
 element trees are aligned by simple tree matching, and text that stays the
-same on aligned elements belongs to the template. The text that varies shows
-where the template puts its content, which is the innermost single element
-that holds nearly all of it. Every page of the host is then read through
-this wrapper. Parts that say what they are, such as menus or adverts, are
-left out wherever they stand, since their text may vary too.
+same on aligned elements belongs to the template. All other text is content,
+wherever the page puts it, so headings and leads outside the body stay. Parts
+that say what they are, such as menus or adverts, are left out wherever they
+stand, since their text may vary too.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -29,8 +28,6 @@ from mercator.session import scratch_path
 SAMPLE_PAGES = 8
 #: Text is template when it stands in the same place on so many of them, and on this share.
 MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE = 3, 0.75
-#: Share of the varying text that the content element must hold.
-MIN_CONTENT_SHARE = 0.8
 _MAX_DEPTH = 48
 
 _MARKUP = re.compile(
@@ -71,21 +68,13 @@ class Block(NamedTuple):
     text: str
 
 
-class Page(NamedTuple):
-    """The text blocks of a page that may be content, and how often each element path occurs."""
-
-    blocks: list[Block]
-    elements: Counter
-
-
-def read_page(source: str) -> Page:
+def read_page(source: str) -> list[Block]:
     """Blocks of a page in order, without scripts, styles and parts that name themselves as something else.
 
     Unclosed and stray tags are put up with. Character references are
     decoded, and white space in a block becomes one space.
     """
     blocks: list[Block] = []
-    elements: Counter = Counter()
     stack: list[tuple[str, tuple[str, ...], bool, bool]] = [("", (), False, False)]
     parts: list[str] = []
 
@@ -138,12 +127,11 @@ def read_page(source: str) -> Page:
                 flush()
         if tag not in _INLINE and len(path) < _MAX_DEPTH:
             path = (*path, f"{tag}.{names}" if names else tag)
-            elements[path] += 1
         stack.append((tag, path, aside, inside or tag in ("article", "main")))
     if not stack[-1][2]:
         parts.append(source[at:])
     flush()
-    return Page(blocks, elements)
+    return blocks
 
 
 class _Element:
@@ -155,9 +143,9 @@ class _Element:
         self.path, self.children, self.texts = path, {}, set()
 
 
-def _tree(page: Page) -> _Element:
+def _tree(blocks: list[Block]) -> _Element:
     root = _Element(())
-    for path, text in page.blocks:
+    for path, text in blocks:
         node = root
         for depth, name in enumerate(path, 1):
             node = node.children.setdefault(name, _Element(path[:depth]))
@@ -190,85 +178,58 @@ def _key(path: tuple[str, ...], text: str) -> int:
     return xxhash.xxh3_64_intdigest("\n".join((*path, text))) - 2**63
 
 
-class Wrapper(NamedTuple):
-    """Where a host's pages have their content, and hashes of template text with its place."""
-
-    content: tuple[str, ...]
-    template: frozenset[int]
-
-
-def learn_wrapper(sources: list[str]) -> Wrapper:
-    """The wrapper of pages from one template; copies of a page count once."""
-    pages = list({tuple(page.blocks): page for page in map(read_page, sources)}.values())
-    trees = list(map(_tree, pages))
+def learn_template(sources: list[str]) -> frozenset[int]:
+    """Hashes of the template text, with its place, of pages from one template; copies of a page count once."""
+    trees = [_tree(blocks) for blocks in dict.fromkeys(tuple(read_page(source)) for source in sources)]
     found_on = defaultdict(set)
     for (i, a), (j, b) in combinations(enumerate(trees), 2):
         for left, right in match_trees(a, b)[1]:
             for text in left.texts & right.texts:
                 found_on[_key(left.path, text)] |= {i, j}
-    needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * len(pages))
-    template = frozenset(key for key, on in found_on.items() if len(on) >= needed)
-
-    varying: Counter = Counter()
-    for page in pages:
-        for path, text in page.blocks:
-            if _key(path, text) not in template:
-                varying.update({path[:depth]: len(text) for depth in range(len(path) + 1)})
-    single = {path for path in varying if path and all(page.elements[path] <= 1 for page in pages)}
-    holding = [path for path in single if varying[path] >= MIN_CONTENT_SHARE * varying[()]]
-    holds_blocks = {path[:depth] for path in varying for depth in range(len(path))}
-    return Wrapper(max((path for path in holding if path in holds_blocks), key=len, default=()), template)
+    needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * len(trees))
+    return frozenset(key for key, on in found_on.items() if len(on) >= needed)
 
 
-def main_text(source: str | None, wrapper: Wrapper) -> str:
-    """The content of a page, blocks joined by an empty line.
+def main_text(source: str | None, template: frozenset[int]) -> str:
+    """The text of a page that is not template text, blocks joined by an empty line.
 
-    A page without the content element is read whole, and one without text,
-    empty or null gives an empty text.
+    A page without text, empty or null gives an empty text.
     """
-    page = read_page(source or "")
-    blocks, depth = page.blocks, len(wrapper.content)
-    if page.elements[wrapper.content]:
-        blocks = [block for block in blocks if block.path[:depth] == wrapper.content]
-    return "\n\n".join(text for path, text in blocks if _key(path, text) not in wrapper.template)
+    return "\n\n".join(text for path, text in read_page(source or "") if _key(path, text) not in template)
 
 
-def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """One row for each ``host``: the path of its content element, and its template text as hashes."""
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """One row for each ``host``, with its template text as hashes."""
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "html")
     sample = pages.where("html is not null").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PAGES)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wrappers = [learn_wrapper(sources.as_py()) for sources in batch["sources"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["host"], pa.array([list(w.content) for w in wrappers], pa.list_(pa.string())),
-                 pa.array([sorted(w.template) for w in wrappers], pa.list_(pa.int64()))],
-                ["host", "content", "template"],
-            )
+            templates = [sorted(learn_template(sources.as_py())) for sources in batch["sources"]]
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(templates, pa.list_(pa.int64()))], ["host", "template"])
 
     sources = sample.groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("sources"))
-    return sources.mapInArrow(learn, "host string, content array<string>, template array<long>")
+    return sources.mapInArrow(learn, "host string, template array<long>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its ``n_chars`` for every page.
 
-    The host is taken from the address; pages without one share a wrapper.
+    The host is taken from the address; pages without one share a template.
     """
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     placed = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    path = scratch_path(spark, "wrappers")
-    wrappers = learn_wrappers(placed)
-    wrappers.write.parquet(path)
-    wrappers = spark.read.schema(wrappers.schema).parquet(path)
+    path = scratch_path(spark, "templates")
+    templates = learn_templates(placed)
+    templates.write.parquet(path)
+    templates = spark.read.schema(templates.schema).parquet(path)
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(source.as_py(), Wrapper(tuple(content.as_py() or ()), frozenset(template.as_py() or ())))
-                for source, content, template in zip(batch["html"], batch["content"], batch["template"])
+                main_text(source.as_py(), frozenset(template.as_py() or ()))
+                for source, template in zip(batch["html"], batch["template"])
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
@@ -276,7 +237,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             )
 
     types = dict(placed.dtypes)
-    joined = placed.join(wrappers, "host", "left").select("page_id", "url", "html", "content", "template")
+    joined = placed.join(templates, "host", "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(extract, f"page_id {types['page_id']}, url {types['url']}, text string, n_chars long")
 
 

@@ -105,6 +105,14 @@ def test_page_text_leaves_out_template_and_named_parts(spark):
     assert (found[6], found[7], found[8]) == ("", "", "only")
 
 
+def test_page_text_keeps_heading_and_lead_outside_the_body(spark):
+    page = "<article><h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>{1}</p><p>End {0}</p></div></article><div>Fixed line</div>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, f"long text {i} " * 40)) for i in range(6)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for row in found:
+        assert row.text.startswith(f"Title {row.page_id}\n\nLead {row.page_id}\n\nlong text") and row.text.endswith(f"\n\nEnd {row.page_id}")
+
+
 def test_packing_places_every_piece_once(documents, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     pieces = packing.pack_documents(documents, path).collect()
