@@ -1,32 +1,28 @@
-"""Main text of web pages by wrapper induction.
-
-Pages of one host come from one template. A few of them are compared: their
-element trees are aligned by simple tree matching, and text that stays the
-same on aligned elements belongs to the template. All other text is content,
-wherever the page puts it, so headings and leads outside the body stay. Parts
-that say what they are, such as menus or adverts, are left out wherever they
-stand, since their text may vary too.
+"""Main text of web pages, told from the template of their host.
+
+Pages of one host come from one template. Text that stands in the same
+element on most of the host's different pages belongs to it; all pages are
+counted, copies of a page once. All other text is content, wherever the
+page puts it, so headings and leads outside the body stay. Parts that say
+what they are, such as menus or adverts, are left out wherever they stand,
+since their text may vary too.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.session import scratch_path
 
-#: Pages of a host that its wrapper is learnt from, at most.
-SAMPLE_PAGES = 8
-#: Text is template when it stands in the same place on so many of them, and on this share.
+#: Text is template when it stands in the same place on so many different pages of a host, and on this share.
 MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE = 3, 0.75
 _MAX_DEPTH = 48
 
@@ -134,62 +130,10 @@ def read_page(source: str) -> list[Block]:
     return blocks
 
 
-class _Element:
-    """An element of a page's tree; siblings with the same tag and names are one."""
-
-    __slots__ = ("children", "path", "texts")
-
-    def __init__(self, path: tuple[str, ...]):
-        self.path, self.children, self.texts = path, {}, set()
-
-
-def _tree(blocks: list[Block]) -> _Element:
-    root = _Element(())
-    for path, text in blocks:
-        node = root
-        for depth, name in enumerate(path, 1):
-            node = node.children.setdefault(name, _Element(path[:depth]))
-        node.texts.add(text)
-    return root
-
-
-def match_trees(a: _Element, b: _Element) -> tuple[int, list[tuple[_Element, _Element]]]:
-    """Simple tree matching: the largest alignment of two trees that keeps parents and the order of children."""
-    left, right = list(a.children.items()), list(b.children.items())
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, (name, child) in enumerate(left, 1):
-        for j, (other_name, other) in enumerate(right, 1):
-            choice = max(best[i - 1][j], best[i][j - 1], key=lambda found: found[0])
-            if name == other_name:
-                size, pairs = match_trees(child, other)
-                before = best[i - 1][j - 1]
-                if before[0] + size > choice[0]:
-                    choice = (before[0] + size, (before[1], pairs))
-            best[i][j] = choice
-    size, chain = best[-1][-1]
-    pairs = [(a, b)]
-    while chain:
-        chain, found = chain
-        pairs += found
-    return size + 1, pairs
-
-
 def _key(path: tuple[str, ...], text: str) -> int:
     return xxhash.xxh3_64_intdigest("\n".join((*path, text))) - 2**63
 
 
-def learn_template(sources: list[str]) -> frozenset[int]:
-    """Hashes of the template text, with its place, of pages from one template; copies of a page count once."""
-    trees = [_tree(blocks) for blocks in dict.fromkeys(tuple(read_page(source)) for source in sources)]
-    found_on = defaultdict(set)
-    for (i, a), (j, b) in combinations(enumerate(trees), 2):
-        for left, right in match_trees(a, b)[1]:
-            for text in left.texts & right.texts:
-                found_on[_key(left.path, text)] |= {i, j}
-    needed = max(MIN_CONSTANT_PAGES, MIN_CONSTANT_SHARE * len(trees))
-    return frozenset(key for key, on in found_on.items() if len(on) >= needed)
-
-
 def main_text(source: str | None, template: frozenset[int]) -> str:
     """The text of a page that is not template text, blocks joined by an empty line.
 
@@ -199,17 +143,24 @@ def main_text(source: str | None, template: frozenset[int]) -> str:
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
-    """One row for each ``host``, with its template text as hashes."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "html")
-    sample = pages.where("html is not null").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PAGES)
+    """For each ``host`` with template text: hashes of that text with its place."""
+    spark = pages.sparkSession
 
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            templates = [sorted(learn_template(sources.as_py())) for sources in batch["sources"]]
-            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(templates, pa.list_(pa.int64()))], ["host", "template"])
-
-    sources = sample.groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("sources"))
-    return sources.mapInArrow(learn, "host string, template array<long>")
+            keys = [[_key(*block) for block in read_page(source.as_py())] for source in batch["html"]]
+            copies = [xxhash.xxh3_64_intdigest(repr(found)) - 2**63 for found in keys]
+            texts = pa.array([sorted(set(found)) for found in keys], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(copies, pa.int64()), texts], ["host", "copy", "texts"])
+
+    schema, path = "host string, copy long, texts array<long>", scratch_path(spark, "page-texts")
+    found = pages.where("html is not null").select("host", "html").mapInArrow(read, schema).where(F.size("texts") > 0)
+    found.dropDuplicates(["host", "copy"]).write.parquet(path)
+    different = spark.read.schema(schema).parquet(path)
+    sizes = different.groupBy("host").agg(F.count("*").alias("n_pages"))
+    counts = different.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
+    constant = counts.where(F.col("n") >= MIN_CONSTANT_PAGES).join(sizes, "host").where(F.col("n") >= MIN_CONSTANT_SHARE * F.col("n_pages"))
+    return constant.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -113,6 +113,18 @@ def test_page_text_keeps_heading_and_lead_outside_the_body(spark):
         assert row.text.startswith(f"Title {row.page_id}\n\nLead {row.page_id}\n\nlong text") and row.text.endswith(f"\n\nEnd {row.page_id}")
 
 
+def test_page_template_among_many_copies(spark):
+    page = "<div class=top><p>Fixed line</p></div><div class=text><p>Text {0}</p><p>{1}</p></div>"
+    texts = [page.format("copied", "same")] * 300 + [page.format(i, f"own {i}") for i in range(5)]
+    near = [page.format(i, "shared by near copies" if i % 2 else f"own {i}") for i in range(40)]
+    rows = [(i, "http://a.example/", text) for i, text in enumerate(texts)]
+    rows += [(1000 + i, "http://b.example/", text) for i, text in enumerate(near)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text for r in found}
+    assert text[0] == "Text copied\n\nsame" and text[300] == "Text 0\n\nown 0"
+    assert all(text[1000 + i] == f"Text {i}\n\nshared by near copies" for i in range(1, 40, 2))
+
+
 def test_packing_places_every_piece_once(documents, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     pieces = packing.pack_documents(documents, path).collect()
