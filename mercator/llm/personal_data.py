@@ -2,16 +2,21 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. These
 are the entities to protect. A word can disclose one without being part of
-it: when a name stands beside an address wherever the address occurs and
-hardly anywhere else, the name tells who is meant. How much a word t tells
-about an entity e is their pointwise mutual information over the corpus,
+it: when a name stands in the texts that hold an address and hardly anywhere
+else, the name tells who is meant. How much a word t tells about an entity e
+is their pointwise mutual information over the different texts of the corpus,
 log p(e,t) / (p(e) p(t)), as a share of what there is to know about e,
--log p(e). Words beside an entity that reach ``MIN_DISCLOSURE`` are removed
-with it.
+-log p(e). Words that reach ``MIN_DISCLOSURE`` are removed from every text,
+also from those without the entity.
+
+Versions of one text share nearly all their words, and each rare one would
+seem to disclose an entity in them. Where an entity's texts are that much
+alike, only the words beside it can disclose it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -26,13 +31,16 @@ from mercator.session import scratch_path
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
 TERM = KINDS.index("term")
-#: Words on each side of an entity that can disclose it.
+#: Words on each side of an entity that can disclose it in versions of one text.
 NEAR_WORDS = 5
-#: Different contexts that an entity and a word must share before they count.
-MIN_CONTEXTS = 3
+#: Different texts that an entity and a word must share before they count.
+MIN_TEXTS = 3
 MIN_DISCLOSURE = 0.7
-#: Hash buckets of the corpus word counts; words that share one count as more frequent.
-WORD_BUCKETS = 1 << 18
+#: Texts are versions of one when a word of one stands in this share of them on average.
+MIN_ALIKE = 0.7
+#: ASCII letters in lower case, and a space for every ASCII sign, so a name is the same word before a comma.
+_PLAIN = LOWER.copy()
+_PLAIN[[code for code in range(0x21, 0x7F) if not chr(code).isalnum()]] = 0x20
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
@@ -92,13 +100,14 @@ class _HashedText:
         self.data = np.frombuffer(text.encode(), dtype=np.uint8)
         self.starts = _byte_places(self.data, [span[0] for span in entities])
         self.ends = _byte_places(self.data, [span[2] for span in entities])
-        words = find_words(TextRows(0, self.data, np.array([0, len(self.data)])))
+        plain = _PLAIN[self.data]
+        words = find_words(TextRows(0, plain, np.array([0, len(plain)])))
         inside = np.zeros(len(words.starts) + 1, dtype=np.int64)
         np.add.at(inside, np.searchsorted(words.ends, self.starts, side="right"), 1)
         np.add.at(inside, np.searchsorted(words.starts, self.ends), -1)
         free = np.cumsum(inside[:-1]) == 0
         self.word_starts, self.word_ends = words.starts[free], words.ends[free]
-        self.hashes = hash_ranges(LOWER[self.data], words.starts, words.ends)[free].view(np.int64)
+        self.hashes = hash_ranges(plain, words.starts, words.ends)[free].view(np.int64)
 
     def near(self, entity: int) -> slice:
         """The words beside an entity."""
@@ -107,87 +116,122 @@ class _HashedText:
         return slice(max(before - NEAR_WORDS, 0), after + NEAR_WORDS)
 
 
+def _word_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For groups of texts: a digest of each text's words in order, and the hashes of its different words with their row."""
+    for rows in text_rows(column):
+        plain = _PLAIN[rows.data]
+        words = find_words(rows._replace(data=plain))
+        hashes = hash_ranges(plain, words.starts, words.ends)
+        bounds = np.searchsorted(words.row, np.arange(rows.rows + 1))
+        sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.cumsum(hashes * (2 * (np.arange(len(hashes)) - bounds[words.row]) + 1).astype(np.uint64), out=sums[1:])
+        yield mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), hashes.view(np.int64), words.row
+
+
 def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: each entity with its context, and a task's word counts by bucket."""
-    names = ["doc_id", "entity", "context", "terms", "bucket", "n"]
-    counts, id_type = np.zeros(WORD_BUCKETS, dtype=np.int64), pa.int64()
+    """For each text its digest, its entities with the words beside each, and all its words if it has entities."""
     for batch in batches:
-        id_type = batch["doc_id"].type
-        for rows in text_rows(batch["text"]):
-            words = find_words(rows)
-            hashes = hash_ranges(LOWER[rows.data], words.starts, words.ends)
-            counts += np.bincount((hashes >> np.uint64(46)).astype(np.int64), minlength=WORD_BUCKETS)
-        ids, entities, contexts, terms = [], [], [], []
-        for row, value in enumerate(batch["text"]):
+        digests = [digest for digest, *_ in _word_sets(batch["text"])]
+        entities, near, terms = [], [], []
+        for value in batch["text"]:
             text = value.as_py() or ""
-            spans = find_entities(text)
+            spans, beside = find_entities(text), {}
             hashed = _HashedText(text, spans) if spans else None
             for i, (start, kind, end) in enumerate(spans):
-                near = hashed.hashes[hashed.near(i)]
                 written = text[start:end].lower() if kind == 0 else _NOT_DIGIT.sub("", text[start:end])
-                ids.append(row)
-                entities.append(f"{KINDS[kind]}:{written}")
-                contexts.append(int(mix(near.view(np.uint64) * np.arange(1, 2 * len(near), 2, dtype=np.uint64)).sum().view(np.int64)))
-                terms.append(near)
-        none = pa.nulls(len(ids), pa.int64())
+                beside.setdefault(f"{KINDS[kind]}:{written}", set()).update(hashed.hashes[hashed.near(i)].tolist())
+            entities.append(list(beside))
+            near.append(list(map(list, beside.values())))
+            terms.append(np.unique(hashed.hashes) if hashed else [])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(ids, pa.int64())), pa.array(entities, pa.string()), pa.array(contexts, pa.int64()),
-             pa.array(terms, pa.list_(pa.int64())), none, none], names)
-    used = np.flatnonzero(counts)
-    none = pa.nulls(len(used), pa.int64())
-    yield pa.RecordBatch.from_arrays(
-        [pa.nulls(len(used), id_type), pa.nulls(len(used), pa.string()), none, pa.nulls(len(used), pa.list_(pa.int64())),
-         pa.array(used), pa.array(counts[used])], names)
+            [pa.array(np.concatenate(digests) if digests else [], pa.int64()), pa.array(entities, pa.list_(pa.string())),
+             pa.array(near, pa.list_(pa.list_(pa.int64()))), pa.array(terms, pa.list_(pa.int64()))],
+            ["copy", "entity", "near", "terms"])
+
 
+def _collect(rows: DataFrame) -> list[np.ndarray]:
+    """Columns of numbers, sorted by the first."""
+    table = rows.toArrow()
+    order = np.argsort(table[0].to_numpy())
+    return [column.to_numpy()[order] for column in table.columns]
+
+
+def _count_texts(documents: DataFrame, terms: np.ndarray) -> DataFrame:
+    """In how many texts each of the sorted ``terms`` stands."""
+    shared = documents.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = shared.value
+        counts = np.zeros(len(terms))
+        for batch in batches:
+            for _, hashes, row in _word_sets(batch["text"]):
+                at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+                known = terms[at] == hashes
+                found = np.unique(row[known] * len(terms) + at[known])
+                counts += np.bincount(found % len(terms), minlength=len(terms))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(terms[used]), pa.array(counts[used])], ["term", "n"])
 
-def disclosing_terms(documents: DataFrame) -> DataFrame:
-    """For each document with such words: ``doc_id`` and the hashes of the ``terms`` that disclose an entity in it.
+    counted = documents.select("text").mapInArrow(count, "term long, n double")
+    return counted.groupBy("term").agg(F.round(F.sum("n")).alias("of_term"))
 
-    Repeated copies of a passage are one context, so copying a document does
-    not make its words disclosing.
+
+def disclosing_terms(documents: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that disclose an entity.
+
+    Copies of a text are one text, so copying a document does not make its
+    words disclosing.
     """
-    spark, columns = documents.sparkSession, documents.select("doc_id", "text")
-    id_type = columns.schema["doc_id"].dataType.simpleString()
-    seen_path, found_path = scratch_path(spark, "entity-contexts"), scratch_path(spark, "disclosing-terms")
-    schema = f"doc_id {id_type}, entity string, context long, terms array<long>, bucket long, n long"
-    columns.mapInArrow(_observe, schema).write.parquet(seen_path)
+    spark = documents.sparkSession
+    seen_path, pairs_path = scratch_path(spark, "entity-texts"), scratch_path(spark, "entity-words")
+    schema = "copy long, entity array<string>, near array<array<long>>, terms array<long>"
+    documents.select("text").mapInArrow(_observe, schema).write.parquet(seen_path)
     seen = spark.read.schema(schema).parquet(seen_path)
 
-    words = seen.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("of_term"))
-    total = words.agg(F.coalesce(F.sum("of_term"), F.lit(0))).first()[0] or 1
-    mentions = seen.where("entity is not null")
-    contexts = mentions.select("entity", "context", "terms").dropDuplicates(["entity", "context"])
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= MIN_CONTEXTS)
-    pairs = (
-        contexts.select("entity", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= MIN_CONTEXTS)
-        .withColumn("bucket", F.shiftrightunsigned("term", 46))
+    texts = seen.where(F.size("entity") > 0).dropDuplicates(["copy"])
+    entities = texts.select(F.explode("entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("of_entity"))
+    mentions = texts.select("copy", F.explode(F.arrays_zip("entity", "near")).alias("found")).select("copy", "found.*")
+    words = (
+        mentions.join(entities.where(F.col("of_entity") >= MIN_TEXTS), "entity")
+        .join(texts.select("copy", "terms"), "copy")
+        .select("entity", "of_entity", "near", F.explode("terms").alias("term"))
+    )
+    pairs = words.groupBy("entity", "of_entity", "term").agg(
+        F.count("*").alias("together"), F.max(F.expr("array_contains(near, term)")).alias("beside")
     )
-    information = F.log(F.col("together") * F.lit(float(total)) / (F.col("of_entity") * F.col("of_term")))
+    pairs.write.parquet(pairs_path)
+    pairs = spark.read.schema(pairs.schema).parquet(pairs_path)
+    often = pairs.where(F.col("together") >= MIN_TEXTS)
+    (terms,) = _collect(often.select("term").distinct())
+    if not len(terms):
+        return terms
+
+    total = seen.count()
+    together, of_entity = F.col("together"), F.col("of_entity")
+    alike = pairs.groupBy("entity").agg((F.sum(together * together) / F.sum(together * of_entity)).alias("alike"))
+    rarity = F.log(F.lit(float(total)) / of_entity)
+    # Among so many pairs some share texts by chance: the bound on that chance for one pair must outweigh their number.
+    share = together / F.col("of_term")
+    surprise = share * (F.log(share) + rarity) + (1 - share) * F.log((1 - share) / (1 - of_entity / F.lit(float(total))))
     told = (
-        pairs.join(entities, "entity")
-        .join(words, "bucket")
-        .where(information >= MIN_DISCLOSURE * F.log(F.lit(float(total)) / F.col("of_entity")))
-        .select("entity", "term")
+        often.join(alike, "entity")
+        .where(F.col("beside") | (F.col("alike") < MIN_ALIKE))
+        .join(_count_texts(documents, terms), "term")
+        .where(F.col("of_term") * F.when(share < 1, surprise).otherwise(rarity) >= math.log(pairs.count()))
+        .where(F.log(together * F.lit(float(total)) / (of_entity * F.col("of_term"))) >= MIN_DISCLOSURE * rarity)
     )
-    by_document = mentions.select("doc_id", "entity").distinct().join(told, "entity")
-    by_document.groupBy("doc_id").agg(F.collect_set("term").alias("terms")).write.parquet(found_path)
-    return spark.read.schema(f"doc_id {id_type}, terms array<long>").parquet(found_path)
+    return _collect(told.select("term").distinct())[0]
 
 
-def personal_spans(text: str, terms: Iterable[int] = ()) -> list[Span]:
-    """Entities of a text and, beside them, the words whose hashes are in ``terms``."""
+def personal_spans(text: str, terms: np.ndarray) -> list[Span]:
+    """Entities of a text, and all other words whose hashes are in the sorted ``terms``."""
     entities = find_entities(text)
-    told = np.array(list(terms or ()), dtype=np.int64)
-    if not entities or not len(told):
+    if not len(terms):
         return entities
     hashed = _HashedText(text, entities)
-    chosen = np.zeros(len(hashed.hashes), dtype=bool)
-    for i in range(len(entities)):
-        chosen[hashed.near(i)] = True
-    chosen &= np.isin(hashed.hashes, told)
+    chosen = terms[np.minimum(np.searchsorted(terms, hashed.hashes), len(terms) - 1)] == hashed.hashes
+    if not chosen.any():
+        return entities
     places = np.cumsum(hashed.data & 0xC0 != 0x80)
     starts, ends = places[hashed.word_starts[chosen]] - 1, places[hashed.word_ends[chosen] - 1]
     return sorted([*entities, *((int(start), TERM, int(end)) for start, end in zip(starts, ends))])
@@ -203,13 +247,6 @@ def remove_spans(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _with_terms(documents: DataFrame) -> DataFrame:
-    """Every document as a struct ``row``, with the terms that disclose its entities."""
-    terms = disclosing_terms(documents).withColumnRenamed("doc_id", "of_document")
-    rows = documents.select(F.struct("*").alias("row"))
-    return rows.join(terms, F.col("row.doc_id") == F.col("of_document"), "left").select("row", "terms")
-
-
 def sanitise(documents: DataFrame) -> DataFrame:
     """The documents without their personal data; columns and order of columns stay.
 
@@ -217,18 +254,18 @@ def sanitise(documents: DataFrame) -> DataFrame:
     null text stays null.
     """
     schema = documents.schema
+    terms = documents.sparkSession.sparkContext.broadcast(disclosing_terms(documents))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.RecordBatch.from_struct_array(batch["row"])
             texts = [
-                None if (text := value.as_py()) is None else remove_spans(text, personal_spans(text, terms.as_py()))
-                for value, terms in zip(rows["text"], batch["terms"])
+                None if (text := value.as_py()) is None else remove_spans(text, personal_spans(text, terms.value))
+                for value in batch["text"]
             ]
-            at = rows.schema.get_field_index("text")
-            yield rows.set_column(at, rows.schema.field(at), pa.array(texts, rows.schema.field(at).type))
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    cleaned = _with_terms(documents).mapInArrow(clean, schema)
+    cleaned = documents.mapInArrow(clean, schema)
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType))
     return cleaned
@@ -236,17 +273,18 @@ def sanitise(documents: DataFrame) -> DataFrame:
 
 def list_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the ``found`` spans of every whole text; a null text has none."""
+    terms = documents.sparkSession.sparkContext.broadcast(disclosing_terms(documents))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             found = [
-                [dict(zip(("start", "kind", "end"), span)) for span in personal_spans(text.as_py() or "", terms.as_py())]
-                for text, terms in zip(batch["text"], batch["terms"])
+                [dict(zip(("start", "kind", "end"), span)) for span in personal_spans(text.as_py() or "", terms.value)]
+                for text in batch["text"]
             ]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "found"])
 
-    columns = _with_terms(documents.select("doc_id", "text")).select("row.doc_id", "row.text", "terms")
+    columns = documents.select("doc_id", "text")
     id_type = columns.schema["doc_id"].dataType.simpleString()
     return columns.mapInArrow(find, f"doc_id {id_type}, found array<struct<start:int,kind:int,end:int>>")
 

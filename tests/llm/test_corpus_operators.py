@@ -253,3 +253,25 @@ def test_personal_data_and_the_name_beside_it(spark):
     assert all("[term] [email]" in clean[i] and "Quillby" not in clean[i] for i in range(6))
     assert all(clean[i] == texts[i] for i in range(6, 68))
     assert (clean[68], clean[69]) == ("call [phone] or 10.0.0.256 or [ip]", "[card]")
+
+
+def test_a_name_is_removed_wherever_it_discloses_an_address(spark):
+    rng = random.Random(9)
+    # A made-up name and address in the fixed ending of different letters, and the name in a text of its own.
+    ending = "Yours Quillby, head of the old mill by the river ask@mail.example"
+    texts = [f"{_prose(rng, 60)} {ending}" for _ in range(8)] + [f"{_prose(rng, 30)} (Quillby) {_prose(rng, 30)}"]
+    texts += [f"{_prose(rng, 60)} yours head of the old mill by the river" for _ in range(60)]
+    documents = spark.createDataFrame([(i, t, "x", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(documents).collect()}
+    expected = [text.replace("Quillby", "[term]").replace("ask@mail.example", "[email]") for text in texts]
+    assert [clean[i] for i in range(len(texts))] == expected
+
+
+def test_versions_of_one_text_keep_their_rare_words(spark):
+    rng = random.Random(10)
+    # One made-up letter in versions that differ in a word.
+    before, after = _prose(rng, 60), _prose(rng, 60)
+    texts = [f"{before} ask@mail.example {after} version{i}" for i in range(8)] + [_prose(rng, 60) for _ in range(60)]
+    documents = spark.createDataFrame([(i, t, "x", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(documents).collect()}
+    assert all(clean[i].count("[term]") <= 2 * personal_data.NEAR_WORDS + 5 for i in range(8))
