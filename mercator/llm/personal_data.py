@@ -156,19 +156,27 @@ def _collect(rows: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy()[order] for column in table.columns]
 
 
-def _count_texts(documents: DataFrame, terms: np.ndarray) -> DataFrame:
-    """In how many texts each of the sorted ``terms`` stands."""
-    shared = documents.sparkSession.sparkContext.broadcast(terms)
+def _count_texts(documents: DataFrame, terms: np.ndarray, copies: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """In how many different texts each of the sorted ``terms`` stands.
+
+    ``copies`` has the sorted digests of texts that occur more than once, and
+    how often they do. Each of n copies adds one n-th.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((terms, copies))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = shared.value
+        terms, (copied, times) = shared.value
         counts = np.zeros(len(terms))
         for batch in batches:
-            for _, hashes, row in _word_sets(batch["text"]):
+            for digests, hashes, row in _word_sets(batch["text"]):
                 at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
                 known = terms[at] == hashes
                 found = np.unique(row[known] * len(terms) + at[known])
-                counts += np.bincount(found % len(terms), minlength=len(terms))
+                weights = np.ones(len(digests))
+                if len(copied):
+                    of_copy = np.minimum(np.searchsorted(copied, digests), len(copied) - 1)
+                    weights = np.where(copied[of_copy] == digests, 1 / times[of_copy], 1.0)
+                counts += np.bincount(found % len(terms), weights[found // len(terms)], minlength=len(terms))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(terms[used]), pa.array(counts[used])], ["term", "n"])
 
@@ -206,7 +214,8 @@ def disclosing_terms(documents: DataFrame) -> np.ndarray:
     if not len(terms):
         return terms
 
-    total = seen.count()
+    copies = _collect(seen.groupBy("copy").agg(F.count("*").alias("times")).where("times > 1"))
+    total = seen.count() - int((copies[1] - 1).sum())
     together, of_entity = F.col("together"), F.col("of_entity")
     alike = pairs.groupBy("entity").agg((F.sum(together * together) / F.sum(together * of_entity)).alias("alike"))
     rarity = F.log(F.lit(float(total)) / of_entity)
@@ -216,7 +225,7 @@ def disclosing_terms(documents: DataFrame) -> np.ndarray:
     told = (
         often.join(alike, "entity")
         .where(F.col("beside") | (F.col("alike") < MIN_ALIKE))
-        .join(_count_texts(documents, terms), "term")
+        .join(_count_texts(documents, terms, copies), "term")
         .where(F.col("of_term") * F.when(share < 1, surprise).otherwise(rarity) >= math.log(pairs.count()))
         .where(F.log(together * F.lit(float(total)) / (of_entity * F.col("of_term"))) >= MIN_DISCLOSURE * rarity)
     )

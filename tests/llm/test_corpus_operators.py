@@ -275,3 +275,13 @@ def test_versions_of_one_text_keep_their_rare_words(spark):
     documents = spark.createDataFrame([(i, t, "x", len(t)) for i, t in enumerate(texts)], SCHEMA)
     clean = {r.doc_id: r.text for r in personal_data.sanitise(documents).collect()}
     assert all(clean[i].count("[term]") <= 2 * personal_data.NEAR_WORDS + 5 for i in range(8))
+
+
+def test_copies_of_a_text_do_not_hide_a_name(spark):
+    rng = random.Random(12)
+    # A made-up name beside an address, and once in a text that was copied many times.
+    texts = [f"{_prose(rng, 40)} Quillby ask@mail.example {_prose(rng, 20)}" for _ in range(6)] + [_prose(rng, 60) for _ in range(60)]
+    texts += [f"{_prose(rng, 30)} Quillby {_prose(rng, 30)}"] * 600
+    documents = spark.createDataFrame([(i, t, "x", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    clean = [r.text for r in personal_data.sanitise(documents).collect()]
+    assert len(clean) == len(texts) and not any("Quillby" in text for text in clean)
