@@ -4,9 +4,10 @@ Texts are cut where their content says so: a gear hash rolls over the bytes,
 and a new chunk starts at a word whose preceding bytes hash to zero in the
 low bits, and at every line. Text inserted or deleted somewhere therefore
 moves no cut further on, and a shared passage gives the same chunks in every
-document. Chunks are compared by digest. The document with the smallest id
-keeps a chunk; elsewhere, runs of such chunks are removed once they make up a
-passage of ``MIN_WORDS``.
+document. Neighbouring chunks that have ``MIN_WORDS`` together are a passage.
+Passages overlap and are compared by a digest over all their words, so one
+that is removed stands word for word in another document. The document with
+the smallest id keeps it.
 """
 
 from __future__ import annotations
@@ -19,34 +20,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercator.llm.text_arrays import TextRows, find_words, hash_ranges, text_rows
+from mercator.llm.text_arrays import SPACE, TextRows, find_words, hash_ranges, text_rows
 from mercator.session import scratch_path
 
 #: A word starts a chunk with a chance of one in this many (a power of two).
 WORDS_PER_CUT = 4
-#: Chunks with fewer words say too little to be compared; they go with the chunks around them.
-MIN_CHUNK_WORDS = 4
-#: Shortest run of repeated chunks that is removed.
+#: Shortest passage that is compared and removed.
 MIN_WORDS = 16
 
-_WINDOW = 32
+#: Bytes before a word that decide whether it starts a chunk (a power of two).
+_WINDOW = 8
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
 
 class Chunks(NamedTuple):
-    """Byte ranges of chunks in text order, the row of each, and its number of words."""
+    """Byte ranges of chunks in text order, the row of each, its number of words, and whether it starts a line."""
 
     starts: np.ndarray
     ends: np.ndarray
     row: np.ndarray
     words: np.ndarray
+    new_line: np.ndarray
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
-    """For each byte, the gear hash of it and the 31 bytes before it.
+    """For each byte, the gear hash of it and the bytes before it, ``_WINDOW`` in all.
 
-    The hash shifts left by one and adds a code for each byte, so a byte has
-    left it after 32 steps. Doubling the window five times gives all hashes.
+    The hash shifts left by one and adds a code for each byte. Doubling the
+    window until it is wide enough gives all hashes.
     """
     hashes, width = _GEAR[data], 1
     while width < _WINDOW:
@@ -60,7 +61,7 @@ def cut_chunks(rows: TextRows) -> Chunks:
     data, words = rows.data, find_words(rows)
     if not len(words.starts):
         none = np.empty(0, dtype=np.int64)
-        return Chunks(none, none, none, none)
+        return Chunks(none, none, none, none, none)
     first = np.ones(len(words.row), dtype=bool)
     first[1:] = words.row[1:] != words.row[:-1]
     inside = words.starts - rows.offsets[words.row] >= _WINDOW
@@ -72,17 +73,41 @@ def cut_chunks(rows: TextRows) -> Chunks:
     starts, row = words.starts[at], words.row[at]
     next_start = np.append(starts[1:], rows.offsets[-1])
     ends = np.minimum(next_start, rows.offsets[row + 1])
-    return Chunks(starts, ends, row, np.diff(np.append(at, len(words.row))))
+    return Chunks(starts, ends, row, np.diff(np.append(at, len(words.row))), (first | new_line)[at])
 
 
-def _digests(rows: TextRows, chunks: Chunks) -> np.ndarray:
-    """Digests of the chunks without the white space after them."""
-    ends = find_words(rows).ends[np.cumsum(chunks.words) - 1]
-    return hash_ranges(rows.data, chunks.starts, ends).view(np.int64)
+def find_passages(chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
+    """First chunk of each passage and the one after its last, in text order.
 
-
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``places`` (from 0, in text order) of chunks that a document with a smaller id holds too."""
+    From every chunk on, and back from every end of a line, the fewest chunks
+    that have ``MIN_WORDS``.
+    """
+    count = len(chunks.row)
+    words = np.concatenate(([0], np.cumsum(chunks.words)))
+    first = np.arange(count)
+    end = np.searchsorted(words, words[:-1] + MIN_WORDS)
+    line_end = np.append(np.flatnonzero(chunks.new_line)[1:], count) if count else first
+    back = np.searchsorted(words, words[line_end] - MIN_WORDS, side="right") - 1
+    first, end = np.concatenate((first, back)), np.concatenate((end, line_end))
+    inside = (first >= 0) & (end <= count)
+    first, end = first[inside], end[inside]
+    one_row = chunks.row[first] == chunks.row[end - 1]
+    return np.divmod(np.unique(first[one_row] * (count + 1) + end[one_row]), count + 1)
+
+
+def _digests(rows: TextRows, chunks: Chunks, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Digests of the words of passages, whatever white space is between them."""
+    space = SPACE[rows.data]
+    kept = ~space
+    kept[1:] |= ~space[:-1]
+    places = np.concatenate(([0], np.cumsum(kept)))
+    last_word = find_words(rows).ends[np.cumsum(chunks.words) - 1]
+    plain = np.where(space, np.uint8(0x20), rows.data)[kept]
+    return hash_ranges(plain, places[chunks.starts[first]], places[last_word[end - 1]]).view(np.int64)
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``places`` (from 0, in text order) of passages that a document with a smaller id holds too."""
     spark, columns = documents.sparkSession, documents.select("doc_id", "text").where("doc_id is not null")
     id_type = columns.schema["doc_id"].dataType.simpleString()
 
@@ -90,41 +115,39 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in text_rows(batch["text"]):
                 chunks = cut_chunks(rows)
-                place = np.arange(len(chunks.row)) - np.searchsorted(chunks.row, chunks.row)
-                telling = chunks.words >= MIN_CHUNK_WORDS
+                first, end = find_passages(chunks)
+                row = chunks.row[first]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_digests(rows, chunks)[telling]),
-                     batch["doc_id"].take(pa.array(chunks.row[telling] + rows.first_row)),
-                     pa.array(place[telling].astype(np.int32))],
+                    [pa.array(_digests(rows, chunks, first, end)),
+                     batch["doc_id"].take(pa.array(row + rows.first_row)),
+                     pa.array(place.astype(np.int32))],
                     ["digest", "doc_id", "place"],
                 )
 
-    chunks = columns.mapInArrow(cut, f"digest long, doc_id {id_type}, place int")
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    passages = columns.mapInArrow(cut, f"digest long, doc_id {id_type}, place int")
+    holders = passages.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     shared = holders.where("keeper < last").select("digest", "keeper")
-    repeated = chunks.join(shared, "digest").where("doc_id > keeper")
-    path = scratch_path(spark, "repeated-chunks")
+    repeated = passages.join(shared, "digest").where("doc_id > keeper")
+    path = scratch_path(spark, "repeated-passages")
     repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places")).write.parquet(path)
     return spark.read.schema(f"doc_id {id_type}, places array<int>").parquet(path)
 
 
-def remove_passages(text: str, places: np.ndarray, min_words: int = MIN_WORDS) -> str:
-    """The text without runs of the chunks at ``places`` that have ``min_words`` or more."""
+def remove_passages(text: str, places: np.ndarray) -> str:
+    """The text without its passages at ``places``."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     chunks = cut_chunks(TextRows(0, data, np.array([0, len(data)])))
-    telling = np.flatnonzero(chunks.words >= MIN_CHUNK_WORDS)
-    repeated = np.zeros(len(chunks.words) + 2, dtype=np.int8)
-    repeated[places + 1] = 1
-    together = np.flatnonzero(repeated[telling[:-1] + 1] & repeated[telling[1:] + 1])
-    for left, right in zip(telling[together], telling[together + 1]):
-        repeated[left + 1 : right + 1] = 1
-    first, last = np.flatnonzero(np.diff(repeated) == 1), np.flatnonzero(np.diff(repeated) == -1)
-    words = np.concatenate(([0], np.cumsum(chunks.words)))
-    long_enough = words[last] - words[first] >= min_words
+    first, end = find_passages(chunks)
+    change = np.zeros(len(chunks.row) + 1, dtype=np.int64)
+    np.add.at(change, first[places], 1)
+    np.add.at(change, end[places], -1)
+    edges = np.diff(np.cumsum(change) > 0, prepend=False)
+    bounds = np.flatnonzero(edges).reshape(-1, 2)
     kept, done = [], 0
-    for start, end in zip(chunks.starts[first[long_enough]].tolist(), chunks.ends[last[long_enough] - 1].tolist()):
+    for start, stop in zip(chunks.starts[bounds[:, 0]].tolist(), chunks.ends[bounds[:, 1] - 1].tolist()):
         kept.append(data[done:start].tobytes())
-        done = end
+        done = stop
     return b"".join([*kept, data[done:].tobytes()]).decode()
 
 
@@ -137,7 +160,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     left alone. A null text stays null.
     """
     schema = documents.schema
-    repeated = repeated_chunks(documents).withColumnRenamed("doc_id", "of_document")
+    repeated = repeated_passages(documents).withColumnRenamed("doc_id", "of_document")
     rows = documents.select(F.struct("*").alias("row"))
     joined = rows.join(repeated, F.col("row.doc_id") == F.col("of_document"), "left").select("row", "places")
 

@@ -101,7 +101,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte ranges, which must be in order and not overlap."""
+    """64-bit hashes of byte ranges, whose starts and ends must each be in order."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):

@@ -159,6 +159,19 @@ def test_passages_shared_by_documents_stay_once(spark, empty):
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_words_of_its_own_stay_in_a_document(spark):
+    rng = random.Random(13)
+    # Made-up forms with the same questions and short answers, and phrases that never stand together elsewhere.
+    questions = [_prose(rng, 9) for _ in range(12)]
+    texts = ["\n".join(f"{question}\nanswer{i} no{k}x{i}" for k, question in enumerate(questions)) for i in range(20)]
+    texts += [f"{question}\n{_prose(rng, 30)}" for question in questions] + ["\n".join(questions[::-1])]
+    texts += ["\n".join(questions[::-1]) + "\nlast words"]
+    documents = spark.createDataFrame([(i, t, "x", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in passages.drop_repeated_passages(documents).collect()}
+    assert [found[i] for i in range(len(texts) - 1)] == texts[:-1]
+    assert found[len(texts) - 1] == "last words"
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"aa": ["tion", "the", "ing", "er"], "bb": ["ung", "sch", "keit", "ein"]}
