@@ -5,7 +5,10 @@ import math
 
 import duckdb
 
-TABLES = ("trade_lines", "trade_files", "areas", "commodities")
+TABLES = (
+    "trade_lines", "trade_files", "areas", "commodities", "revision_files", "revision_lines",
+    "pages", "embeddings", "conversations",
+)
 
 
 def duckdb_rows(data_dir, sql):
