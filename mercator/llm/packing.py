@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mercator.llm.byte_pairs import byte_letters
-from mercator.llm.remembered import Remembered
+from mercator.llm.remembered import MAX_REMEMBERED, Remembered
 from mercator.llm.text_arrays import text_rows
 from mercator.session import scratch_path
 
@@ -59,14 +59,14 @@ class TextEncoder:
     model, all others through the whole tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = MAX_REMEMBERED):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = {byte: letter for letter, byte in byte_letters().items()}
-        self._words = Remembered(self._encode_word)
-        self._parts = Remembered(self._encode_part)
+        self._words = Remembered(self._encode_word, remembered)
+        self._parts = Remembered(self._encode_part, remembered)
 
     def _encode_part(self, part: str) -> bytes:
         written = "".join(map(self._letters.__getitem__, part.encode()))
@@ -85,20 +85,24 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def _load_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
+def _load_encoder(path: str, remembered: int) -> TextEncoder:
+    return TextEncoder(path, remembered)
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, remembered: int = MAX_REMEMBERED
+) -> DataFrame:
     """Every document's ids with the end id, cut into pieces that fit a sequence.
 
     Only documents longer than a sequence are cut. A null text counts as
     empty and gives a piece of one token. ``task`` and ``place`` number the
-    pieces of each length within the task that made them.
+    pieces of each length within the task that made them. ``remembered``
+    bounds the words whose ids a Python worker keeps, at up to 1 KB for each:
+    fewer take less memory and more time.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, places = _load_encoder(tokenizer_path), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, task, places = _load_encoder(tokenizer_path, remembered), TaskContext.get().partitionId(), defaultdict(int)
         end, width = np.array([END_ID], dtype="<u4").tobytes(), 4 * sequence_tokens
         for batch in batches:
             for group in text_rows(batch["text"]):
@@ -231,11 +235,16 @@ def make_plan(patterns: list[tuple[Pattern, int]], size: int = SEQUENCE_TOKENS)
     return Plan(np.searchsorted(table[0], np.arange(size + 2)), *table[1:])
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of all documents with the sequence and the offset they are packed at."""
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, remembered: int = MAX_REMEMBERED
+) -> DataFrame:
+    """Pieces of all documents with the sequence and the offset they are packed at.
+
+    ``remembered`` is the number of words that :func:`cut_pieces` may keep.
+    """
     spark = documents.sparkSession
     path = scratch_path(spark, "token-pieces")
-    pieces = cut_pieces(documents, tokenizer_path, sequence_tokens)
+    pieces = cut_pieces(documents, tokenizer_path, sequence_tokens, remembered)
     pieces.write.parquet(path)
     pieces = spark.read.schema(pieces.schema).parquet(path)
 
