@@ -15,6 +15,10 @@ from mercator.llm import near_copies, packing, passages, personal_data, quality
 from mercator.session import scratch_path
 
 
+#: Words that packing remembers in each Python worker: few, as the executors still hold memory of earlier stages.
+REMEMBERED_WORDS = 1 << 15
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labelled good, and are neither very short nor mostly repetition."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -38,7 +42,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their sequence and offset."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    return packing.pack_documents(docs, path, remembered=REMEMBERED_WORDS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
