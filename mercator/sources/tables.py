@@ -26,6 +26,19 @@ def read_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "trade_files")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever store Spark reads the path from."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that this library stored; empty as long as nothing was."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_delivered_text(spark: SparkSession, paths, base_path: str | None = None) -> DataFrame:
     """Read delivered text files as lines, keeping each line's source file.
 
