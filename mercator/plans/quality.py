@@ -347,7 +347,7 @@ LINE_FIELD_PROFILE_SQL = (
     "FROM report_fields GROUP BY n"
 )
 
-_REASON_SQL = (
+REASON_SQL = (
     "CASE WHEN text = '' THEN 'blank' WHEN f0 = 'country_or_area' THEN 'header' "
     "WHEN n < 10 THEN 'field_count' WHEN f0 = '' THEN 'country' "
     "WHEN NOT regexp_full_match(f1, '[0-9]{4}') THEN 'year' "
@@ -357,12 +357,12 @@ _REASON_SQL = (
 )
 
 QUARANTINE_BAD_LINES_SQL = (
-    f"WITH {CLEAN_FIELDS_SQL}, r AS (SELECT file_name, value, {_REASON_SQL} AS reason "
+    f"WITH {CLEAN_FIELDS_SQL}, r AS (SELECT file_name, value, {REASON_SQL} AS reason "
     "FROM clean_fields) SELECT * FROM r WHERE reason IS NOT NULL"
 )
 
 FILE_VALIDATION_SUMMARY_SQL = (
-    f"WITH {CLEAN_FIELDS_SQL}, r AS (SELECT file_name, n, f0, {_REASON_SQL} AS reason "
+    f"WITH {CLEAN_FIELDS_SQL}, r AS (SELECT file_name, n, f0, {REASON_SQL} AS reason "
     "FROM clean_fields), d AS (SELECT file_name, max(declared_lines) AS declared_lines "
     "FROM trade_files GROUP BY file_name) SELECT r.file_name, count(*) AS lines, "
     "count(*) FILTER (WHERE f0 = 'country_or_area') AS header_lines, "

@@ -25,6 +25,11 @@ def enriched_trades(lines: DataFrame, areas: DataFrame, commodities: DataFrame)
     codes, broadcast after a size check; names and codes must match
     exactly, else the added columns are NULL.
     """
+    return add_reference_data(valid_trades(lines, include_totals=True), areas, commodities)
+
+
+def add_reference_data(trades: DataFrame, areas: DataFrame, commodities: DataFrame) -> DataFrame:
+    """The columns of the enriched table for trades typed like :func:`valid_trades` types them."""
     area_list = broadcast_reference(
         areas.select(F.col("area_name").alias("country_or_area"), "area_code", "region")
     )
@@ -35,8 +40,7 @@ def enriched_trades(lines: DataFrame, areas: DataFrame, commodities: DataFrame)
             F.col("category").alias("listed_category"),
         )
     )
-    valid = valid_trades(lines, include_totals=True)
-    joined = valid.join(area_list, "country_or_area", "left").join(commodity_list, "comm_code", "left")
+    joined = trades.join(area_list, "country_or_area", "left").join(commodity_list, "comm_code", "left")
     return joined.select(
         "file_name",
         "country_or_area",
