@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercator.operators.bounded_trimming import trimmed_means_within
 from mercator.operators.parse import VALID_LINES_SQL, split_lines, valid_trades
 from mercator.operators.quantiles import exact_median
 from mercator.operators.trimming import trimmed_means
@@ -40,6 +41,15 @@ def trimmed_mean_price_by_year(lines: DataFrame, sigmas: float = TRIM_SIGMAS) ->
     return trimmed_means(values, "year", "price", sigmas)
 
 
+def trimmed_mean_price_by_year_fast(lines: DataFrame, sigmas: float = TRIM_SIGMAS) -> DataFrame:
+    """The trimmed mean with limits up to 0.005 standard deviations off, for years too large for exact rounds.
+
+    A year's values are reduced to cells on the executors and trimmed there;
+    see :mod:`mercator.operators.bounded_trimming`.
+    """
+    return trimmed_means_within(valid_trades(lines).select("year", "price"), "year", "price", sigmas)
+
+
 def approx_distinct_commodities_by_country(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commodity codes per country."""
     return (
@@ -87,6 +97,10 @@ def run_trimmed_mean_price_by_year(spark: SparkSession, data_dir: str) -> DataFr
     return trimmed_mean_price_by_year(read_trade_lines(spark, data_dir))
 
 
+def run_trimmed_mean_price_by_year_fast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trimmed_mean_price_by_year_fast(read_trade_lines(spark, data_dir))
+
+
 def run_approx_distinct_commodities_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_commodities_by_country(read_trade_lines(spark, data_dir))
 
