@@ -352,6 +352,21 @@ def all_reports_run(
     return spark.createDataFrame(results, "report string, status string, lines bigint")
 
 
+def run_one_report(
+    spark: SparkSession,
+    data_dir: str,
+    report: str = "mean_export_price_by_year",
+    country: str = REPORT_AREA,
+    flow: str = DEFAULT_FLOW,
+    year: str = DEFAULT_YEAR,
+) -> DataFrame:
+    """The text lines of any one standard report; parameters that it doesn't take change nothing."""
+    texts = report_texts(read_trade_lines(spark, data_dir), country, flow, year)
+    if report not in texts:
+        raise ValueError(f"unknown report {report!r}; known are " + ", ".join(texts))
+    return texts[report]()
+
+
 def run_all_reports_run(
     spark: SparkSession,
     data_dir: str,
@@ -420,6 +435,12 @@ COUNT_REPORT_TEXT_SQL = (
 )
 
 
+ONE_REPORT_SQL = (
+    f"WITH m AS ({MEAN_EXPORT_PRICE_BY_YEAR_SQL}) SELECT row_number() OVER (ORDER BY year) AS line_no, year || chr(9) || "
+    r"regexp_replace(CAST(mean_price AS VARCHAR), '\.0$', '') AS line FROM m"
+)
+
+
 def _mean_status_sql(flow_filter: str) -> str:
     kept = (
         f"WITH {REPORT_FIELDS_SQL} SELECT f1, f5 FROM report_fields WHERE n >= 10 AND f0 = '{REPORT_AREA}' "

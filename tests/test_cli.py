@@ -44,3 +44,18 @@ def test_standard_reports_as_sorted_text(spark, tmp_path, monkeypatch):
 def test_option_that_a_job_does_not_take_is_rejected():
     with pytest.raises(SystemExit):
         cli.main(["transactions_by_year", "--data", "/nowhere", "--country", "Brazil"])
+
+
+def test_one_report_by_name(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([("f", f"Chile;{year};1;x;Export;5;1;No;7;a") for year in (2011, 2009, 2010)], "file_name string, value string")
+    lines.write.parquet(str(tmp_path / "trade_lines.parquet"))
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    out = str(tmp_path / "means")
+    job = ["one_report", "--data", str(tmp_path), "--out", out, "--report"]
+    assert cli.main([*job, "mean_price_by_year", "--country", "Chile", "--year", "unused"]) == 0
+    assert [row.value for row in spark.read.text(out).collect()] == ["2009\t5", "2010\t5", "2011\t5"]
+    with pytest.raises(SystemExit):
+        cli.main([*job, "no_such_report"])
+    with pytest.raises(ValueError):
+        reports.run_one_report(spark, str(tmp_path), "no_such_report")
+    assert spark.read.text(out).count() == 3

@@ -1,6 +1,7 @@
 """Delivered text files in, report files out."""
 
 import os
+from pathlib import Path
 
 from conftest import lines_frame
 from mercator.plans import reports
@@ -78,3 +79,18 @@ def test_files_follow_partitions_not_tasks(spark, workdir):
     write_partitioned(spark.range(0, 4000, 1, 16).selectExpr("id", "id % 3 as part"), f"{workdir}/parts", ("part",))
     files = [name for _, _, names in os.walk(f"{workdir}/parts") for name in names if name.startswith("part-")]
     assert len(files) == 3
+
+
+def test_order_by_keys_compares_code_points(spark):
+    from mercator.operators.aggregates import order_by_keys
+
+    keys = [("b", "B"), ("a", "é"), ("a", "z"), ("a", "Z"), ("B", "x"), ("", "x"), ("a", "")]
+    rows = spark.createDataFrame(keys * 3, "year string, country string").repartition(5)
+    assert [tuple(r) for r in order_by_keys(rows, "year", "country").collect()] == sorted(keys * 3)
+
+
+def test_report_lines_are_written_in_order(spark, workdir):
+    numbered = spark.range(1, 5001).selectExpr("id AS line_no", "CAST(id AS string) AS line").repartition(7, "line")
+    write_report(numbered, f"{workdir}/ordered")
+    (part,) = Path(workdir, "ordered").glob("part-*")
+    assert part.read_text().split() == [str(n) for n in range(1, 5001)]
