@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: The sample behind each dictionary: so many documents, and so many characters of each, at most.
+#: The sample behind each dictionary: pieces of so many documents, and of so many characters each, at most.
 SAMPLE_DOCUMENTS = 96
 SAMPLE_CHARS = 2048
 BLOCK_BYTES = 4096
@@ -29,8 +29,7 @@ MIN_MARGIN = 0.01
 #: Bytes of difference that make a language e times less likely, for the score.
 _BYTES_PER_E = 4.0
 UNKNOWN = "und"
-#: Compression levels of long and of short texts, which need a closer search for matches.
-_LEVEL, _SHORT_LEVEL, _SHORT_BYTES = 3, 12, 1024
+_LEVEL = 9
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -45,14 +44,17 @@ def _hold_out(doc_id: Column) -> Column:
 def fit_dictionaries(documents: DataFrame) -> dict[str, bytes]:
     """Sample text of every language in ``documents`` (``doc_id``, ``text``, ``lang``).
 
-    The sample is bounded by ``SAMPLE_DOCUMENTS`` and ``SAMPLE_CHARS`` and
-    holds the documents whose ids have the smallest hashes. Rows without text
-    or language take no part. The most frequent language comes first.
+    The sample is bounded by ``SAMPLE_DOCUMENTS`` and ``SAMPLE_CHARS``. It is
+    taken from the documents whose ids have the smallest hashes; these hashes
+    also say where in the whole text a piece begins. Rows without text or
+    language take no part. The most frequent language comes first.
     """
     rows = documents.where("text is not null and lang is not null and trim(text) != ''")
     order = Window.partitionBy("lang").orderBy("place", "sample")
+    place = F.xxhash64("doc_id")
+    start = F.pmod(place, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     sampled = (
-        rows.select("lang", F.xxhash64("doc_id").alias("place"), F.substring("text", 1, SAMPLE_CHARS).alias("sample"))
+        rows.select("lang", place.alias("place"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("sample"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
         .collect()
@@ -68,13 +70,12 @@ class Identifier:
     """Compares compressed sizes under each language's dictionary."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self._long = {lang: self._compressor(content, _LEVEL) for lang, content in dictionaries.items()}
-        self._short = {lang: self._compressor(content, _SHORT_LEVEL) for lang, content in dictionaries.items()}
+        self._compressors = {lang: self._compressor(content) for lang, content in dictionaries.items()}
 
     @staticmethod
-    def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        data.precompute_compress(level=level)
+        data.precompute_compress(level=_LEVEL)
         return zstandard.ZstdCompressor(dict_data=data, write_content_size=False)
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
@@ -83,12 +84,11 @@ class Identifier:
         A null text or one without a letter is ``und`` with score 0. Equal
         sizes go to the language with more documents.
         """
-        if not text or not self._long or not any(map(str.isalpha, text)):
+        if not text or not self._compressors or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = _letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        compressors = self._short if len(data) < _SHORT_BYTES else self._long
-        sizes = {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in compressors.items()}
+        sizes = {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in self._compressors.items()}
         best, *others = sorted(sizes, key=sizes.__getitem__)
         score = 1 / sum(math.exp((sizes[best] - size) / _BYTES_PER_E) for size in sizes.values())
         return best, score, not others or sizes[others[0]] >= sizes[best] * (1 + MIN_MARGIN)
