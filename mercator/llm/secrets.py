@@ -44,6 +44,9 @@ ALLOWED = (
     r"^/?([A-Za-z_-]+/){2,}",
 )
 
+_SPAN = "struct<start:int,kind:int,end:int,found:string>"
+#: Results that a list takes before a new one is begun.
+_SLICE = 256
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 
 
@@ -52,6 +55,30 @@ def _bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _scan(items: Column, start: Column, step, kind: str) -> Column:
+    """What ``step`` makes of each item and the state before it, as (state, list of 0 or 1 results), all in one list.
+
+    Lists are copied when they grow, so results are gathered in slices of
+    bounded length, which are joined once at the end.
+    """
+    slices = F.transform(
+        F.when(F.size(items) > 0, F.sequence(F.lit(0), F.size(items) - 1, F.lit(_SLICE))).otherwise(F.array().cast("array<int>")),
+        lambda i: F.slice(items, i + 1, _SLICE),
+    )
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(state: Column, item: Column) -> Column:
+        after = lambda made: F.struct(made["state"].alias("state"), F.concat(state["made"], made["made"]).alias("made"))
+        return _bind(step(state["state"], item), after)
+
+    def add_slice(state: Column, part: Column) -> Column:
+        whole = F.aggregate(part, F.struct(state["state"].alias("state"), none.alias("made")), add)
+        return _bind(whole, lambda w: F.struct(w["state"].alias("state"), F.concat(state["made"], F.array(w["made"])).alias("made")))
+
+    first = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("made"))
+    return F.aggregate(slices, first, add_slice, lambda state: F.flatten(state["made"]))
+
+
 def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
     """Start, kind, end and text of every match that ``keep`` accepts, positions in code points.
 
@@ -59,16 +86,13 @@ def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
     and their lengths add up to the positions.
     """
     pieces = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,found:string>>")
+    none = F.array().cast(f"array<{_SPAN}>")
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
+    def step(at: Column, piece: Column) -> Column:
+        start = at + piece["gap"]
         end = start + F.length(piece["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["match"].alias("found"))
-        spans = F.concat(state["spans"], F.array(span))
-        if keep is not None:
-            spans = F.when(keep(piece["match"]), spans).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["match"].alias("found")))
+        return F.struct(end.alias("state"), (span if keep is None else F.when(keep(piece["match"]), span).otherwise(none)).alias("made"))
 
     def place(found: Column) -> Column:
         pairs = F.zip_with(
@@ -76,11 +100,33 @@ def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
             found["matches"],
             lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")),
         )
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+        return _bind(pairs, lambda p: _scan(p, F.lit(0), step, _SPAN))
 
     return F.when(text.rlike(pattern), _bind(pieces, place)).otherwise(none)
 
 
+def _apart(spans: Column, random: int) -> Column:
+    """Sorted spans without those of kind ``random`` that overlap another kind.
+
+    One pass from the left knows how far the other spans so far reach, one from
+    the right where the next of them starts.
+    """
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def from_left(reach: Column, span: Column) -> Column:
+        other = span["kind"] != random
+        made = F.when(other | (span["start"] >= reach), F.array(span)).otherwise(none)
+        return F.struct(F.when(other, F.greatest(reach, span["end"])).otherwise(reach).alias("state"), made.alias("made"))
+
+    def from_right(next_start: Column, span: Column) -> Column:
+        other = span["kind"] != random
+        made = F.when(other | (span["end"] <= next_start), F.array(span)).otherwise(none)
+        return F.struct(F.when(other, span["start"]).otherwise(next_start).alias("state"), made.alias("made"))
+
+    left = _scan(spans, F.lit(0), from_left, _SPAN)
+    return _bind(F.reverse(left), lambda s: F.reverse(_scan(s, F.lit(2**31 - 1), from_right, _SPAN)))
+
+
 def window_bits(candidate: Column) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``WINDOW`` neighbouring characters.
 
@@ -138,7 +184,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the secrets of each whole text, as sorted spans in code points, ends exclusive.
 
     ``base`` holds what the patterns find. ``spans`` adds random strings that
-    touch none of those. A null or empty text has no secrets.
+    touch none of those. A null or empty text has no secrets. Time grows in
+    proportion to a text's matches.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -148,11 +195,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     patterns = F.concat(_spans(text, ASSIGN, 0, assigned), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
 
     def with_random(base: Column) -> Column:
-        def apart(span: Column) -> Column:
-            return ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+        def merge(random: Column) -> Column:
+            both = _bind(F.array_sort(F.concat(base, random)), lambda spans: _apart(spans, KINDS.index("random")))
+            return F.struct(base.alias("base"), F.when(F.size(random) > 0, both).otherwise(base).alias("spans"))
 
-        random = F.filter(_spans(text, CANDIDATE, 3, _is_random), apart)
-        return F.struct(base.alias("base"), F.array_sort(F.concat(base, random)).alias("spans"))
+        return _bind(_spans(text, CANDIDATE, 3, _is_random), merge)
 
     found = _bind(F.array_sort(patterns), with_random)
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.base", "found.spans")

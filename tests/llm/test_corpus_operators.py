@@ -298,3 +298,25 @@ def test_copies_of_a_text_do_not_hide_a_name(spark):
     documents = spark.createDataFrame([(i, t, "x", len(t)) for i, t in enumerate(texts)], SCHEMA)
     clean = [r.text for r in personal_data.sanitise(documents).collect()]
     assert len(clean) == len(texts) and not any("Quillby" in text for text in clean)
+
+
+def test_many_secrets_in_one_text_equal_the_plain_patterns(spark):
+    rng = random.Random(8)
+    make = [
+        lambda: "".join(rng.choices("0123456789abcdef", k=30)), lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=26)),
+        lambda: "token=" + "".join(rng.choices(string.ascii_letters, k=rng.randint(4, 9))), lambda: "AKIA" + "".join(rng.choices("ABC123", k=16)),
+        lambda: "é🙂 word", lambda: "secret: " + "".join(rng.choices(string.ascii_letters + string.digits, k=30)),
+    ]  # made-up values
+    texts = [" ".join(rng.choice(make)() for _ in range(many)) for many in (5, 700, 20_000)]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        text = texts[row.doc_id]
+        base = [(m.start(), 0, m.end()) for m in re.finditer(secrets.ASSIGN, text)
+                if len(m[1]) >= secrets.MIN_ASSIGNED_CHARS]
+        base += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]{16,}", text)]
+        base += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]{24,}", text)]
+        assert [(s.start, s.kind, s.end) for s in row.base] == sorted(base)
+        added = [(s.start, s.kind, s.end) for s in row.spans if s.kind == 3]
+        assert sorted(base + added) == [(s.start, s.kind, s.end) for s in row.spans]
+        covered = {at for start, _, end in base for at in range(start, end)}
+        assert added and not any(at in covered for start, _, end in added for at in range(start, end))
