@@ -109,6 +109,31 @@ def export_change_decomposition(exports: DataFrame) -> DataFrame:
     )
 
 
+def export_survival_by_country(exports: DataFrame) -> DataFrame:
+    """How long newly begun exports of a commodity last: the share that survives each number of years.
+
+    A spell is a longest run of calendar years with exports of a commodity.
+    Spells since the first year of all may have begun earlier and are left out;
+    those that reach the last year haven't ended, but count as at risk. Each
+    year's survival is the one before times the share of spells at risk that
+    did not end.
+    """
+    years = exports.where("price > 0").select("country_or_area", "comm_code", F.col("year").cast("int").alias("y")).distinct()
+    first, last = years.agg(F.min("y"), F.max("y")).first()
+    in_turn = Window.partitionBy("country_or_area", "comm_code").orderBy("y")
+    runs = years.withColumn("run", F.col("y") - F.row_number().over(in_turn))
+    spells = runs.groupBy("country_or_area", "comm_code", "run").agg(F.min("y").alias("begin"), F.max("y").alias("end"))
+    lengths = spells.where(F.col("begin") != F.lit(first)).groupBy("country_or_area", (F.col("end") - F.col("begin") + 1).alias("years")).agg(
+        F.count(F.lit(1)).alias("spells"), F.count_if(F.col("end") != F.lit(last)).alias("ended")
+    )
+    every = lengths.groupBy("country_or_area").agg(F.explode(F.sequence(F.lit(1), F.max("years"))).alias("years"))
+    filled = every.join(lengths, ["country_or_area", "years"], "left").na.fill(0, ["spells", "ended"])
+    upwards = Window.partitionBy("country_or_area").orderBy("years")
+    at_risk = F.sum("spells").over(Window.partitionBy("country_or_area").orderBy(F.desc("years")))
+    lasting = F.product(1 - F.col("ended") / F.col("at_risk")).over(upwards)
+    return filled.withColumn("at_risk", at_risk).select("country_or_area", "years", "at_risk", "ended", lasting.alias("survival"))
+
+
 def run_country_export_fitness(spark: SparkSession, data_dir: str, pairs_path: str | None = None) -> DataFrame:
     """Write which countries are strong in which categories, and score the countries."""
     path = pairs_path or scratch_path(spark, "strong-categories")
@@ -120,6 +145,10 @@ def run_export_change_decomposition(spark: SparkSession, data_dir: str) -> DataF
     return export_change_decomposition(export_lines(read_trade_lines(spark, data_dir)))
 
 
+def run_export_survival_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_survival_by_country(export_lines(read_trade_lines(spark, data_dir)))
+
+
 # Reference SQL (DuckDB, over views named as the tables).
 
 _EXPORTS_SQL = (
@@ -143,3 +172,13 @@ e AS (SELECT f0, y, coalesce(sum(v) FILTER (WHERE v0 IS NULL), 0) AS entered_val
 SELECT f0 AS country_or_area, lpad(CAST(y AS VARCHAR), 4, '0') AS year, n.v - o.v AS value_change, entered_value, dropped_value, volume_effect, price_effect
 FROM e JOIN t n USING (f0, y) JOIN t o ON o.f0 = e.f0 AND o.y = e.y - 1
 """
+
+EXPORT_SURVIVAL_BY_COUNTRY_SQL = f"""
+WITH {_EXPORTS_SQL}, y AS (SELECT DISTINCT f0, f2, CAST(f1 AS INTEGER) AS y FROM x WHERE isfinite(v) AND v > 0),
+r AS (SELECT *, y - row_number() OVER (PARTITION BY f0, f2 ORDER BY y) AS r FROM y),
+s AS (SELECT f0, max(y) - min(y) + 1 AS d, max(y) < (SELECT max(y) FROM y) AS ended FROM r GROUP BY f0, f2, r HAVING min(y) > (SELECT min(y) FROM y)),
+d AS (SELECT f0, unnest(range(1, max(d) + 1)) AS years FROM s GROUP BY f0),
+c AS (SELECT d.f0, d.years, count(*) AS at_risk, count(*) FILTER (WHERE s.ended AND s.d = d.years) AS ended
+  FROM d JOIN s ON s.f0 = d.f0 AND s.d >= d.years GROUP BY ALL)
+SELECT f0 AS country_or_area, CAST(years AS INTEGER) AS years, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY f0 ORDER BY years) AS survival FROM c
+"""

@@ -62,3 +62,17 @@ def test_one_change_by_hand(spark):
 def test_revision_chains_match_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(revision_chains.run_revision_chain_effect(spark, data_dir), data_dir, revision_chains.REVISION_CHAIN_EFFECT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_survival_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(export_structure.run_export_survival_by_country(spark, data_dir), data_dir, export_structure.EXPORT_SURVIVAL_BY_COUNTRY_SQL)
+
+
+def test_survival_by_hand(spark):
+    spells = {"1": (2000, 2001), "2": (2001, 2002, 2004), "3": (2003,), "4": (2002, 2003, 2004)}
+    rows = [f"A;{year};{code};c;Export;1;1;kg;1;k" for code, years in spells.items() for year in years]
+    found = export_structure.export_survival_by_country(export_structure.export_lines(lines_frame(spark, rows * 2)))
+    assert [tuple(r) for r in found.orderBy("years").collect()] == [("A", 1, 4, 1, 0.75), ("A", 2, 2, 1, 0.375), ("A", 3, 1, 0, 0.375)]
+    assert export_structure.export_survival_by_country(export_structure.export_lines(lines_frame(spark, [""]))).count() == 0
