@@ -2,11 +2,11 @@
 
 How full sequences can get depends only on how many pieces there are of each
 length, so the plan is made on that histogram: a configuration linear program
-whose patterns say which lengths share a sequence. It is solved by
+whose patterns say which lengths share a sequence. It is solved in fractions by
 multiplicative weights. Each step prices the lengths, higher the further one
-lags behind, lets a knapsack dynamic program find the patterns worth most at
-these prices, and uses each of them a whole number of times. Single pieces
-that fill no whole sequence are placed by best fit. Spark then deals the
+lags behind, and lets a knapsack dynamic program find the patterns worth most
+at these prices. The solution is then rounded to whole sequences, and best
+fit places the pieces that this leaves over. Spark then deals the
 pieces of each length out to the places of the plan.
 """
 
@@ -37,9 +37,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
-#: Steps of the multiplicative-weights solution, and how strongly the price of a length falls as it is packed.
+#: Steps of the multiplicative-weights solution, and how strongly the price of a length rises as it lags behind.
 STEPS = 12
 _PULL = 0.5
+#: Patterns worth this share of the best are used before the last step; lengths without one grow dearer.
+_NEARLY_BEST = 1 - 1e-9
+#: Shares of the demand for a length that are rounding errors.
+_LEAST = 1e-9
+#: Share of all tokens that the fractional solution may leave to best fit.
+_REST = 0.002
 
 #: Words that need no normalising but lower case: ASCII, and Latin letters made of one code point each.
 _LATIN = regex.compile(r"[\x21-\x7e\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+")
@@ -148,46 +154,95 @@ class Plan(NamedTuple):
         return self.sequence[run] + sequence, self.offset[run] + slot * length
 
 
-def _fill(prices: np.ndarray, size: int) -> list[int]:
-    """For each capacity, a length of the most valuable filling that leaves no room; 0 where there is none."""
-    value, take = np.full(size + 1, -np.inf), [0] * (size + 1)
-    value[0] = 0
+def _knapsack(prices: np.ndarray, size: int) -> tuple[np.ndarray, list[int]]:
+    """For each capacity, the highest price of a filling and the length to put in first; 0 leaves one token empty."""
+    value, take = np.zeros(size + 1), [0] * (size + 1)
     for capacity in range(1, size + 1):
-        worth = value[capacity - 1 :: -1] + prices[1 : capacity + 1]
+        worth = value[:capacity] + prices[capacity:0:-1]
         best = int(worth.argmax())
-        if worth[best] > -np.inf:
-            value[capacity], take[capacity] = worth[best], best + 1
-    return take
+        value[capacity] = value[capacity - 1]
+        if worth[best] > value[capacity]:
+            value[capacity], take[capacity] = worth[best], capacity - best
+    return value, take
+
+
+class Fractional(NamedTuple):
+    """How many sequences use each pattern, in fractions, and a number of sequences that no packing goes below."""
+
+    uses: dict[tuple[tuple[int, int], ...], float]
+    bound: float
+
+
+def solve_fractional(counts: np.ndarray, size: int = SEQUENCE_TOKENS, steps: int = STEPS) -> Fractional:
+    """Solve the configuration linear program: as few sequences as can hold ``counts[n]`` pieces of each length n.
+
+    Every length has a price, its size times a weight. After each step a
+    weight grows exponentially with how far its length lags behind the share
+    of the demand due by then. The knapsack program gives the filling that is
+    worth most at these prices for the room beside each length, and each
+    length behind takes its own such pattern for what it lacks, as far as the
+    demand for the other lengths in it goes. Before the last step only the
+    best patterns count; after it the rest is priced again until next to
+    nothing is left. Prices divided by the worth of the best pattern solve the dual
+    program, hence the bound. The work depends on ``size`` and ``steps``,
+    whatever the counts.
+    """
+    demand, lengths = counts.astype(float), np.arange(size + 1)
+    least = _LEAST * demand
+    left, uses, bound, step = demand.tolist(), defaultdict(float), 0.0, 0
+    # Long pieces are harder to place, so they start a little dearer.
+    weights = 1 + lengths / size / 100
+    mean = np.zeros(size + 1)
+    while lengths @ left > _REST * (lengths @ demand):
+        open_ = np.array(left) > 0
+        step = min(step + 1, steps)
+        prices = np.where(open_, lengths * weights, -np.inf)
+        value, take = _knapsack(prices, size)
+        mean += lengths * weights / value[size]
+        due = 1 - step / steps
+        good = prices + value[::-1] >= (_NEARLY_BEST * value[size] if step < steps else 0)
+        for lead in np.flatnonzero(open_ & good)[::-1].tolist():
+            behind = left[lead] - demand[lead] * due
+            if behind <= 0:
+                continue
+            pattern, room = Counter([lead]), size - lead
+            while room:
+                if take[room]:
+                    pattern[take[room]] += 1
+                room -= take[room] or 1
+            used = min(behind / pattern[lead], *(left[n] / many for n, many in pattern.items()), behind)
+            if used > 0:
+                uses[tuple(sorted(pattern.items()))] += used
+                for n, many in pattern.items():
+                    left[n] -= many * used
+                    if left[n] <= least[n]:
+                        left[n] = 0.0
+        weights *= np.exp(_PULL * (np.array(left) / np.maximum(demand, 1) - due))
+    halves = np.sign(2 * lengths - size) + 1  # no sequence holds two pieces of more than half its size
+    for prices in (lengths, halves, mean):
+        value, _ = _knapsack(np.where(demand > 0, prices, -np.inf), size)
+        bound = max(bound, float(demand @ prices) / max(value[size], _LEAST))
+    return Fractional(dict(uses), bound)
 
 
 def choose_patterns(counts: np.ndarray, size: int = SEQUENCE_TOKENS) -> list[tuple[Pattern, int]]:
     """Patterns (how many pieces of each length) and how many sequences use each, covering ``counts`` exactly.
 
-    ``counts[n]`` is the number of pieces of length n. A length's price is
-    its size times a weight that falls exponentially with the share of it
-    already packed. Each step completes every length that is left with the
-    best filling at these prices and takes its part of the demand, rounded to
-    whole sequences. The work is bounded by ``size`` and the steps, whatever
-    the counts.
+    The fractional solution is rounded down and best fit places the rest, or
+    it is first rounded up where the pieces last, the largest fractions
+    first: whichever takes fewer sequences.
     """
-    counts = counts.astype(np.int64)
-    left, patterns, lengths = counts.tolist(), [], np.arange(size + 1)
-    for step in range(STEPS):
-        share = 1 - np.array(left) / np.maximum(counts, 1)
-        take = _fill(np.where(np.array(left) > 0, lengths * np.exp(-_PULL * share), -np.inf), size)
-        for lead in range(size, 0, -1):
-            if not left[lead] or (lead < size and not take[size - lead]):
-                continue
-            pattern, rest = Counter([lead]), size - lead
-            while rest:
-                pattern[take[rest]] += 1
-                rest -= take[rest]
-            uses = min(-(-left[lead] // (STEPS - step)), *(left[n] // many for n, many in pattern.items()), left[lead])
+    ordered = sorted(solve_fractional(counts, size).uses.items(), key=lambda item: (-(item[1] % 1), item[0]))
+    left, patterns, plans = counts.astype(np.int64).tolist(), [], []
+    for up in (0, 1):
+        for pattern, fraction in ordered:
+            uses = min(up or int(fraction), *(left[n] // many for n, many in pattern), left[pattern[0][0]])
             if uses:
                 patterns.append((dict(pattern), uses))
-                for n, many in pattern.items():
+                for n, many in pattern:
                     left[n] -= many * uses
-    return patterns + _best_fit(left, size)
+        plans.append(patterns + _best_fit(left.copy(), size))
+    return min(plans, key=lambda plan: sum(uses for _, uses in plan))
 
 
 def _best_fit(left: list[int], size: int) -> list[tuple[Pattern, int]]:
