@@ -66,6 +66,12 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, done))
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number is at most 255; zeros before it, however many, change nothing."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def passes_luhn(digits: str) -> bool:
     """The check-digit rule of card numbers."""
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -75,7 +81,7 @@ def passes_luhn(digits: str) -> bool:
 def find_entities(text: str) -> list[Span]:
     """Start, kind and end of all personal data in a text, sorted; positions in code points."""
     found = list(_emails(text))
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m.groups())]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14:
             digits = _NOT_DIGIT.sub("", match[0])
@@ -307,9 +313,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string")))
         return F.array_join(parts, ",")
 
-    counts = [
-        F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
-        for kind in range(TERM)
-    ]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = map(count, range(TERM))
     base = F.filter("found", lambda s: s["kind"] != TERM)
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))

@@ -268,6 +268,19 @@ def test_personal_data_and_the_name_beside_it(spark):
     assert (clean[68], clean[69]) == ("call [phone] or 10.0.0.256 or [ip]", "[card]")
 
 
+def test_personal_data_is_counted_by_kind(spark, workdir):
+    # Made-up addresses and numbers, more than one of a kind, in any order.
+    texts = [
+        "10.0.0.1 and 10.0.0.2, then ask@mail.example", "4111 1111 1111 1111", "a@b.example c@d.example +1 (944) 555-6250",
+        "0" * 5000 + "10.0.0.1", "9" * 5000 + ".0.0.1", None,
+    ]
+    path = f"{workdir}/documents.parquet"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    found = personal_data.document_personal_data(spark, workdir).orderBy("doc_id").collect()
+    counts = [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found]
+    assert counts == [(1, 2, 0, 0), (0, 0, 1, 0), (2, 0, 0, 1), (0, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_a_name_is_removed_wherever_it_discloses_an_address(spark):
     rng = random.Random(9)
     # A made-up name and address in the fixed ending of different letters, and the name in a text of its own.
