@@ -143,7 +143,8 @@ def _first_rows(blocks: DataFrame, anchors: DataFrame, k: int, same_label: bool)
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
     )
     placed = blocks.withColumn("slot", F.pmod(F.hash("block"), F.lit(slots))).drop("block")
-    found = placed.join(asked, ["dims", "slot"]).mapInArrow(_search(k, same_label), _FOUND)
+    # Each block of anchors is repeated for every slot, which estimates of its size miss, so it must not be broadcast.
+    found = placed.join(asked.hint("merge"), ["dims", "slot"]).mapInArrow(_search(k, same_label), _FOUND)
     best = Window.partitionBy("anchor_id", "positive").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 

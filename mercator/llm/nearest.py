@@ -156,7 +156,8 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
     )
     placed = blocks.withColumn("slot", F.pmod(F.hash("block"), F.lit(slots))).drop("block")
-    found = placed.join(asked, ["dims", "slot"]).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    # Each block of queries is repeated for every slot, which estimates of its size miss, so it must not be broadcast.
+    found = placed.join(asked.hint("merge"), ["dims", "slot"]).mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

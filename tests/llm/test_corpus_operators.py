@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from mercator.llm import (
     byte_pairs,
+    hard_negatives,
     languages,
     near_copies,
     nearest,
@@ -197,6 +198,16 @@ def test_top_k_equals_scoring_everything(spark):
         assert [found[query, rank] for rank in range(1, 6)] == [(i, scores[i]) for i in order]
 
 
+def test_searches_never_broadcast_the_repeated_queries(spark):
+    rows = [(i, i % 3, [i % 7 / 7, i % 5 / 5]) for i in range(200)]
+    vectors = hard_negatives.labelled_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+    asked = vectors.where("vec_id % 50 = 0")
+    for found in (nearest.search_top_k(vectors, asked, 5), hard_negatives.mine_hard_negatives(vectors, asked)):
+        found.collect()
+        joins = re.findall(r"(\w+Join) \[dims#\d+, slot#", found._jdf.queryExecution().executedPlan().toString())
+        assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_secrets_and_random_strings(spark):
     # Made-up credentials.
     texts = ['api_key = "abcdef1"', "token: ab secret=token:abcdefgh", "AKIA" + "A1" * 8, "f0" * 12, None, "🙂 Qx7Lp2Zk9Vb4Nw8Rt3Yh6Mc1"]
