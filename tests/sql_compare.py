@@ -43,3 +43,9 @@ def assert_same(spark_df, data_dir, sql):
     assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
     mismatched = [(a, b) for a, b in zip(left, right) if a != b]
     assert not mismatched, mismatched[:5]
+
+
+def steps_before_shuffle(frame, key):
+    """The steps from a scan to the first shuffle by ``key`` in a physical plan, and how many shuffles it has."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split(f"Exchange hashpartitioning({key}#", 1)[1].split("FileScan", 1)[0], plan.count("Exchange hashpartitioning(")
