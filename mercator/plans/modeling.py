@@ -285,21 +285,23 @@ _MAD_SCALE = 1.4826
 _SCORE_ACCURACY = 100
 
 
-def _robust_stats(frame: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Per group and measure: lines, median and scaled median absolute
-    deviation of the log measures, from quantile sketches."""
-    medians = frame.groupBy(*keys).agg(
-        *[F.count(f"_l_{m}").alias(f"{prefix}n_{m}") for m in _MEASURES.values()],
-        *[F.percentile_approx(f"_l_{m}", 0.5, _SCORE_ACCURACY).alias(f"{prefix}med_{m}") for m in _MEASURES.values()],
+def _with_robust_stats(frame: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Add, for each measure, its group's count, median and scaled median
+    absolute deviation of the log measure, from quantile sketches."""
+    group = Window.partitionBy(*keys)
+    medians = frame.select(
+        "*",
+        *[F.count(f"_l_{m}").over(group).alias(f"{prefix}n_{m}") for m in _MEASURES.values()],
+        *[F.percentile_approx(f"_l_{m}", 0.5, _SCORE_ACCURACY).over(group).alias(f"{prefix}med_{m}") for m in _MEASURES.values()],
     )
-    spread = frame.join(medians, keys).groupBy(*keys).agg(
+    return medians.select(
+        "*",
         *[
-            (F.percentile_approx(F.abs(F.col(f"_l_{m}") - F.col(f"{prefix}med_{m}")), 0.5, _SCORE_ACCURACY) * _MAD_SCALE)
+            (F.percentile_approx(F.abs(F.col(f"_l_{m}") - F.col(f"{prefix}med_{m}")), 0.5, _SCORE_ACCURACY).over(group) * _MAD_SCALE)
             .alias(f"{prefix}mad_{m}")
             for m in _MEASURES.values()
-        ]
+        ],
     )
-    return medians.join(spread, keys)
 
 
 def _signed_log(column: str) -> Column:
@@ -317,7 +319,8 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     deviations (at least 0.1), statistics that one extreme line cannot
     mask; groups with fewer than five values, or no spread, use the code's
     statistics over all countries. The score is the root mean square of
-    the available z.
+    the available z. Lines are shuffled once, by code, which brings together
+    the groups of both kinds.
     """
     valid = valid_trades(lines).select(
         "file_name", "value", "country_or_area", "comm_code", "year",
@@ -328,9 +331,8 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
             "_l_unit"
         ),
     )
-    local = _robust_stats(valid, ["comm_code", "country_or_area"], "")
-    wide = _robust_stats(valid, ["comm_code"], "w")
-    joined = valid.join(local, ["comm_code", "country_or_area"]).join(wide, "comm_code")
+    local = _with_robust_stats(valid.repartition("comm_code"), ["comm_code", "country_or_area"], "")
+    scored = _with_robust_stats(local, ["comm_code"], "w")
     squares, counts = [], []
     for name in _MEASURES.values():
         use_local = (F.col(f"n_{name}") >= ANOMALY_MIN_GROUP) & (F.col(f"mad_{name}") > 0)
@@ -346,7 +348,7 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
         counts.append(F.when(z.isNotNull(), 1).otherwise(0))
     total = squares[0] + squares[1] + squares[2] + squares[3]
     present = counts[0] + counts[1] + counts[2] + counts[3]
-    return joined.select(
+    return scored.select(
         "file_name",
         "value",
         "country_or_area",

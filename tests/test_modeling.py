@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercator.operators.parse import valid_trades
 from mercator.plans import modeling
+from sql_compare import steps_before_shuffle
 
 
 def test_weight_imputation_beats_category_baseline(spark, data_root):
@@ -107,3 +108,9 @@ def test_sample_does_not_depend_on_partitions(spark, data_root):
     lines = read_trade_lines(spark, f"{data_root}/sf0.001")
     samples = [sorted(map(tuple, stratified_sample_by_country(lines.repartition(n)).collect())) for n in (3, 17)]
     assert samples[0] and samples[0] == samples[1]
+
+
+def test_scores_shuffle_lines_once(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "trade_lines.parquet"))
+    before, shuffles = steps_before_shuffle(modeling.line_anomaly_scores(lines), "comm_code")
+    assert shuffles == 1 and "Aggregate" not in before
