@@ -156,12 +156,14 @@ def manifest_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
 def duplicate_lines_report(lines: DataFrame) -> DataFrame:
     """(file, line) pairs occurring more than once, header lines aside.
 
-    Counting is a keyed aggregate, so even a line repeated millions of
-    times is summed partially in every map task before the shuffle.
+    Equal lines are brought together before they are counted. Most lines are
+    unique, so counting within each part of the input first would hold nearly
+    all of its text in memory.
     """
     text = split_lines(lines, clean=True)
     data = text.where(~F.col("text").startswith(HEADER_FIELD + ";"))
-    counts = data.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+    together = data.select("file_name", "value").repartition("file_name", "value")
+    counts = together.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1)
 
 

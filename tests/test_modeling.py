@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from mercator.operators.parse import valid_trades
-from mercator.plans import modeling
+from mercator.plans import modeling, quality
 from sql_compare import steps_before_shuffle
 
 
@@ -114,3 +114,9 @@ def test_scores_shuffle_lines_once(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "trade_lines.parquet"))
     before, shuffles = steps_before_shuffle(modeling.line_anomaly_scores(lines), "comm_code")
     assert shuffles == 1 and "Aggregate" not in before
+
+
+def test_repeated_lines_are_not_counted_before_the_shuffle(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "trade_lines.parquet"))
+    before, shuffles = steps_before_shuffle(quality.duplicate_lines_report(lines), "file_name")
+    assert shuffles == 1 and "Aggregate" not in before
