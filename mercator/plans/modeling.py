@@ -26,10 +26,11 @@ def stratified_sample_by_country(
 
     Every country has the same expected fraction. A line is drawn by a hash
     of its file, its text, its number among equal lines and ``seed``, so the
-    sample does not depend on how the input is partitioned.
+    sample does not depend on how the input is partitioned. Equal lines are
+    brought together before they are counted, as most lines are unique.
     """
     keys = ["file_name", "value", "country_or_area"]
-    copies = valid_trades(lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = valid_trades(lines).select(*keys).repartition("file_name", "value").groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = copies.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     draw = F.pmod(F.xxhash64("file_name", "value", "_copy", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     return numbered.where(draw < fraction).select(*keys)

@@ -116,6 +116,12 @@ def test_scores_shuffle_lines_once(spark, data_root):
     assert shuffles == 1 and "Aggregate" not in before
 
 
+def test_sampled_lines_are_not_counted_before_the_shuffle(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "trade_lines.parquet"))
+    before, shuffles = steps_before_shuffle(modeling.stratified_sample_by_country(lines), "file_name")
+    assert shuffles == 1 and "Aggregate" not in before
+
+
 def test_repeated_lines_are_not_counted_before_the_shuffle(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "trade_lines.parquet"))
     before, shuffles = steps_before_shuffle(quality.duplicate_lines_report(lines), "file_name")
