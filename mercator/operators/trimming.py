@@ -12,7 +12,7 @@ minimum and maximum. The rounds then run on the driver over those cells
 with numpy: a cell whose minimum and maximum are both kept, or both
 dropped on the same side, is decided whole. Only a cell that a boundary
 cuts through needs a closer look; it is refined into its exact values, or
-into finer cells when it holds too many rows, by a Spark job that fetches
+into 256 finer cells when it holds too many rows, by a Spark job that fetches
 those cells and their neighbours for every waiting group at once. A round
 therefore costs no pass over the data unless a boundary lands in an
 unrefined cell. The driver holds one histogram plus the refined cells,
@@ -33,9 +33,9 @@ from pyspark.sql import types as T
 from mercator.operators.quantiles import order_key
 
 _FIRST_SHIFT = 48
-_REFINE_BITS = 16
-# Rows fetched to the driver by one refinement job, over all groups.
-_FETCH_ROWS = 1 << 21
+_REFINE_BITS = 8
+# Rows that one refinement may fetch to the driver as exact values, over all groups.
+_FETCH_ROWS = 1 << 17
 # A group holding more cells than this folds refined cells away from its
 # two ends back into their first-level cells.
 _MAX_CELLS = 1 << 21
@@ -55,13 +55,23 @@ def _cell_stats(keyed: DataFrame, group_key, shift: int) -> DataFrame:
     ).withColumn("shift", F.lit(shift))
 
 
+def _exact_values(keyed: DataFrame) -> DataFrame:
+    """Cells of one value each; the value and its count say all about them."""
+    return keyed.groupBy("_g", F.col("_k").alias("prefix")).agg(
+        F.count(F.lit(1)).cast("double").alias("c"), F.min("_v").alias("mn")
+    )
+
+
 def _collect_cells(df: DataFrame) -> dict:
     """Cell rows grouped by group key, as numpy arrays (fetched via Arrow)."""
-    table = df.select("_g", *_CELL_FIELDS).toArrow()
+    table = df.toArrow()
     if table.num_rows == 0:
         return {}
     keys = table.column("_g").to_pylist()
-    columns = {f: table.column(f).to_numpy(zero_copy_only=False) for f in _CELL_FIELDS}
+    columns = {f: table.column(f).to_numpy(zero_copy_only=False) for f in table.column_names if f != "_g"}
+    if "shift" not in columns:
+        value, none = columns["mn"], np.zeros(table.num_rows)
+        columns |= {"shift": none, "s1": value * columns["c"], "m2": none, "mx": value}
     order = sorted(range(len(keys)), key=lambda i: (str(keys[i]), keys[i] is None))
     out: dict = {}
     start = 0
@@ -272,7 +282,7 @@ def _refine(spark, keyed: DataFrame, groups: dict, waiting: dict) -> None:
             )
         )
         inside = keyed.withColumn("_p", F.shiftright("_k", shift)).join(F.broadcast(wanted), ["_g", "_p"])
-        for g, new_cells in _collect_cells(_cell_stats(inside, ["_g"], target)).items():
+        for g, new_cells in _collect_cells(_cell_stats(inside, ["_g"], target) if target else _exact_values(inside)).items():
             if g in found:
                 found[g] = {f: np.concatenate([found[g][f], new_cells[f]]) for f in _CELL_FIELDS}
             else:

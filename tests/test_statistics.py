@@ -189,3 +189,25 @@ def test_fold_combines_cells_exactly():
             assert folded["s1"][i] == pytest.approx(sum(members))
             assert folded["m2"][i] == pytest.approx(float(np.var(members) * len(members)), rel=1e-9, abs=1e-9)
             assert (folded["mn"][i], folded["mx"][i]) == (min(members), max(members))
+
+
+def test_trimming_fetches_few_cells_at_a_time(spark, monkeypatch):
+    from mercator.operators import trimming
+
+    monkeypatch.setattr(trimming, "_FETCH_ROWS", 64)
+    fetched, collect = [], trimming._collect_cells
+
+    def counted(cells):
+        found = collect(cells)
+        fetched.append(sum(len(group["c"]) for group in found.values()))
+        return found
+
+    monkeypatch.setattr(trimming, "_collect_cells", counted)
+    # Made-up values, nearly all different, many of them within one cell of the first histogram.
+    rng = random.Random(8)
+    values = [rng.gauss(100, 1) for _ in range(20_000)]
+    row = trimming.trimmed_means(spark.createDataFrame([("a", v) for v in values], "g string, v double"), "g", "v").first()
+    start, kept, rounds, mean = _brute_trim(values)
+    assert (row.start_lines, row.kept_lines, row.rounds) == (start, kept, rounds)
+    assert row.trimmed_mean == pytest.approx(mean, rel=1e-9)
+    assert len(fetched) > 1 and max(fetched) <= 2 * 256 + 64
