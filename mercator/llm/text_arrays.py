@@ -3,8 +3,10 @@
 Arrow hands a text column over as one run of UTF-8 bytes. Words are the
 longest runs of characters other than space and the five ASCII controls
 from tab to carriage return, so they can be found and hashed on the bytes
-for many texts at once. Work goes in groups of rows of about a megabyte, so
-memory follows the group and the longest single text, not the batch.
+for many texts at once. Work goes in groups of rows of about 256 KB, so
+memory follows the group and the longest single text, not the batch. Arrays
+made on the way take up to eight bytes for each byte of text, and a Python
+worker seldom hands such memory back.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 #: True for the six bytes that separate words.
 SPACE = np.zeros(256, dtype=bool)
