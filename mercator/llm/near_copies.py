@@ -284,10 +284,14 @@ def _candidates(documents: DataFrame, by_keeper: DataFrame, width: int, percent:
     path, schema = scratch_path(spark, "shared-grams"), f"doc_id {id_type}, piece int, place int, gram long"
     grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_held_twice, schema).write.parquet(path)
     shared = spark.read.schema(schema).parquet(path)
-    shared = shared.join(shared.groupBy("gram").agg(F.count("*").alias("holders")), "gram")
+    # Only n-grams with more holders than a block takes need their number, and these are few: no shuffle to join them.
+    path = scratch_path(spark, "frequent-grams")
+    holders = shared.groupBy("gram").agg(F.count("*").alias("holders"))
+    holders.where(F.col("holders") > BLOCK_DOCUMENTS).write.parquet(path)
+    shared = shared.join(spark.read.schema("gram long, holders long").parquet(path), "gram", "left")
     keepers = by_keeper.where("doc_id = keeper")
     described = shared.join(keepers.select("doc_id", F.inline("pieces")), ["doc_id", "piece"])
-    blocks = _in_blocks(described, F.ceil(F.col("holders") / BLOCK_DOCUMENTS).cast("int"))
+    blocks = _in_blocks(described, F.ceil(F.coalesce("holders", F.lit(1)) / BLOCK_DOCUMENTS).cast("int"))
     keys = ["gram", "first", "second"]
 
     def compare(rows: pa.Table) -> pa.RecordBatch:

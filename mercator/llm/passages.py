@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercator.llm.text_arrays import SPACE, TextRows, find_words, hash_ranges, text_rows
@@ -28,6 +28,9 @@ WORDS_PER_CUT = 4
 #: Shortest passage that is compared and removed.
 MIN_WORDS = 16
 
+#: Bits in which documents with repeats are noted by a hash of their id (a power of two).
+_NOTED_BITS = 1 << 24
+
 #: Bytes before a word that decide whether it starts a chunk (a power of two).
 _WINDOW = 8
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -126,9 +129,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 )
 
     passages = columns.mapInArrow(cut, f"digest long, doc_id {id_type}, place int")
-    holders = passages.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-    shared = holders.where("keeper < last").select("digest", "keeper")
-    repeated = passages.join(shared, "digest").where("doc_id > keeper")
+    keeper = F.min("doc_id").over(Window.partitionBy("digest"))
+    repeated = passages.withColumn("keeper", keeper).where("doc_id > keeper")
     path = scratch_path(spark, "repeated-passages")
     repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places")).write.parquet(path)
     return spark.read.schema(f"doc_id {id_type}, places array<int>").parquet(path)
@@ -151,6 +153,25 @@ def remove_passages(text: str, places: np.ndarray) -> str:
     return b"".join([*kept, data[done:].tobytes()]).decode()
 
 
+def _split_by_id(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have one of ``ids``, and those that surely have none.
+
+    The ids are noted as bits of a table small enough for every task, so
+    texts that need no join are told apart without a shuffle.
+    """
+
+    def place(doc_id: str) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(doc_id), F.lit(_NOTED_BITS))
+        return F.shiftright(bit, 6), (bit % 64).cast("int")
+
+    word, bit = place("doc_id")
+    noted = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    word, bit = place("row.doc_id")
+    marked = documents.select(F.struct("*").alias("row")).join(F.broadcast(noted), word == F.col("word"), "left")
+    found = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    return marked.where(found).select("row.*"), marked.where(~found).select("row.*")
+
+
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """The documents without passages that a document with a smaller id has too.
 
@@ -160,8 +181,10 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     left alone. A null text stays null.
     """
     schema = documents.schema
-    repeated = repeated_passages(documents).withColumnRenamed("doc_id", "of_document")
-    rows = documents.select(F.struct("*").alias("row"))
+    repeated = repeated_passages(documents)
+    touched, untouched = _split_by_id(documents, repeated)
+    repeated = repeated.withColumnRenamed("doc_id", "of_document")
+    rows = touched.select(F.struct("*").alias("row"))
     joined = rows.join(repeated, F.col("row.doc_id") == F.col("of_document"), "left").select("row", "places")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +198,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
             ]
             yield rows.set_column(at, rows.schema.field(at), pa.array(texts, rows.schema.field(at).type))
 
-    cleaned = joined.mapInArrow(remove, schema)
+    cleaned = joined.mapInArrow(remove, schema).union(untouched)
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType))
     return cleaned

@@ -160,6 +160,14 @@ def test_passages_shared_by_documents_stay_once(spark, empty):
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_documents_without_repeats_need_no_join(spark):
+    documents = spark.createDataFrame([(i if i else None, f"text {i}", "x", 6) for i in range(400)] + [(7, None, None, None)], SCHEMA)
+    touched, untouched = passages._split_by_id(documents, documents.where("doc_id % 40 = 7").select("doc_id"))
+    assert touched.schema == untouched.schema == documents.schema
+    assert {row.doc_id for row in touched.collect()} == set(range(7, 400, 40))
+    assert sorted(map(str, touched.union(untouched).collect())) == sorted(map(str, documents.collect()))
+
+
 def test_words_of_its_own_stay_in_a_document(spark):
     rng = random.Random(13)
     # Made-up forms with the same questions and short answers, and phrases that never stand together elsewhere.
