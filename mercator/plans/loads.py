@@ -2,13 +2,16 @@
 
 Copies of a delivery are skipped, lines that break a validation rule go to a
 quarantine, all others to the enriched trade table. A ledger says what became
-of each delivery. It is replaced as a whole after the tables are written, and
-only deliveries it lists as loaded count, so a load that stops half way leaves
-the earlier state, and running it again never doubles a line.
+of each delivery and which load stored it. It is replaced as a whole after the
+tables are written, and only what it lists as loaded counts, so a load that
+stops half way leaves the earlier state, and running it again never doubles a
+line.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +53,14 @@ def delivery_outcomes(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _sort_lines(lines: DataFrame, areas: DataFrame, commodities: DataFrame, root: str) -> None:
-    """Store lines as trades or in quarantine. They are parsed once, into a table that both are then written from."""
-    spark = lines.sparkSession
+def _sort_lines(lines: DataFrame, areas: DataFrame, commodities: DataFrame, root: str) -> str:
+    """Store lines as trades or in quarantine, and return the name of this load.
+
+    They are parsed once, into a table that both are then written from. Each
+    load has partitions of its own, so their number follows the years and not
+    the deliveries.
+    """
+    spark, load = lines.sparkSession, uuid.uuid4().hex
     checked = with_validation(lines).select(
         "file_name", F.col("value").alias("line"), "reason", "country_or_area", "year", "comm_code", "flow",
         F.col("price_number").alias("price"), finite(F.col("weight_number")).alias("weight"),
@@ -61,21 +69,23 @@ def _sort_lines(lines: DataFrame, areas: DataFrame, commodities: DataFrame, root
     path = scratch_path(spark, "checked-lines")
     checked.write.parquet(path)
     checked = spark.read.schema(checked.schema).parquet(path)
-    delivery = F.col("file_name").alias("delivery")
     trades = add_reference_data(checked.where("reason IS NULL"), areas, commodities)
-    write_partitioned(trades.select("*", delivery), f"{root}/trades", ("year", "delivery"))
-    bad = checked.where("reason IS NOT NULL").select("file_name", F.col("line").alias("value"), "reason", delivery)
-    write_partitioned(bad, f"{root}/quarantine", ("delivery",))
+    write_partitioned(trades.withColumn("load", F.lit(load)), f"{root}/trades", ("load", "year"))
+    bad = checked.where("reason IS NOT NULL").select("file_name", F.col("line").alias("value"), "reason")
+    write_partitioned(bad.withColumn("load", F.lit(load)), f"{root}/quarantine", ("load",))
+    return load
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame | None:
+    """``file_name`` of the loaded deliveries, and the ``load`` that stored each."""
     ledger = read_current_records(spark, f"{root}/ledger")
-    return None if ledger is None else ledger.where("outcome = 'loaded'").select("file_name").distinct()
+    return None if ledger is None else ledger.where("outcome = 'loaded'").select("file_name", "load").distinct()
 
 
 def _stored(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    stored, loaded = read_stored(spark, f"{root}/{table}", f"{schema}, delivery string").drop("delivery"), _loaded(spark, root)
-    return stored.limit(0) if loaded is None else stored.join(loaded, "file_name", "left_semi")
+    stored, loaded = read_stored(spark, f"{root}/{table}", f"{schema}, load string"), _loaded(spark, root)
+    found = stored.limit(0) if loaded is None else stored.join(loaded, ["file_name", "load"], "left_semi")
+    return found.drop("load")
 
 
 def read_loaded_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -103,20 +113,23 @@ def load_deliveries(lines: DataFrame, files: DataFrame, areas: DataFrame, commod
     pending = outcomes.where("outcome = 'loaded'").select("file_name").distinct()
     if (loaded := _loaded(spark, root)) is not None:
         pending = pending.join(loaded, "file_name", "left_anti")
-    if not pending.isEmpty():
-        _sort_lines(lines.join(pending, "file_name", "left_semi"), areas, commodities, root)
+    load = None if pending.isEmpty() else _sort_lines(lines.join(pending, "file_name", "left_semi"), areas, commodities, root)
 
+    placed = outcomes.withColumn("load", F.lit(load).cast("string"))
+    if loaded is not None:
+        earlier = loaded.withColumnRenamed("load", "earlier")
+        placed = outcomes.join(earlier, "file_name", "left").withColumn("load", F.coalesce("earlier", F.lit(load)))
     counts = [
-        read_stored(spark, f"{root}/{table}", f"{schema}, delivery string").groupBy("file_name").agg(F.count(F.lit(1)).alias(count))
+        read_stored(spark, f"{root}/{table}", f"{schema}, load string").groupBy("file_name", "load").agg(F.count(F.lit(1)).alias(count))
         for table, schema, count in (("trades", _TRADES, "loaded_lines"), ("quarantine", _QUARANTINE, "quarantined_lines"))
     ]
-    found = outcomes.join(counts[0], "file_name", "left").join(counts[1], "file_name", "left")
+    found = placed.join(counts[0], ["file_name", "load"], "left").join(counts[1], ["file_name", "load"], "left")
     of_loaded = [
         F.when(F.col("outcome") == "loaded", F.coalesce(name, F.lit(0))).otherwise(0).cast("bigint").alias(name)
         for name in ("loaded_lines", "quarantined_lines")
     ]
-    publish_records(found.select("delivery_id", "file_name", "outcome", "received_lines", *of_loaded), f"{root}/ledger")
-    return read_current_records(spark, f"{root}/ledger")
+    publish_records(found.select("delivery_id", "file_name", "outcome", "received_lines", *of_loaded, "load"), f"{root}/ledger")
+    return read_current_records(spark, f"{root}/ledger").drop("load")
 
 
 def run_trade_load_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

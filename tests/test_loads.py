@@ -43,3 +43,17 @@ def test_repeated_and_stopped_loads_end_alike(spark, data_root, workdir):
     good = loaded.join(loads.read_quarantine(spark, root), ["file_name", "value"], "left_anti")
     stored = loads.read_loaded_trades(spark, root).where("value >= 0")
     assert canonical(stored.collect()) == canonical(unit_values.enriched_trades(good, areas, commodities).select(stored.columns).collect())
+
+
+def test_stored_folders_follow_years_not_deliveries(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    loads.run_trade_load_run(spark, data_dir, workdir)
+    # Made-up deliveries: the same lines once more under other names.
+    again = lambda table: table.withColumn("file_name", F.concat("file_name", F.lit(".again")))
+    lines, files = read_trade_lines(spark, data_dir), read_trade_files(spark, data_dir)
+    areas, commodities = load_table(spark, data_dir, "areas"), load_table(spark, data_dir, "commodities")
+    root = f"{workdir}/more"
+    loads.load_deliveries(lines.union(again(lines)), files.union(again(files)), areas, commodities, root)
+    folders = [sum(bool(names) for _, _, names in os.walk(f"{place}/trades/")) for place in (workdir, root)]
+    assert folders[0] == folders[1]
+    assert loads.read_loaded_trades(spark, root).count() == 2 * loads.read_loaded_trades(spark, workdir).count()
