@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold. Sorted from rare to frequent, two such sets must have an n-gram in
 common among the first few, so only these prefixes are joined. Of documents
-that meet there, most are told apart by their sizes, by the position of the
-common n-gram, and by a sketch that bounds how much the rest can overlap.
+that meet there, most are told apart by their sizes at once, and others by a
+sketch that bounds how much they can overlap.
 What remains falls into small candidate groups, in which each pair is
 verified once on the full sets.
 
@@ -38,6 +38,8 @@ PIECE_GRAMS = 512
 #: Parts of the hash range whose counts, modulo 256, make up a sketch.
 _PARTS = 64
 _PART_SHIFT = np.uint64(58)
+#: A piece's id holds its size, up to the largest that fits, above this many bits of a hash.
+_ID_BITS, _ID_SIZE = 48, (1 << 15) - 1
 
 
 def _row_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -107,19 +109,28 @@ def _pieces(grams: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndar
                 yield bits, (1 << bits) + number, part
 
 
+def _piece_id(digest: bytes, number: int, size: int) -> int:
+    """Equal for the same piece of equal sets; ids are in the order of the pieces' sizes."""
+    return min(size, _ID_SIZE) << _ID_BITS | xxhash.xxh3_64_intdigest(digest, seed=number) >> (64 - _ID_BITS)
+
+
 def gram_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and digest of its n-gram set, and size and sketch of the set's pieces."""
+    """Per document: size and digest of its n-gram set, and id, size and sketch of the set's pieces."""
     columns = documents.select("doc_id", "text").where("doc_id is not null")
-    piece_type = pa.list_(pa.struct([("piece", pa.int32()), ("size", pa.int64()), ("sketch", pa.binary())]))
+    piece_type = pa.list_(pa.struct([("piece", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary())]))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, pieces = [], [], []
             for _, grams in _row_sets(batch, width):
                 sizes.append(len(grams))
-                digests.append(_digest(grams))
+                digests.append(digest := _digest(grams))
                 pieces.append([
-                    {"piece": number, "size": len(part), "sketch": _count_parts(part).astype(np.uint8).tobytes()}
+                    {
+                        "piece": _piece_id(digest, number, len(part)),
+                        "size": len(part),
+                        "sketch": _count_parts(part).astype(np.uint8).tobytes(),
+                    }
                     for _, number, part in _pieces(grams, percent)
                 ])
             yield pa.RecordBatch.from_arrays(
@@ -128,55 +139,59 @@ def gram_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
             )
 
     id_type = columns.schema["doc_id"].dataType.simpleString()
-    piece_sql = "array<struct<piece:int,size:bigint,sketch:binary>>"
+    piece_sql = "array<struct<piece:bigint,size:bigint,sketch:binary>>"
     return columns.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, digest binary, pieces {piece_sql}")
 
 
 def rare_grams(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per piece of a document's n-gram set: digest of the set, and the piece's rarest n-grams, of which any partner has one."""
+    """Per piece of an n-gram set: its id, and its rarest n-grams, of which any partner has one.
+
+    A task names a set once, however many of its documents have it.
+    """
     counts = count_grams(documents, width)
-    columns = documents.select("doc_id", "text").where("doc_id is not null")
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = set()
         for batch in batches:
-            owners, digests, numbers, prefixes = [], [], [], []
-            for row, grams in _row_sets(batch, width):
+            pieces, prefixes = [], []
+            for _, grams in _row_sets(batch, width):
                 digest = _digest(grams)
+                if digest in known:
+                    continue
+                known.add(digest)
                 for level, number, part in _pieces(grams, percent):
                     keep = len(part) - -(-percent * len(part) // 100) + 1
                     order = np.lexsort((part, counts[(part >> _COUNT_SHIFT).astype(np.int64)]))[:keep]
-                    owners.append(row)
-                    digests.append(digest)
-                    numbers.append(number)
+                    pieces.append(_piece_id(digest, number, len(part)))
                     prefixes.append((part[order] ^ np.uint64(level)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(owners, pa.int64())), pa.array(digests, pa.binary()),
-                 pa.array(numbers, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "piece", "prefix"],
+                [pa.array(pieces, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["piece", "prefix"]
             )
 
-    id_type = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInArrow(choose, f"doc_id {id_type}, digest binary, piece int, prefix array<long>")
+    return documents.where("doc_id is not null").select("text").mapInArrow(choose, "piece long, prefix array<long>")
 
 
-def _held_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``gram``, those whose n-gram the row before or after has too.
+def with_partners(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``gram`` and ``piece``, those whose n-gram another piece of a similar size has too.
 
-    The last row of a batch waits for the next one, so a long run of equal
-    n-grams passes through in bounded memory.
+    Equal rows count as one. Pieces with an n-gram stand in the order of their
+    sizes, so only neighbours are compared. The last row of a batch waits for
+    the next one, so a long run of equal n-grams passes through in bounded memory.
     """
-    waiting, repeats = None, False
+    waiting, paired = None, False
     for batch in batches:
         if not len(batch):
             continue
         rows = pa.Table.from_batches([batch])
         rows = pa.concat_tables([waiting, rows]) if waiting is not None else rows
-        grams = rows["gram"].to_numpy()
-        same = grams[1:] == grams[:-1]
-        kept = np.append(same, False) | np.insert(same, 0, repeats)
+        gram, piece = rows["gram"].to_numpy(), rows["piece"].to_numpy()
+        new = np.insert((gram[1:] != gram[:-1]) | (piece[1:] != piece[:-1]), 0, True)
+        rows, gram, size = rows.filter(pa.array(new)), gram[new], piece[new] >> _ID_BITS
+        similar = (gram[1:] == gram[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        kept = np.append(similar, False) | np.insert(similar, 0, paired)
         yield from rows.slice(0, len(rows) - 1).filter(pa.array(kept[:-1])).to_batches()
-        waiting, repeats = rows.slice(len(rows) - 1), bool(kept[-1]) if len(rows) > 1 else repeats
-    if repeats:
+        waiting, paired = rows.slice(len(rows) - 1), bool(kept[-1])
+    if paired:
         yield from waiting.to_batches()
 
 
@@ -207,13 +222,12 @@ class _Groups:
 
 
 def candidate_links(
-    group: np.ndarray, side: np.ndarray, place: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int
+    group: np.ndarray, side: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
     """Pairs of rows that connect all rows of a group whose sets may be similar enough.
 
-    Rows of a group stand together and share an n-gram, at ``place`` in their
-    sorted sets. Where a group has two sides, only pairs across them count.
-    All groups are worked on at once: first each row with the next, then with
+    Rows of a group stand together and share an n-gram. Where a group has two
+    sides, only pairs across them count. All groups are worked on at once: first each row with the next, then with
     the one after it, and so on.
     """
     joined, links, step = _Groups(len(group)), [], 1
@@ -226,8 +240,7 @@ def candidate_links(
         chosen = (joined.label[i] != joined.label[j]) & (~two_sided[i] | (side[i] != side[j]))
         i, j = i[chosen], j[chosen]
         needed = _needed(size[i], size[j], percent)
-        most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
-        chosen = np.minimum(most, np.minimum(size[i], size[j])) >= needed
+        chosen = np.minimum(size[i], size[j]) >= needed
         i, j, needed = i[chosen], j[chosen], needed[chosen]
         apart = sketch[i] - sketch[j]
         apart = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
@@ -275,14 +288,10 @@ def _in_blocks(rows: DataFrame, parts: Column) -> DataFrame:
 def _candidates(documents: DataFrame, by_keeper: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents that may be similar enough, and connect all that are."""
     spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
-    path = scratch_path(spark, "equal-sets")
-    by_keeper.where("doc_id != keeper").select("doc_id", "digest").distinct().write.parquet(path)
-    equal = spark.read.schema(f"doc_id {id_type}, digest binary").parquet(path)
-    grams = rare_grams(documents, width, percent).join(equal, ["doc_id", "digest"], "left_anti")
-    grams = grams.select("doc_id", "piece", F.posexplode("prefix").alias("place", "gram"))
-
-    path, schema = scratch_path(spark, "shared-grams"), f"doc_id {id_type}, piece int, place int, gram long"
-    grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_held_twice, schema).write.parquet(path)
+    grams = rare_grams(documents, width, percent).select("piece", F.explode("prefix").alias("gram"))
+    in_order = grams.repartition("gram").sortWithinPartitions("gram", "piece")
+    path, schema = scratch_path(spark, "shared-grams"), "piece long, gram long"
+    in_order.mapInArrow(lambda batches: with_partners(batches, percent), schema).write.parquet(path)
     shared = spark.read.schema(schema).parquet(path)
     # Only n-grams with more holders than a block takes need their number, and these are few: no shuffle to join them.
     path = scratch_path(spark, "frequent-grams")
@@ -290,7 +299,7 @@ def _candidates(documents: DataFrame, by_keeper: DataFrame, width: int, percent:
     holders.where(F.col("holders") > BLOCK_DOCUMENTS).write.parquet(path)
     shared = shared.join(spark.read.schema("gram long, holders long").parquet(path), "gram", "left")
     keepers = by_keeper.where("doc_id = keeper")
-    described = shared.join(keepers.select("doc_id", F.inline("pieces")), ["doc_id", "piece"])
+    described = shared.join(keepers.select("doc_id", F.inline("pieces")), "piece").drop("piece")
     blocks = _in_blocks(described, F.ceil(F.coalesce("holders", F.lit(1)) / BLOCK_DOCUMENTS).cast("int"))
     keys = ["gram", "first", "second"]
 
@@ -298,9 +307,9 @@ def _candidates(documents: DataFrame, by_keeper: DataFrame, width: int, percent:
         change = np.zeros(len(rows), dtype=np.int64)
         for key in keys:
             change[1:] |= np.diff(rows[key].to_numpy()) != 0
-        side, place, size = (rows[name].to_numpy() for name in ("side", "place", "size"))
+        side, size = rows["side"].to_numpy(), rows["size"].to_numpy()
         sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, _PARTS)
-        links = np.array(candidate_links(np.cumsum(change), side, place, size, sketch, percent), dtype=np.int64).reshape(-1, 2)
+        links = np.array(candidate_links(np.cumsum(change), side, size, sketch, percent), dtype=np.int64).reshape(-1, 2)
         ids = rows["doc_id"].combine_chunks()
         return pa.RecordBatch.from_arrays([ids.take(pa.array(links[:, 0])), ids.take(pa.array(links[:, 1]))], ["a", "b"])
 

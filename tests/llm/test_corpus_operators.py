@@ -9,6 +9,7 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -275,6 +276,22 @@ def test_near_copies_of_long_texts(spark, width, percent):
     assert 6 < len(set(component)) < len(texts)
 
 
+def test_only_pieces_of_similar_size_are_compared():
+    """Sizes stand in the high bits of a piece's id; equal rows and unlike sizes give no candidates, also across batches."""
+    rows = [(1, 100, 7), (1, 100, 7), (1, 130, 8), (2, 50, 1), (2, 79, 2), (2, 80, 3), (2, 99, 4), (2, 200, 5), (3, 10, 6), (4, 10, 6), (4, 10, 9)]
+    table = pa.table({"piece": [size << 48 | number for _, size, number in rows], "gram": [gram for gram, *_ in rows]})
+    for length in (1, 2, 3, len(rows)):
+        kept = near_copies.with_partners(table.to_batches(max_chunksize=length), 80)
+        found = [(gram, piece & 0xFF) for batch in kept for piece, gram in zip(*batch.to_pydict().values())]
+        assert found == [(2, 2), (2, 3), (2, 4), (4, 6), (4, 9)]
+
+
+def test_copies_of_a_text_name_its_rare_runs_once(spark):
+    text = _prose(random.Random(3), 200)
+    documents = spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string").coalesce(1)
+    assert near_copies.rare_grams(documents, 5, 80).count() == 1
+
+
 def test_personal_data_and_the_name_beside_it(spark):
     rng = random.Random(6)
     # Made-up addresses and numbers; one name stands beside one address in different texts.
