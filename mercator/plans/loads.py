trade_load_run: keep the text of bad lines only between parsing and storing

Symptom: A load of 0.12 GB of deliveries filled more than 0.764 GB of disk, and was stopped for it.
Evidence: Parsed lines are stored once and read again for trades and quarantine. Most of that table was the full text of every line, which only the quarantine uses.
Fix: The table between them keeps the text only where a line breaks a rule.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 965 -> 787 s, shuffle 4.27 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.91 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3718 -> 4036 s, shuffle 25.53 -> 23.78 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 11.53 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 842 -> 914 s, shuffle 4.27 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.91 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 252 -> 268 MB.

@@ -56,13 +56,15 @@ def delivery_outcomes(lines: DataFrame, files: DataFrame) -> DataFrame:
 def _sort_lines(lines: DataFrame, areas: DataFrame, commodities: DataFrame, root: str) -> str:
     """Store lines as trades or in quarantine, and return the name of this load.
 
-    They are parsed once, into a table that both are then written from. Each
+    They are parsed once, into a table that both are then written from. It
+    keeps the text of bad lines only, as trades need just their fields. Each
     load has partitions of its own, so their number follows the years and not
     the deliveries.
     """
     spark, load = lines.sparkSession, uuid.uuid4().hex
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("value"))
     checked = with_validation(lines).select(
-        "file_name", F.col("value").alias("line"), "reason", "country_or_area", "year", "comm_code", "flow",
+        "file_name", bad_line.alias("line"), "reason", "country_or_area", "year", "comm_code", "flow",
         F.col("price_number").alias("price"), finite(F.col("weight_number")).alias("weight"),
         finite(F.col("quantity_number")).alias("quantity_value"),
     )

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import lines_frame
 from mercator.plans import loads, quality, unit_values
+from mercator.session import checkpoint_root
 from mercator.sources.tables import load_table, read_trade_files, read_trade_lines
 from sql_compare import assert_same, canonical
 
@@ -57,3 +59,22 @@ def test_stored_folders_follow_years_not_deliveries(spark, data_root, workdir):
     folders = [sum(bool(names) for _, _, names in os.walk(f"{place}/trades/")) for place in (workdir, root)]
     assert folders[0] == folders[1]
     assert loads.read_loaded_trades(spark, root).count() == 2 * loads.read_loaded_trades(spark, workdir).count()
+
+
+def test_only_bad_lines_are_stored_as_text_before_they_are_sorted(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    areas, commodities = load_table(spark, data_dir, "areas"), load_table(spark, data_dir, "commodities")
+    # Made-up lines: two trades, one of them repeated, and a blank, a short and a missing line.
+    trade, other = "A;2000;1;c;Export;5;;kg;3;cat", "B;2001;1;c;Import;-2;7;kg;;cat"
+    lines = lines_frame(spark, [trade, trade, other, "", "short;line", None], "f/1.csv")
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    loads._sort_lines(lines, areas, commodities, workdir)
+    (made,) = (name for name in set(os.listdir(folder)) - before if name.startswith("checked-lines"))
+    checked = spark.read.parquet(f"{folder}/{made}")
+    assert canonical(checked.select("line", "reason").collect()) == canonical(
+        [(None, None)] * 3 + [("", "blank"), ("short;line", "field_count"), (None, "year")]
+    )
+    bad = spark.read.parquet(f"{workdir}/quarantine").select("file_name", "value", "reason")
+    assert canonical(bad.collect()) == canonical(quality.quarantine_bad_lines(lines).collect())
+    assert spark.read.parquet(f"{workdir}/trades").count() == 3
