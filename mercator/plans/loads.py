@@ -28,6 +28,7 @@ _TRADES = (
     "listed_commodity string, listed_category string, flow string, value double, weight double, quantity double"
 )
 _QUARANTINE = "file_name string, value string, reason string"
+_COUNTS = ("loaded_lines", "quarantined_lines")
 
 
 def delivery_outcomes(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -79,9 +80,20 @@ def _sort_lines(lines: DataFrame, areas: DataFrame, commodities: DataFrame, root
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame | None:
-    """``file_name`` of the loaded deliveries, and the ``load`` that stored each."""
+    """``file_name`` of the loaded deliveries, the ``load`` that stored each, and how many lines it stored."""
     ledger = read_current_records(spark, f"{root}/ledger")
-    return None if ledger is None else ledger.where("outcome = 'loaded'").select("file_name", "load").distinct()
+    return None if ledger is None else ledger.where("outcome = 'loaded'").select("file_name", "load", *_COUNTS).distinct()
+
+
+def _count_stored(spark: SparkSession, root: str, load: str | None) -> DataFrame:
+    """What :func:`_loaded` returns, counted in the tables for the deliveries of one ``load``."""
+    trades, bad = (
+        read_stored(spark, f"{root}/{table}", f"{schema}, load string").where(F.col("load") == F.lit(load))
+        .select("file_name", "load", F.lit(table == "quarantine").alias("bad"))
+        for table, schema in (("trades", _TRADES), ("quarantine", _QUARANTINE))
+    )
+    counts = (F.count_if(~F.col("bad")), F.count_if("bad"))
+    return trades.union(bad).groupBy("file_name", "load").agg(*(count.alias(name) for count, name in zip(counts, _COUNTS)))
 
 
 def _stored(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
@@ -104,9 +116,9 @@ def load_deliveries(lines: DataFrame, files: DataFrame, areas: DataFrame, commod
     """Load what ``root`` does not hold yet, and return the ledger: each delivery, its outcome and its lines.
 
     ``received_lines`` of a loaded delivery are its ``loaded_lines`` plus its
-    ``quarantined_lines``, counted in the stored tables; copies and unlisted
-    files have none. What a delivery holds is taken not to change once it was
-    loaded.
+    ``quarantined_lines``, counted in the stored tables by the load that wrote
+    them; copies and unlisted files have none. What a delivery holds is taken
+    not to change once it was loaded.
     """
     spark = lines.sparkSession
     path = scratch_path(spark, "outcomes")
@@ -117,18 +129,10 @@ def load_deliveries(lines: DataFrame, files: DataFrame, areas: DataFrame, commod
         pending = pending.join(loaded, "file_name", "left_anti")
     load = None if pending.isEmpty() else _sort_lines(lines.join(pending, "file_name", "left_semi"), areas, commodities, root)
 
-    placed = outcomes.withColumn("load", F.lit(load).cast("string"))
-    if loaded is not None:
-        earlier = loaded.withColumnRenamed("load", "earlier")
-        placed = outcomes.join(earlier, "file_name", "left").withColumn("load", F.coalesce("earlier", F.lit(load)))
-    counts = [
-        read_stored(spark, f"{root}/{table}", f"{schema}, load string").groupBy("file_name", "load").agg(F.count(F.lit(1)).alias(count))
-        for table, schema, count in (("trades", _TRADES, "loaded_lines"), ("quarantine", _QUARANTINE, "quarantined_lines"))
-    ]
-    found = placed.join(counts[0], ["file_name", "load"], "left").join(counts[1], ["file_name", "load"], "left")
+    stored = _count_stored(spark, root, load)
+    found = outcomes.join(stored if loaded is None else stored.union(loaded), "file_name", "left").withColumn("load", F.coalesce("load", F.lit(load)))
     of_loaded = [
-        F.when(F.col("outcome") == "loaded", F.coalesce(name, F.lit(0))).otherwise(0).cast("bigint").alias(name)
-        for name in ("loaded_lines", "quarantined_lines")
+        F.when(F.col("outcome") == "loaded", F.coalesce(name, F.lit(0))).otherwise(0).cast("bigint").alias(name) for name in _COUNTS
     ]
     publish_records(found.select("delivery_id", "file_name", "outcome", "received_lines", *of_loaded, "load"), f"{root}/ledger")
     return read_current_records(spark, f"{root}/ledger").drop("load")

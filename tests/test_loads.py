@@ -78,3 +78,21 @@ def test_only_bad_lines_are_stored_as_text_before_they_are_sorted(spark, data_ro
     bad = spark.read.parquet(f"{workdir}/quarantine").select("file_name", "value", "reason")
     assert canonical(bad.collect()) == canonical(quality.quarantine_bad_lines(lines).collect())
     assert spark.read.parquet(f"{workdir}/trades").count() == 3
+
+
+def test_a_later_load_does_not_count_earlier_lines_again(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines, files = read_trade_lines(spark, data_dir), read_trade_files(spark, data_dir)
+    areas, commodities = load_table(spark, data_dir, "areas"), load_table(spark, data_dir, "commodities")
+    expected = canonical(loads.load_deliveries(lines, files, areas, commodities, f"{workdir}/once").collect())
+    root = f"{workdir}/twice"
+    first = files.orderBy("delivered_at").limit(2)
+    loads.load_deliveries(lines.join(first, "file_name", "left_semi"), first, areas, commodities, root)
+    # Text in place of the stored lines, made up so that reading them would fail.
+    for folder, _, names in os.walk(root):
+        for name in names:
+            if name.endswith(".parquet") and "/ledger/" not in folder:
+                with open(f"{folder}/{name}", "w") as stored:
+                    stored.write("not a table")
+    for _ in range(2):
+        assert canonical(loads.load_deliveries(lines, files, areas, commodities, root).collect()) == expected
