@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from conftest import lines_frame
-from mercator.functions.lines import is_number_text, parse_number, split_fields, strip_line_marks
+from mercator.functions.lines import is_invalid_number, is_number_text, parse_number, split_fields, strip_line_marks
 from mercator.operators.parse import split_lines, typed_trade_lines, valid_trades
 
 
@@ -41,6 +41,18 @@ def test_typed_table_keeps_every_line(spark):
     assert typed[0].price_invalid and typed[0].amount_invalid
 
 
+def test_typed_lines_check_each_number_once(spark):
+    texts = ["12d", " 1.5 ", "1e999", "-NaN", "+Infinity", "-.5e-3F", "1.", "9" * 400, "", " ", "inf", "n/a", "0x10", "1 2", "1e", "+"]
+    # Made-up lines: every text as trade value and as quantity, and lines that end before these fields or are missing.
+    values = [f"A;2001;1;c;Export;{text};;kg;{text};cat" for text in texts] + ["A;2001", "", None]
+    typed = typed_trade_lines(lines_frame(spark, values))
+    flags = [F.col(flag) == is_invalid_number(F.col(field)) for flag, field in (("price_invalid", "trade_usd"), ("amount_invalid", "quantity"))]
+    assert typed.where(flags[0] & flags[1]).count() == len(values)
+    assert typed.where("price_invalid").count() == 7
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
+
+
 def test_valid_lines_rules(spark):
     # Made-up lines: one valid, the rest each break one rule.
     values = [
