trade_load_run: leave the load's name out of the rows that are shuffled

Symptom: A load shuffled more data than its trades hold.
Evidence: Every trade carried the name of its load, the same 32 letters, through the shuffle and the sort before it was written. On 0.12 GB this shuffled 427 MB.
Fix: Trades are written straight into the folder of their load. The stored folders stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 965 -> 787 s, shuffle 4.27 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.91 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3718 -> 4036 s, shuffle 25.53 -> 23.78 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 11.53 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 842 -> 914 s, shuffle 4.27 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.91 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 252 -> 268 MB.

@@ -73,7 +73,8 @@ def _sort_lines(lines: DataFrame, areas: DataFrame, commodities: DataFrame, root
     checked.write.parquet(path)
     checked = spark.read.schema(checked.schema).parquet(path)
     trades = add_reference_data(checked.where("reason IS NULL"), areas, commodities)
-    write_partitioned(trades.withColumn("load", F.lit(load)), f"{root}/trades", ("load", "year"))
+    # Written into the folder of this load, trades need not carry its name through the shuffle.
+    write_partitioned(trades, f"{root}/trades/load={load}", ("year",))
     bad = checked.where("reason IS NOT NULL").select("file_name", F.col("line").alias("value"), "reason")
     write_partitioned(bad.withColumn("load", F.lit(load)), f"{root}/quarantine", ("load",))
     return load

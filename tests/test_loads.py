@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import lines_frame
 from mercator.plans import loads, quality, unit_values
 from mercator.session import checkpoint_root
+from mercator.sinks.files import write_partitioned
 from mercator.sources.tables import load_table, read_trade_files, read_trade_lines
 from sql_compare import assert_same, canonical
 
@@ -96,3 +97,20 @@ def test_a_later_load_does_not_count_earlier_lines_again(spark, data_root, workd
                     stored.write("not a table")
     for _ in range(2):
         assert canonical(loads.load_deliveries(lines, files, areas, commodities, root).collect()) == expected
+
+
+def test_trades_do_not_carry_the_name_of_their_load(spark, data_root, workdir, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    areas, commodities = load_table(spark, data_dir, "areas"), load_table(spark, data_dir, "commodities")
+    columns = {}
+
+    def write(rows, path, partition_by):
+        columns[path.removeprefix(workdir).split("/")[1]] = rows.columns
+        write_partitioned(rows, path, partition_by)
+
+    monkeypatch.setattr(loads, "write_partitioned", write)
+    # Made-up lines; the second call stores no trade at all.
+    names = [loads._sort_lines(lines_frame(spark, [line]), areas, commodities, workdir) for line in ("A;2000;1;c;Export;5;;kg;3;cat", "short;line")]
+    assert "load" not in columns["trades"]
+    stored = spark.read.parquet(f"{workdir}/trades")
+    assert [(r.load, r.country_or_area, str(r.year)) for r in stored.collect()] == [(names[0], "A", "2000")]
